@@ -25,6 +25,8 @@ from fleetscope.operators.ranking import (
     rank_by_count,
     top_k_with_ties,
 )
+from fleetscope.session import run_folder
+from fleetscope.sources.sinks import read_lines, write_lines
 from fleetscope.sources.tables import TableSource
 
 DEFAULT_COUNTRY = "United States"
@@ -220,6 +222,14 @@ def top_aircraft_types_overall_job(spark: SparkSession, data_dir: str) -> DataFr
     return top_aircraft_types_overall(flights, aircrafts)
 
 
+def airline_top_aircraft_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the airline ranking as UTF-8 text lines, in ascending binary
+    order of name, to a new run folder; return the written lines."""
+    lines = airline_top_aircraft_lines(airline_top_aircraft_job(spark, data_dir))
+    folder = write_lines(lines, run_folder(spark, "airline_top_aircraft_report"), order_by=["name"])
+    return read_lines(spark, folder)
+
+
 def route_top_aircraft_job(spark: SparkSession, data_dir: str) -> DataFrame:
     flights, _, aircrafts = _inputs(
         spark, data_dir, ("flight_id", "reported_at", "origin", "destination", "tail_number")
@@ -263,6 +273,11 @@ FROM ranked WHERE rnk <= 5
 GROUP BY name
 """
 
+AIRLINE_TOP_AIRCRAFT_REPORT_SQL = f"""
+SELECT name || ' ' || chr(9) || '[' || array_to_string(aircraft, ', ') || ']' AS line
+FROM ({AIRLINE_TOP_AIRCRAFT_SQL})
+"""
+
 AIRLINE_TOP_AIRCRAFT_ALL_COUNTRIES_SQL = f"""
 WITH {_TYPES_SQL},
   counts AS (

@@ -18,3 +18,22 @@ CASES = [
 def test_ranking_matches_sql(spark, request, job, sql, folder):
     d = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, d), sql, d)
+
+
+def test_report_lines_are_ordered_and_exact(spark, medium_dir):
+    import glob
+    import os
+
+    from fleetscope.plans.rankings import AIRLINE_TOP_AIRCRAFT_REPORT_SQL
+
+    df = rankings.airline_top_aircraft_report_job(spark, medium_dir)
+    assert_matches_sql(df, AIRLINE_TOP_AIRCRAFT_REPORT_SQL, medium_dir)
+    folder = df.inputFiles()[0].rsplit("/", 1)[0].replace("file:", "")
+    text = ""
+    for part in sorted(glob.glob(os.path.join(folder, "part-*"))):
+        with open(part, encoding="utf-8") as fh:
+            text += fh.read()
+    lines = text.split("\n")[:-1]
+    names = [line.split(" \t[")[0] for line in lines]
+    assert names == sorted(names, key=lambda s: s.encode("utf-8"))
+    assert all(" \t[" in line and line.endswith("]") for line in lines)
