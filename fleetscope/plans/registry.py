@@ -309,3 +309,32 @@ SELECT p.manufacturer, CAST(sum(p.n) AS BIGINT) AS n_aircraft, count(p.tailnum)
 FROM pairs p LEFT JOIN per_tail t ON t.tail_number = p.tailnum
 GROUP BY p.manufacturer
 """
+
+
+def cached_tables_reuse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cache the needed columns of flights, airlines and the registry once and
+    run several rankings and previews over them; return each query's row
+    count.  Every query reads the cached columns, not the source files."""
+    from fleetscope.plans.models import top_models_by_flights
+    from fleetscope.plans.rankings import airline_top_aircraft, top_aircraft_types_overall
+    from fleetscope.sources.cache import CachedTables
+
+    columns = {
+        "flights": ("carrier_code", "tail_number"),
+        "airlines": ("carrier_code", "name", "country"),
+        "aircrafts": None,
+    }
+    with CachedTables(TableSource(spark, data_dir), columns) as t:
+        flights, airlines, aircrafts = t["flights"], t["airlines"], t["aircrafts"]
+        results = {
+            "airline_top_aircraft": airline_top_aircraft(flights, airlines, aircrafts),
+            "top_models_by_flights": top_models_by_flights(flights, aircrafts),
+            "top_aircraft_types_overall": top_aircraft_types_overall(flights, aircrafts),
+            "fleet_by_model": fleet_by_model(aircrafts),
+            "registry_head_rows": registry_head_rows(aircrafts),
+            "manufacturer_aircraft": manufacturer_aircraft(aircrafts),
+        }
+        rows = []
+        for name, df in results.items():
+            rows.append((name, df.count()))
+    return spark.createDataFrame(rows, "query string, n_rows bigint")

@@ -20,6 +20,9 @@ def spark():
         .appName("fleetscope-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.eventLog.enabled", "true")
+        .config("spark.eventLog.dir", tempfile.mkdtemp(prefix="fleetscope-test-events-"))
+        .config("spark.eventLog.compress", "false")
     )
     for key, value in recommended_conf(4).items():
         builder = builder.config(key, value)
