@@ -21,10 +21,28 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
 
 
+# Outcomes of size checks, per application, plan and input files.  A check
+# only chooses the join strategy, never the result, so reusing it is safe.
+_CHECKED: dict[tuple, bool] = {}
+
+
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows, reading at most one more."""
+    """True when ``df`` has at most ``max_rows`` rows, reading at most one more.
+
+    The outcome is remembered for the session, keyed by the plan's semantic
+    hash and the files it reads, so a dimension shared by many queries is
+    counted once.
+    """
     limit = broadcast_limit(df) if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
+    key = (
+        df.sparkSession.sparkContext.applicationId,
+        df.semanticHash(),
+        tuple(sorted(df.inputFiles())),
+        limit,
+    )
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(limit + 1).count() <= limit
+    return _CHECKED[key]
 
 
 def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:

@@ -29,8 +29,8 @@ DEFAULT_MANUFACTURER = "CESSNA"
 def flights_per_registered_tail(flights: DataFrame, tails: DataFrame) -> DataFrame:
     """(tail_number, n_tail_flights) for the distinct ``tails.tailnum`` values
     that appear in flights; tails that never flew have no row."""
-    tails = tails.select("tailnum").where(F.col("tailnum").isNotNull()).distinct()
     small = fits_broadcast(tails)
+    tails = tails.select("tailnum").where(F.col("tailnum").isNotNull()).distinct()
     fl = flights.select("tail_number")
     match = F.col("tail_number") == F.col("tailnum")
     if small:
@@ -60,7 +60,7 @@ def registry_weights(
         reg = aircrafts.where(F.col("manufacturer") == F.lit(manufacturer))
     reg = reg.select("tailnum", "manufacturer", model_number("model").alias("model"))
     per_tail = flights_per_registered_tail(flights, reg)
-    small = fits_broadcast(reg)
+    small = fits_broadcast(aircrafts)
     joined = reg.join(
         maybe_broadcast(per_tail, small), F.col("tailnum") == F.col("tail_number"), "left"
     )

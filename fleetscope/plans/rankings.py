@@ -72,13 +72,15 @@ def type_counts_by(
     types = registry_types(aircrafts)
     fact_keys = ["carrier_code", "tail_number"] if airlines is not None else [*keys, "tail_number"]
     fact = flights.select(*fact_keys).where(F.col("tail_number").isNotNull())
+    # Sizes are checked on the dimension inputs, an upper bound of the
+    # filtered sides that are broadcast.
     if airlines is not None:
         dim = _airline_rows(airlines, airline_cols or keys, country)
-        small = fits_broadcast(dim) and fits_broadcast(types)
+        small = fits_broadcast(airlines) and fits_broadcast(aircrafts)
         fact = weighted(fact, fact_keys, preaggregate=not small)
         fact = fact.join(maybe_broadcast(dim, small), "carrier_code")
     else:
-        small = fits_broadcast(types)
+        small = fits_broadcast(aircrafts)
         fact = weighted(fact, fact_keys, preaggregate=not small)
     joined = fact.join(maybe_broadcast(types, small), F.col("tail_number") == F.col("tailnum"))
     return joined.groupBy(*keys, "manufacturer", "model_family").agg(

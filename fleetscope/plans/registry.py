@@ -152,7 +152,7 @@ def unflown_aircraft(aircrafts: DataFrame, flights: DataFrame) -> DataFrame:
     """Registry rows, repeats kept, whose tailnum appears in no flight."""
     reg = aircrafts.select("tailnum", "manufacturer", "model", "status")
     flown = flights_per_registered_tail(flights, reg).select("tail_number")
-    small = fits_broadcast(reg)
+    small = fits_broadcast(aircrafts)
     return reg.join(
         maybe_broadcast(flown, small), F.col("tailnum") == F.col("tail_number"), "left_anti"
     )
@@ -163,7 +163,7 @@ def manufacturer_fleet_summary(aircrafts: DataFrame, flights: DataFrame) -> Data
     tails, tails that flew, and flights of those tails (once per group)."""
     pairs = aircrafts.groupBy("manufacturer", "tailnum").agg(F.count(F.lit(1)).alias("_rows"))
     per_tail = flights_per_registered_tail(flights, aircrafts)
-    small = fits_broadcast(pairs)
+    small = fits_broadcast(aircrafts)
     joined = pairs.join(
         maybe_broadcast(per_tail, small), F.col("tailnum") == F.col("tail_number"), "left"
     )

@@ -73,8 +73,8 @@ def _known_flag(agg: DataFrame, key: str, dim_values: DataFrame, name: str) -> D
     """Add boolean ``name``: ``agg[key]`` equals some value of the one-column
     ``dim_values``.  The dimension's distinct values are broadcast when they
     pass the size check."""
+    small = fits_broadcast(dim_values)
     values = dim_values.toDF("_value").where(F.col("_value").isNotNull()).distinct()
-    small = fits_broadcast(values)
     joined = agg.join(maybe_broadcast(values, small), F.col(key) == F.col("_value"), "left")
     return joined.withColumn(name, F.col("_value").isNotNull()).drop("_value")
 
@@ -109,7 +109,7 @@ def airline_fleet_profile(flights: DataFrame, airlines: DataFrame, aircrafts: Da
         .select("name", "carrier_code")
         .distinct()
     )
-    small = fits_broadcast(pairs)
+    small = fits_broadcast(airlines)
     fact = weighted(flights.select("carrier_code", "tail_number"), ["carrier_code", "tail_number"], not small)
     per_tail = (
         fact.join(maybe_broadcast(pairs, small), "carrier_code")
@@ -117,7 +117,7 @@ def airline_fleet_profile(flights: DataFrame, airlines: DataFrame, aircrafts: Da
         .agg(F.sum(WEIGHT).alias("_rows"))
     )
     registered = aircrafts.select(F.col("tailnum").alias("_reg")).where(F.col("_reg").isNotNull()).distinct()
-    reg_small = fits_broadcast(registered)
+    reg_small = fits_broadcast(aircrafts)
     flagged = per_tail.join(
         maybe_broadcast(registered, reg_small), F.col("tail_number") == F.col("_reg"), "left"
     )
@@ -127,7 +127,7 @@ def airline_fleet_profile(flights: DataFrame, airlines: DataFrame, aircrafts: Da
         F.count("_reg").alias("n_registered_tails"),
     )
     makers = aircrafts.where(F.col("manufacturer").isNotNull()).select("tailnum", "manufacturer").distinct()
-    mk_small = fits_broadcast(makers)
+    mk_small = reg_small
     per_maker = (
         per_tail.select("name", "tail_number")
         .join(maybe_broadcast(makers, mk_small), F.col("tail_number") == F.col("tailnum"))
@@ -158,7 +158,7 @@ def manufacturer_share_by_country(
     dim_r = aircrafts.where(F.col("manufacturer").isNotNull() & F.col("tailnum").isNotNull()).select(
         "tailnum", "manufacturer"
     )
-    small = fits_broadcast(dim_a) and fits_broadcast(dim_r)
+    small = fits_broadcast(airlines) and fits_broadcast(aircrafts)
     fact = weighted(
         flights.select("carrier_code", "tail_number"), ["carrier_code", "tail_number"], not small
     )
@@ -176,7 +176,7 @@ def engine_type_flight_share(flights: DataFrame, aircrafts: DataFrame) -> DataFr
     """Per raw engine_type (NULL a group): flights on registered aircraft of
     that class and their share of all matched flights."""
     dim = aircrafts.where(F.col("tailnum").isNotNull()).select("tailnum", "engine_type")
-    small = fits_broadcast(dim)
+    small = fits_broadcast(aircrafts)
     fact = weighted(flights.select("tail_number"), ["tail_number"], not small)
     counts = (
         fact.join(maybe_broadcast(dim, small), F.col("tail_number") == F.col("tailnum"))
@@ -199,7 +199,7 @@ def fleet_age_by_carrier(
         .distinct()
     )
     aged = aircrafts.where(F.col("year").isNotNull() & (F.col("year") > 0)).select("tailnum", "year")
-    small = fits_broadcast(aged)
+    small = fits_broadcast(aircrafts)
     return (
         flown.join(maybe_broadcast(aged, small), F.col("tail_number") == F.col("tailnum"))
         .groupBy("carrier_code")
@@ -274,7 +274,7 @@ def cancellation_rate_by_model_family(flights: DataFrame, aircrafts: DataFrame)
     aircraft: flights, cancellations and their share."""
     latest = _latest(flights, "tail_number", "status").where(F.col("tail_number").isNotNull())
     types = registry_types(aircrafts)
-    small = fits_broadcast(types)
+    small = fits_broadcast(aircrafts)
     fact = latest.select(
         "tail_number", is_status("status", "cancelled").cast("long").alias("_cancelled")
     )
@@ -363,7 +363,7 @@ def country_flight_volume(airlines: DataFrame, flights: DataFrame) -> DataFrame:
     per_code = flights.where(F.col("carrier_code").isNotNull()).groupBy("carrier_code").agg(
         F.count(F.lit(1)).alias("_rows")
     )
-    small = fits_broadcast(codes)
+    small = fits_broadcast(airlines)
     per_country = (
         per_code.join(maybe_broadcast(codes, small), "carrier_code")
         .groupBy("country")

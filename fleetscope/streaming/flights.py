@@ -58,8 +58,8 @@ def airline_ranking_stream(
     types = registry_types(aircrafts)
     counts = (
         reports.select("carrier_code", "tail_number")
-        .join(maybe_broadcast(dim, fits_broadcast(dim)), "carrier_code")
-        .join(maybe_broadcast(types, fits_broadcast(types)), F.col("tail_number") == F.col("tailnum"))
+        .join(maybe_broadcast(dim, fits_broadcast(airlines)), "carrier_code")
+        .join(maybe_broadcast(types, fits_broadcast(aircrafts)), F.col("tail_number") == F.col("tailnum"))
         .groupBy("name", "manufacturer", "model_family")
         .agg(F.count(F.lit(1)).alias("n_flights"))
     )
@@ -92,7 +92,11 @@ def top_models_stream(
     tails = reg.select("tailnum").where(F.col("tailnum").isNotNull()).distinct()
     per_tail = (
         reports.select("tail_number")
-        .join(maybe_broadcast(tails, fits_broadcast(tails)), F.col("tail_number") == F.col("tailnum"), "left_semi")
+        .join(
+            maybe_broadcast(tails, fits_broadcast(aircrafts)),
+            F.col("tail_number") == F.col("tailnum"),
+            "left_semi",
+        )
         .groupBy("tail_number")
         .agg(F.count(F.lit(1)).alias("n_tail_flights"))
     )
