@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.session import ensure_checkpoint_dir
+
 MAX_ROUNDS = 100
 
 
@@ -20,6 +22,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     """(node, component) for every node of ``nodes`` (column ``node``), given
     ``edges`` (columns ``node``, ``key``).  ``component`` is the smallest
     node value of its component; nodes without keys are alone."""
+    ensure_checkpoint_dir(nodes.sparkSession)
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
         key_min = (

@@ -47,7 +47,7 @@ def registry_types(aircrafts: DataFrame) -> DataFrame:
     )
 
 
-def _airline_rows(airlines: DataFrame, by: list[str], country: str | None) -> DataFrame:
+def airline_rows(airlines: DataFrame, by: list[str], country: str | None) -> DataFrame:
     cond = F.col("name").isNotNull() & F.col("carrier_code").isNotNull()
     if country is not None:
         cond = cond & (F.col("country") == F.lit(country))
@@ -75,7 +75,7 @@ def type_counts_by(
     # Sizes are checked on the dimension inputs, an upper bound of the
     # filtered sides that are broadcast.
     if airlines is not None:
-        dim = _airline_rows(airlines, airline_cols or keys, country)
+        dim = airline_rows(airlines, airline_cols or keys, country)
         small = fits_broadcast(airlines) and fits_broadcast(aircrafts)
         fact = weighted(fact, fact_keys, preaggregate=not small)
         fact = fact.join(maybe_broadcast(dim, small), "carrier_code")

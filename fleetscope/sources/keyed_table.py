@@ -49,14 +49,12 @@ class KeyedTable:
         key: str,
         order: str,
         schema: T.StructType,
-        partitions: int | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.key = key
         self.order = order
         self.schema = schema
-        self.partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     # commit log ---------------------------------------------------------------
 
@@ -97,7 +95,7 @@ class KeyedTable:
         merged = latest_per_key(incoming, self.key, self.order)
         snapshot = f"{self.folder}/snapshots/{version:09d}-{uuid.uuid4().hex}"
         (
-            merged.repartition(self.partitions, self.key)
+            merged.repartition(self.key)
             .sortWithinPartitions(self.key)
             .write.mode("errorifexists")
             .parquet(snapshot)

@@ -143,21 +143,22 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     df = trim_column_names(df)
     schema = SCHEMAS[table]
     present = {f.name: f.dataType for f in df.schema.fields}
-    missing = [f.name for f in schema.fields if f.name not in present]
-    if missing:
-        raise SchemaMismatchError("; ".join(f"{table}.{c} is missing" for c in missing))
-    cols = []
+    problems, cols = [], []
     for field in schema.fields:
-        have = present[field.name]
-        if have == field.dataType:
+        have = present.get(field.name)
+        if have is None:
+            problems.append(f"{table}.{field.name} is missing")
+        elif have == field.dataType:
             cols.append(df[field.name])
         elif isinstance(have, T.StringType):
             cols.append(df[field.name].cast(field.dataType).alias(field.name))
         else:
-            raise SchemaMismatchError(
+            problems.append(
                 f"{table}.{field.name} is {have.simpleString()}, "
                 f"expected {field.dataType.simpleString()}"
             )
+    if problems:
+        raise SchemaMismatchError("; ".join(problems))
     return df.select(*cols)
 
 

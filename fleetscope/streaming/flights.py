@@ -19,7 +19,7 @@ from fleetscope.operators.ranking import ordered_labels, top_k_with_ties
 from fleetscope.functions.aircraft import aircraft_label, model_number
 from fleetscope.plans.models import DEFAULT_MANUFACTURER
 from fleetscope.plans.quality import flag_flight_reports, flight_state_table
-from fleetscope.plans.rankings import DEFAULT_COUNTRY, _airline_rows, registry_types
+from fleetscope.plans.rankings import DEFAULT_COUNTRY, airline_rows, registry_types
 from fleetscope.sources.published import PublishedResult
 from fleetscope.sources.tables import FLIGHTS_SCHEMA
 
@@ -54,7 +54,7 @@ def airline_ranking_stream(
     """Keep the airline ranking of ``country`` current: counts per (name,
     manufacturer, model_family) are streaming state; after every trigger the
     complete ranking (name, aircraft) is published to ``out_folder``."""
-    dim = _airline_rows(airlines, ["name"], country)
+    dim = airline_rows(airlines, ["name"], country)
     types = registry_types(aircrafts)
     counts = (
         reports.select("carrier_code", "tail_number")
