@@ -84,11 +84,12 @@ def top_models_by_flights(
     flights: DataFrame,
     aircrafts: DataFrame,
     manufacturer: str = DEFAULT_MANUFACTURER,
-    k: int = 3,
+    k: int | None = 3,
     count_unflown: bool = True,
 ) -> DataFrame:
     """The ``k`` model numbers of ``manufacturer`` with the most flights:
     (model, n_flights), best first, ties broken by model with NULL last.
+    With ``k=None`` every model is returned in that order.
 
     With ``count_unflown`` (the default) each registered aircraft that never
     flew adds one flight; without it only true flights count.
@@ -97,7 +98,8 @@ def top_models_by_flights(
     per_model = weights.groupBy("model").agg(
         F.sum(_weight(count_unflown)).cast("long").alias("n_flights")
     )
-    return per_model.orderBy(*_model_order()).limit(k)
+    ordered = per_model.orderBy(*_model_order())
+    return ordered if k is None else ordered.limit(k)
 
 
 def model_number_flight_counts(

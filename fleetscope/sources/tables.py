@@ -166,7 +166,8 @@ class TableSource:
     """Named tables under one root folder, in Parquet (default) or CSV.
 
     ``root`` is any Hadoop-compatible folder; table ``t`` lives at
-    ``{root}/{t}.parquet`` (or ``.csv``).  CSV is read with a header and,
+    ``{root}/{t}.parquet`` (or ``.csv``), or at ``{root}/{t}_{tier}.parquet``
+    when ``tiers`` picks a size tier for it.  CSV is read with a header and,
     unless ``infer_schema`` is set, as text so that no extra inference pass
     over the data runs.
     """
@@ -177,14 +178,21 @@ class TableSource:
         root: str,
         fmt: str = "parquet",
         infer_schema: bool = False,
+        tiers: dict[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.infer_schema = infer_schema
+        self.tiers = tiers or {}
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}.{self.fmt}"
+        """``{root}/{table}.{fmt}``, or ``{root}/{table}_{tier}.{fmt}`` for a
+        table that comes in size tiers (such as ``flights`` in small, medium
+        and large) when a tier is chosen for it."""
+        tier = self.tiers.get(table)
+        name = f"{table}_{tier}" if tier else table
+        return f"{self.root}/{name}.{self.fmt}"
 
     def read(self, table: str) -> DataFrame:
         """The whole table with cleaned column names."""
