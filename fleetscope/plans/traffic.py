@@ -403,6 +403,62 @@ def late_report_share(flights: DataFrame) -> DataFrame:
     )
 
 
+def carrier_delay_ranking(flights: DataFrame) -> DataFrame:
+    """Carriers ranked by mean arrival delay over current reports that
+    arrived, least delayed first; ties share a rank (1 + carriers with a
+    smaller mean).  One row per non-NULL carrier code; the ranking window
+    sees one row per carrier."""
+    latest = _latest(flights, "carrier_code", "scheduled_arrival", "actual_arrival").where(
+        F.col("carrier_code").isNotNull() & F.col("actual_arrival").isNotNull()
+    )
+    per_carrier = latest.groupBy("carrier_code").agg(
+        F.count(F.lit(1)).alias("n_arrived"),
+        F.avg(minutes_between("scheduled_arrival", "actual_arrival")).alias("avg_arrival_delay_min"),
+    )
+    w = Window.orderBy(F.col("avg_arrival_delay_min").asc())
+    return per_carrier.withColumn("rank", F.rank().over(w).cast("int"))
+
+
+def route_distance_conflicts(flights: DataFrame) -> DataFrame:
+    """Routes whose reports disagree on the flown distance: per (origin,
+    destination) with two or more distinct positive distances, the number of
+    distinct distances, the smallest and largest, and the reports."""
+    positive = F.when(F.col("distance") > 0, F.col("distance"))
+    return (
+        flights.groupBy("origin", "destination")
+        .agg(
+            F.countDistinct(positive).alias("n_distances"),
+            F.min(positive).alias("min_distance"),
+            F.max(positive).alias("max_distance"),
+            F.count(F.lit(1)).alias("n_reports"),
+        )
+        .where(F.col("n_distances") >= 2)
+    )
+
+
+def model_family_delay(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
+    """Per (manufacturer, model_family) over current reports that arrived on
+    registered aircraft: arrivals, mean arrival delay and the share arriving
+    more than fifteen minutes late.  Each matching registry row counts."""
+    latest = _latest(flights, "tail_number", "scheduled_arrival", "actual_arrival").where(
+        F.col("tail_number").isNotNull() & F.col("actual_arrival").isNotNull()
+    )
+    delayed = latest.select(
+        "tail_number", minutes_between("scheduled_arrival", "actual_arrival").alias("_delay")
+    )
+    types = registry_types(aircrafts)
+    small = fits_broadcast(aircrafts)
+    return (
+        delayed.join(maybe_broadcast(types, small), F.col("tail_number") == F.col("tailnum"))
+        .groupBy("manufacturer", "model_family")
+        .agg(
+            F.count(F.lit(1)).alias("n_arrived"),
+            F.avg("_delay").alias("avg_arrival_delay_min"),
+            F.avg((F.col("_delay") > F.lit(ON_TIME_MINUTES)).cast("double")).alias("late_share"),
+        )
+    )
+
+
 # Jobs over a folder of tables ------------------------------------------------
 
 
@@ -526,6 +582,24 @@ def late_report_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_report_share(_flights(spark, data_dir, "flight_date", "reported_at", "scheduled_arrival"))
 
 
+def carrier_delay_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return carrier_delay_ranking(
+        _flights(spark, data_dir, *_LATEST_KEYS, "carrier_code", "scheduled_arrival", "actual_arrival")
+    )
+
+
+def route_distance_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return route_distance_conflicts(_flights(spark, data_dir, "origin", "destination", "distance"))
+
+
+def model_family_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = TableSource(spark, data_dir)
+    return model_family_delay(
+        src.table("flights", *_LATEST_KEYS, "tail_number", "scheduled_arrival", "actual_arrival"),
+        src.table("aircrafts", "tailnum", "manufacturer", "model"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names) -------------------
 
 _LATEST = """latest AS (
@@ -719,3 +793,41 @@ SELECT CAST(date_trunc('month', flight_date) AS DATE) AS month, count(*) AS n_ro
          AS share_late
 FROM flights GROUP BY 1
 """
+
+CARRIER_DELAY_RANKING_SQL = f"""
+WITH {_LATEST},
+  c AS (
+    SELECT carrier_code, count(*) AS n_arrived,
+           avg((epoch_us(actual_arrival) - epoch_us(scheduled_arrival)) / {_MIN}) AS avg_arrival_delay_min
+    FROM latest WHERE carrier_code IS NOT NULL AND actual_arrival IS NOT NULL GROUP BY 1
+  )
+SELECT carrier_code, n_arrived, avg_arrival_delay_min,
+       CAST(rank() OVER (ORDER BY avg_arrival_delay_min) AS INTEGER) AS rank
+FROM c
+"""
+
+ROUTE_DISTANCE_CONFLICTS_SQL = """
+SELECT origin, destination,
+       count(DISTINCT CASE WHEN distance > 0 THEN distance END) AS n_distances,
+       min(CASE WHEN distance > 0 THEN distance END) AS min_distance,
+       max(CASE WHEN distance > 0 THEN distance END) AS max_distance,
+       count(*) AS n_reports
+FROM flights GROUP BY 1, 2
+HAVING count(DISTINCT CASE WHEN distance > 0 THEN distance END) >= 2
+"""
+
+MODEL_FAMILY_DELAY_SQL = f"""
+WITH {_LATEST},
+  t AS (
+    SELECT tailnum, manufacturer, regexp_extract(replace(model, '-', ''), '.+?[0-9]{{2}}', 0) AS model_family
+    FROM aircrafts WHERE manufacturer IS NOT NULL AND model IS NOT NULL
+  ),
+  d AS (
+    SELECT tail_number, (epoch_us(actual_arrival) - epoch_us(scheduled_arrival)) / {_MIN} AS delay
+    FROM latest WHERE tail_number IS NOT NULL AND actual_arrival IS NOT NULL
+  )
+SELECT t.manufacturer, t.model_family, count(*) AS n_arrived, avg(d.delay) AS avg_arrival_delay_min,
+       avg(CASE WHEN d.delay > 15 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM d JOIN t ON t.tailnum = d.tail_number
+GROUP BY 1, 2
+"""
