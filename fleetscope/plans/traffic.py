@@ -134,9 +134,10 @@ def airline_fleet_profile(flights: DataFrame, airlines: DataFrame, aircrafts: Da
         .groupBy("name")
         .agg(F.countDistinct("manufacturer").alias("n_manufacturers"))
     )
+    # Both per-name results hold at most one row per airline name.
     return (
-        names.join(profile, "name", "left")
-        .join(per_maker, "name", "left")
+        names.join(maybe_broadcast(profile, small), "name", "left")
+        .join(maybe_broadcast(per_maker, small), "name", "left")
         .select(
             "name",
             F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
