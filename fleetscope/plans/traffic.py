@@ -30,6 +30,8 @@ REFERENCE_YEAR = 2024
 ON_TIME_MINUTES = 15
 LATE_REPORT_MICROS = 24 * 3600 * 1_000_000
 ROTATION_BUCKET_MICROS = 3600 * 1_000_000
+HOT_TAIL_CONF = "fleetscope.rotation.hotTailReports"
+DEFAULT_HOT_TAIL_REPORTS = 1_000_000
 
 
 def _latest(flights: DataFrame, *cols: str) -> DataFrame:
@@ -296,21 +298,41 @@ def cancellation_rate_by_model_family(flights: DataFrame, aircrafts: DataFrame)
     )
 
 
+def hot_tail_limit(spark: SparkSession) -> int:
+    value = spark.conf.get(HOT_TAIL_CONF, None)
+    return int(value) if value else DEFAULT_HOT_TAIL_REPORTS
+
+
 def tail_rotation_breaks(flights: DataFrame) -> DataFrame:
     """Consecutive legs of one tail (by actual departure, then flight_id)
     where the next leg leaves from somewhere other than the last arrival
     airport; a NULL airport on either side counts as a break.
 
-    Legs are first paired within hourly buckets of one tail, so a tail that
-    stands for many aircraft is spread over many window partitions.  The
-    last leg of each bucket is then paired with the first leg of the tail's
-    next non-empty bucket from a table of one row per (tail, bucket).
+    Legs are paired with a window per tail.  A tail with more reports than
+    ``fleetscope.rotation.hotTailReports`` (a placeholder registration that
+    stands for many aircraft) is split into hourly buckets so no single task
+    sorts it whole; the last leg of each bucket is then paired with the first
+    leg of the tail's next non-empty bucket from a table of one row per
+    (tail, bucket).  Hot tails are found by a count of reports per tail.
     """
+    limit = hot_tail_limit(flights.sparkSession)
+    hot = (
+        flights.where(F.col("tail_number").isNotNull())
+        .groupBy("tail_number")
+        .agg(F.count(F.lit(1)).alias("_reports"))
+        .where(F.col("_reports") > F.lit(limit))
+        .select("tail_number", F.lit(True).alias("_hot"))
+    )
     legs = _latest(
         flights, "tail_number", "actual_departure", "origin", "destination"
     ).where(F.col("tail_number").isNotNull() & F.col("actual_departure").isNotNull())
-    legs = legs.withColumn(
-        "_bucket", F.floor(F.unix_micros("actual_departure") / F.lit(ROTATION_BUCKET_MICROS))
+    # At most (reports / limit) tails are hot, so the set is small.
+    legs = legs.join(F.broadcast(hot), "tail_number", "left").withColumn(
+        "_bucket",
+        F.when(
+            F.col("_hot"),
+            F.floor(F.unix_micros("actual_departure") / F.lit(ROTATION_BUCKET_MICROS)),
+        ).otherwise(F.lit(0)),
     )
     order = [F.col("actual_departure"), F.col("flight_id")]
     in_bucket = Window.partitionBy("tail_number", "_bucket").orderBy(*order)
@@ -323,9 +345,13 @@ def tail_rotation_breaks(flights: DataFrame) -> DataFrame:
     ).where(F.col("next_flight_id").isNotNull())
 
     key = F.struct("actual_departure", "flight_id")
-    bounds = legs.groupBy("tail_number", "_bucket").agg(
-        F.min_by(F.struct("flight_id", "origin"), key).alias("_first"),
-        F.max_by(F.struct("flight_id", "destination"), key).alias("_last"),
+    bounds = (
+        legs.where(F.col("_hot"))
+        .groupBy("tail_number", "_bucket")
+        .agg(
+            F.min_by(F.struct("flight_id", "origin"), key).alias("_first"),
+            F.max_by(F.struct("flight_id", "destination"), key).alias("_last"),
+        )
     )
     across = Window.partitionBy("tail_number").orderBy("_bucket")
     edges = bounds.select(
