@@ -1,22 +1,30 @@
 """A table holding one row per key, maintained by merging batches of rows.
 
-Each merge keeps, per key, the row with the greatest ordering value among
-the stored row and the batch's rows, and writes the result as a new
-snapshot.  A snapshot becomes current only when its commit record is
-written, so a merge is all-or-nothing: a stop between the two leaves an
-uncommitted snapshot that readers never see, and the batch is merged again
-on restart.  Commit records carry the batch id, so merging a batch that is
-already committed changes nothing, and a restarted loader continues with the
-first batch that has no commit.
+The table is a base snapshot plus the deltas merged since.  A merge writes
+only its batch's newest row per key as a delta, so its cost follows the
+batch, not the table.  Readers take, per key, the row with the greatest
+ordering value over the snapshot and the deltas; since the greatest value
+wins whatever the order of arrival, a batch holding an older or equal report
+for a stored key changes nothing, and the result does not depend on how
+rows were split into batches.  Every ``compact_every`` merges the deltas are
+folded into a new snapshot.
+
+A delta or snapshot becomes visible only when its commit record is written,
+so a merge is all-or-nothing: a stop between the two leaves files that
+readers never see, and the batch is merged again on restart.  Commit records
+carry the batch id, so merging a batch that is already committed changes
+nothing, and a restarted loader continues with the first batch that has no
+commit.
 
 Layout under the table folder::
 
-    snapshots/<version>-<attempt>/   parquet, hash-partitioned and sorted by key
-    commits/batch=<batch id>/        one JSON record: version, batch id, snapshot
+    deltas/<version>-<attempt>/      parquet, newest row per key of one batch
+    snapshots/<version>-<attempt>/   parquet, the whole table, hash-partitioned
+                                     and sorted by key
+    commits/v=<version>/             one JSON record: version, batch id, kind, path
 
-One writer at a time is assumed.  Each merge rewrites the whole snapshot
-with one shuffle on the key; a table format with in-place MERGE (for
-example Delta Lake or Apache Iceberg) would rewrite only the touched files.
+One writer at a time is assumed; it keeps the commit log in memory after
+reading it once.
 """
 
 from __future__ import annotations
@@ -34,9 +42,13 @@ _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("batch_id", T.StringType()),
-        T.StructField("snapshot", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("path", T.StringType()),
     ]
 )
+DELTA = "delta"
+SNAPSHOT = "snapshot"
+DEFAULT_COMPACT_EVERY = 16
 
 
 class KeyedTable:
@@ -49,66 +61,100 @@ class KeyedTable:
         key: str,
         order: str,
         schema: T.StructType,
+        compact_every: int = DEFAULT_COMPACT_EVERY,
     ) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.key = key
         self.order = order
         self.schema = schema
+        self.compact_every = compact_every
+        self._log: list[Row] | None = None
 
     # commit log ---------------------------------------------------------------
 
     def commits(self) -> list[Row]:
-        """Committed merges in version order (a handful of small records)."""
-        try:
-            df = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.folder}/commits")
-            return df.orderBy("version").collect()
-        except AnalysisException as exc:
-            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return []
-            raise
+        """Commit records in version order."""
+        if self._log is None:
+            try:
+                df = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.folder}/commits")
+                self._log = df.select(*_COMMIT_SCHEMA.names).orderBy("version").collect()
+            except AnalysisException as exc:
+                if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                    raise
+                self._log = []
+        return list(self._log)
 
     def committed_batches(self) -> set[str]:
-        return {r.batch_id for r in self.commits()}
+        return {r.batch_id for r in self.commits() if r.batch_id is not None}
+
+    def _commit(self, version: int, batch_id: str | None, kind: str, path: str) -> None:
+        record = self.spark.createDataFrame([(version, batch_id, kind, path)], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.folder}/commits/v={version:09d}")
+        self._log = self.commits() + [Row(version=version, batch_id=batch_id, kind=kind, path=path)]
+
+    def _next_version(self) -> int:
+        log = self.commits()
+        return (log[-1].version + 1) if log else 1
+
+    # reading ------------------------------------------------------------------
+
+    def _live_parts(self) -> tuple[str | None, list[str]]:
+        log = self.commits()
+        base = None
+        deltas: list[str] = []
+        for r in log:
+            if r.kind == SNAPSHOT:
+                base, deltas = r.path, []
+            else:
+                deltas.append(r.path)
+        return base, deltas
 
     def current(self) -> DataFrame:
         """The current table (empty, with the table's schema, before any merge)."""
-        commits = self.commits()
-        if not commits:
+        base, deltas = self._live_parts()
+        parts = ([base] if base else []) + deltas
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(commits[-1].snapshot)
+        rows = self.spark.read.schema(self.schema).parquet(*parts)
+        if len(parts) == 1:
+            # A snapshot or a single delta already holds one row per key.
+            return rows
+        return latest_per_key(rows, self.key, self.order)
 
     # merging ----------------------------------------------------------------
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge ``batch`` unless ``batch_id`` is already committed.
 
-        Returns True when a new version was committed.
+        Returns True when the batch was committed now.
         """
-        commits = self.commits()
-        if batch_id in {r.batch_id for r in commits}:
+        if batch_id in self.committed_batches():
             return False
-        version = (commits[-1].version + 1) if commits else 1
-        incoming = batch.select(*self.schema.names)
-        if commits:
-            incoming = self.current().unionByName(incoming)
-        merged = latest_per_key(incoming, self.key, self.order)
-        snapshot = f"{self.folder}/snapshots/{version:09d}-{uuid.uuid4().hex}"
+        version = self._next_version()
+        newest = latest_per_key(batch.select(*self.schema.names), self.key, self.order)
+        path = f"{self.folder}/deltas/{version:09d}-{uuid.uuid4().hex}"
+        newest.write.mode("errorifexists").parquet(path)
+        self._commit(version, batch_id, DELTA, path)
+        if len(self._live_parts()[1]) >= self.compact_every:
+            self.compact()
+        return True
+
+    def compact(self) -> None:
+        """Fold the committed deltas into a new snapshot."""
+        base, deltas = self._live_parts()
+        if not deltas:
+            return
+        version = self._next_version()
+        path = f"{self.folder}/snapshots/{version:09d}-{uuid.uuid4().hex}"
         (
-            merged.repartition(self.key)
+            self.current()
+            .repartition(self.key)
             .sortWithinPartitions(self.key)
             .write.mode("errorifexists")
-            .parquet(snapshot)
-        )
-        record = self.spark.createDataFrame([(version, batch_id, snapshot)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(
-            f"{self.folder}/commits/batch={_safe(batch_id)}"
+            .parquet(path)
         )
-        return True
-
-
-def _safe(batch_id: str) -> str:
-    return "".join(c if c.isalnum() or c in "-_." else "_" for c in batch_id)
+        self._commit(version, None, SNAPSHOT, path)
 
 
 def merge_in_order(table: KeyedTable, batches: list[tuple[str, DataFrame]]) -> int:

@@ -26,15 +26,20 @@ class PublishedResult:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._log: list[Row] | None = None
 
     def commits(self) -> list[Row]:
-        try:
-            df = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.folder}/commits")
-            return df.orderBy("version").collect()
-        except AnalysisException as exc:
-            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return []
-            raise
+        """Commit records in version order; a publisher reads them once and
+        then keeps them in memory (one publisher per folder)."""
+        if self._log is None:
+            try:
+                df = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.folder}/commits")
+                self._log = df.select("version", "path").orderBy("version").collect()
+            except AnalysisException as exc:
+                if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                    raise
+                self._log = []
+        return list(self._log)
 
     def publish(self, df: DataFrame, version: int) -> bool:
         """Write ``df`` as ``version`` unless that version is committed."""
@@ -44,6 +49,7 @@ class PublishedResult:
         df.write.mode("errorifexists").parquet(path)
         record = self.spark.createDataFrame([(version, path)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.folder}/commits/v={version:012d}")
+        self._log = self.commits() + [Row(version=version, path=path)]
         return True
 
     def latest(self) -> DataFrame | None:
