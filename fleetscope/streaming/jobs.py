@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fleetscope.plans.quality import quarantined_rows
 from fleetscope.session import run_folder
 from fleetscope.sources.published import PublishedResult
 from fleetscope.sources.tables import TableSource
@@ -91,8 +92,7 @@ def stream_flights_quarantine_job(spark: SparkSession, data_dir: str) -> DataFra
         f"{run}/checkpoint",
     )
     query.awaitTermination()
-    out = spark.read.parquet(f"{run}/validated")
-    return out.where("verdict = 'quarantine'").select("flight_id", "reported_at", "reasons")
+    return quarantined_rows(spark, f"{run}/validated").select("flight_id", "reported_at", "reasons")
 
 
 def stream_hourly_departures_windowed_job(spark: SparkSession, data_dir: str) -> DataFrame:

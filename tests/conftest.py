@@ -48,9 +48,7 @@ def medium_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(DATA_ROOT, "..", "odd") if not os.path.isdir(
-        os.path.join(DATA_ROOT, "odd")
-    ) else os.path.join(DATA_ROOT, "odd")
+    return os.path.join(DATA_ROOT, "odd")
 
 
 @pytest.fixture()

@@ -27,11 +27,12 @@ def test_validation_split_adds_up(spark, medium_dir, scratch):
         src.full("flights"), src.table("airlines", "carrier_code"),
         src.table("aircrafts", "tailnum"), src.table("airports", "airport_code"),
     )
-    clean, quarantine = quality.write_validated(flagged, f"{scratch}/validated")
-    n_clean = spark.read.parquet(clean).count()
-    n_quar = spark.read.parquet(quarantine).count()
-    assert n_clean + n_quar == src.read("flights").count()
-    assert spark.read.parquet(clean).where(F.size("reasons") > 0).count() == 0
+    quality.write_validated(flagged, f"{scratch}/validated")
+    clean = quality.clean_rows(spark, f"{scratch}/validated")
+    quarantined = quality.quarantined_rows(spark, f"{scratch}/validated")
+    assert clean.count() + quarantined.count() == src.read("flights").count()
+    assert clean.columns == list(quality.FLIGHT_COLUMNS)
+    assert quarantined.where(F.size("reasons") == 0).count() == 0
 
 
 def test_checked_load_rejects_missing_and_mistyped(spark, scratch):
