@@ -105,4 +105,5 @@ def approx_arrival_delay_quantiles_job(spark: SparkSession, data_dir: str) -> Da
 
 
 def approx_busiest_tails_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tail numbers holding at least one percent of the reports that carry a tail."""
     return busiest_tails(TableSource(spark, data_dir).table("flights", "tail_number"))

@@ -144,6 +144,7 @@ def top_models_by_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_models_by_flights_flown_only_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three Cessna model numbers with the most flights, counting true flights only."""
     return top_models_by_flights(*_inputs(spark, data_dir), count_unflown=False)
 
 

@@ -215,6 +215,7 @@ def registry_tail_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inferred_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry's column names and types as a table, one row per column."""
     return schema_table(TableSource(spark, data_dir).read("aircrafts"))
 
 

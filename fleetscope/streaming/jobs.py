@@ -41,6 +41,7 @@ def _latest_or_empty(spark: SparkSession, folder: str, schema: str) -> DataFrame
 
 
 def stream_airline_top_aircraft_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the airline ranking of one country current while flight reports stream in."""
     run = run_folder(spark, "stream_airline_top_aircraft")
     src = TableSource(spark, data_dir)
     query = airline_ranking_stream(
@@ -55,6 +56,7 @@ def stream_airline_top_aircraft_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def stream_top_models_by_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the top three Cessna model numbers by flights current as reports stream in."""
     run = run_folder(spark, "stream_top_models_by_flights")
     src = TableSource(spark, data_dir)
     query = top_models_stream(
@@ -68,6 +70,7 @@ def stream_top_models_by_flights_job(spark: SparkSession, data_dir: str) -> Data
 
 
 def stream_flight_reports_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert streamed flight reports into the flight-state table keyed by flight_id."""
     from fleetscope.plans.quality import flight_state_table
 
     run = run_folder(spark, "stream_flight_reports_latest")
@@ -81,6 +84,7 @@ def stream_flight_reports_latest_job(spark: SparkSession, data_dir: str) -> Data
 
 
 def stream_flights_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split streamed flight reports into clean and quarantined rows with reasons."""
     run = run_folder(spark, "stream_flights_quarantine")
     src = TableSource(spark, data_dir)
     query = quarantine_stream(
@@ -96,6 +100,7 @@ def stream_flights_quarantine_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_hourly_departures_windowed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count reports per carrier in hourly windows of scheduled departure, closing late windows."""
     run = run_folder(spark, "stream_hourly_departures_windowed")
     query = hourly_departures_stream(
         flight_report_stream(spark, table_files(data_dir, "flights")),
@@ -111,6 +116,7 @@ def stream_hourly_departures_windowed_job(spark: SparkSession, data_dir: str) ->
 
 
 def stream_stage_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep per-application, per-stage task metrics current while event-log lines stream in."""
     run = run_folder(spark, "stream_stage_metrics")
     query = stage_metrics_stream(
         listener_event_stream(spark, table_files(data_dir, "listener_events")),
