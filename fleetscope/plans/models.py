@@ -166,7 +166,7 @@ def top_models_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, folder)
 
 
-# Reference SQL (DuckDB, tables as views under their names) -------------------
+# The same results stated in DuckDB SQL over the tables as views, for tests ----
 
 TOP_MODELS_BY_FLIGHTS_SQL = """
 SELECT regexp_extract(ac.model, '[0-9]{3}', 0) AS model, count(*) AS n_flights

@@ -239,7 +239,7 @@ def route_top_aircraft_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_top_aircraft(flights, aircrafts)
 
 
-# Reference SQL (DuckDB, tables as views under their names) -------------------
+# The same results stated in DuckDB SQL over the tables as views, for tests ----
 
 _TYPES_SQL = """
   types AS (

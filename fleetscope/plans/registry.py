@@ -234,7 +234,7 @@ def manufacturer_fleet_summary_job(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) -------------------
+# The same results stated in DuckDB SQL over the tables as views, for tests ----
 
 FLEET_BY_MODEL_SQL = """
 SELECT model, count(*) AS n_aircraft FROM aircrafts WHERE manufacturer = 'CESSNA'

@@ -196,7 +196,7 @@ def sort_by_count_desc_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
-# Reference SQL (DuckDB, tables as views under their names) -------------------
+# The same results stated in DuckDB SQL over the tables as views, for tests ----
 
 SELECT_COLUMNS_SQL = "SELECT carrier_code, tail_number FROM flights"
 

@@ -26,7 +26,7 @@ from fleetscope.operators.joins import WEIGHT, fits_broadcast, maybe_broadcast,
 from fleetscope.plans.rankings import registry_types
 from fleetscope.sources.tables import TableSource
 
-REFERENCE_YEAR = 2024
+AGE_YEAR = 2024
 ON_TIME_MINUTES = 15
 LATE_REPORT_MICROS = 24 * 3600 * 1_000_000
 ROTATION_BUCKET_MICROS = 3600 * 1_000_000
@@ -192,10 +192,10 @@ def engine_type_flight_share(flights: DataFrame, aircrafts: DataFrame) -> DataFr
 
 
 def fleet_age_by_carrier(
-    flights: DataFrame, aircrafts: DataFrame, reference_year: int = REFERENCE_YEAR
+    flights: DataFrame, aircrafts: DataFrame, age_year: int = AGE_YEAR
 ) -> DataFrame:
     """Per carrier code: registry rows with a known build year among the tails
-    it flew (each once per carrier) and their mean age in ``reference_year``."""
+    it flew (each once per carrier) and their mean age in ``age_year``."""
     flown = (
         flights.where(F.col("carrier_code").isNotNull() & F.col("tail_number").isNotNull())
         .select("carrier_code", "tail_number")
@@ -208,7 +208,7 @@ def fleet_age_by_carrier(
         .groupBy("carrier_code")
         .agg(
             F.count(F.lit(1)).alias("n_aged_aircraft"),
-            F.avg(F.lit(reference_year) - F.col("year")).alias("avg_age_years"),
+            F.avg(F.lit(age_year) - F.col("year")).alias("avg_age_years"),
         )
     )
 
@@ -627,7 +627,7 @@ def model_family_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) -------------------
+# The same results stated in DuckDB SQL over the tables as views, for tests ----
 
 _LATEST = """latest AS (
   SELECT * FROM flights
