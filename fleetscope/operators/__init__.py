@@ -1,0 +1,2 @@
+"""Reusable DataFrame operators: checked broadcast joins, rankings with
+ties, latest row per key and connected components."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over flight reports and event-log lines."""
