@@ -11,7 +11,8 @@ _LOCAL_FALLBACK: dict[str, str] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Folder every executor can reach, taken from ``spark.checkpoint.dir``.
+    """Folder every executor can reach: ``spark.checkpoint.dir``, or the
+    folder set with ``SparkContext.setCheckpointDir``.
 
     On a cluster the setting is required: tables written between stages and
     lineage checkpoints must survive the loss of any one machine.  A local
@@ -22,6 +23,8 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on shared "
