@@ -23,6 +23,7 @@ from fleetscope.functions.flight import (
 )
 from fleetscope.operators.dedup import latest_per_key
 from fleetscope.operators.joins import WEIGHT, fits_broadcast, maybe_broadcast, weighted
+from fleetscope.operators.sequence import with_next
 from fleetscope.plans.rankings import registry_types
 from fleetscope.sources.tables import TableSource
 
@@ -32,6 +33,7 @@ LATE_REPORT_MICROS = 24 * 3600 * 1_000_000
 ROTATION_BUCKET_MICROS = 3600 * 1_000_000
 HOT_TAIL_CONF = "fleetscope.rotation.hotTailReports"
 DEFAULT_HOT_TAIL_REPORTS = 1_000_000
+SHORT_TURNAROUND_MINUTES = 30
 
 
 def _latest(flights: DataFrame, *cols: str) -> DataFrame:
@@ -303,77 +305,78 @@ def hot_tail_limit(spark: SparkSession) -> int:
     return int(value) if value else DEFAULT_HOT_TAIL_REPORTS
 
 
-def tail_rotation_breaks(flights: DataFrame) -> DataFrame:
-    """Consecutive legs of one tail (by actual departure, then flight_id)
-    where the next leg leaves from somewhere other than the last arrival
-    airport; a NULL airport on either side counts as a break.
-
-    Legs are paired with a window per tail.  A tail with more reports than
-    ``fleetscope.rotation.hotTailReports`` (a placeholder registration that
-    stands for many aircraft) is split into hourly buckets so no single task
-    sorts it whole; the last leg of each bucket is then paired with the first
-    leg of the tail's next non-empty bucket from a table of one row per
-    (tail, bucket).  Hot tails are found by a count of reports per tail.
-    """
+def _hot_tails(flights: DataFrame) -> DataFrame:
+    """Tails with more reports than ``fleetscope.rotation.hotTailReports``;
+    at most (reports / limit) of them, so the table is small."""
     limit = hot_tail_limit(flights.sparkSession)
-    hot = (
+    return (
         flights.where(F.col("tail_number").isNotNull())
         .groupBy("tail_number")
         .agg(F.count(F.lit(1)).alias("_reports"))
         .where(F.col("_reports") > F.lit(limit))
-        .select("tail_number", F.lit(True).alias("_hot"))
-    )
-    legs = _latest(
-        flights, "tail_number", "actual_departure", "origin", "destination"
-    ).where(F.col("tail_number").isNotNull() & F.col("actual_departure").isNotNull())
-    # At most (reports / limit) tails are hot, so the set is small.
-    legs = legs.join(F.broadcast(hot), "tail_number", "left").withColumn(
-        "_bucket",
-        F.when(
-            F.col("_hot"),
-            F.floor(F.unix_micros("actual_departure") / F.lit(ROTATION_BUCKET_MICROS)),
-        ).otherwise(F.lit(0)),
-    )
-    order = [F.col("actual_departure"), F.col("flight_id")]
-    in_bucket = Window.partitionBy("tail_number", "_bucket").orderBy(*order)
-    inner = legs.select(
-        "tail_number",
-        "flight_id",
-        "destination",
-        F.lead("flight_id").over(in_bucket).alias("next_flight_id"),
-        F.lead("origin").over(in_bucket).alias("next_origin"),
-    ).where(F.col("next_flight_id").isNotNull())
-
-    key = F.struct("actual_departure", "flight_id")
-    bounds = (
-        legs.where(F.col("_hot"))
-        .groupBy("tail_number", "_bucket")
-        .agg(
-            F.min_by(F.struct("flight_id", "origin"), key).alias("_first"),
-            F.max_by(F.struct("flight_id", "destination"), key).alias("_last"),
-        )
+        .select("tail_number")
     )
-    across = Window.partitionBy("tail_number").orderBy("_bucket")
-    edges = bounds.select(
-        "tail_number",
-        F.col("_last.flight_id").alias("flight_id"),
-        F.col("_last.destination").alias("destination"),
-        F.lead("_first").over(across).alias("_next"),
-    ).where(F.col("_next").isNotNull())
-    edges = edges.select(
+
+
+def _consecutive_legs(flights: DataFrame, *cols: str, carry: tuple[str, ...]) -> DataFrame:
+    """Current legs of each tail with a known departure, each paired with the
+    tail's next leg (by actual departure, then flight_id).  Hot tails are
+    split into hourly buckets of departure so no task sorts one whole."""
+    legs = _latest(flights, "tail_number", "actual_departure", *cols).where(
+        F.col("tail_number").isNotNull() & F.col("actual_departure").isNotNull()
+    )
+    bucket = F.floor(F.unix_micros("actual_departure") / F.lit(ROTATION_BUCKET_MICROS))
+    return with_next(
+        legs,
         "tail_number",
-        "flight_id",
-        "destination",
-        F.col("_next.flight_id").alias("next_flight_id"),
-        F.col("_next.origin").alias("next_origin"),
+        ["actual_departure", "flight_id"],
+        carry,
+        hot=_hot_tails(flights),
+        bucket=bucket,
     )
-    pairs = inner.unionByName(edges)
+
+
+def tail_rotation_breaks(flights: DataFrame) -> DataFrame:
+    """Consecutive legs of one tail (by actual departure, then flight_id)
+    where the next leg leaves from somewhere other than the last arrival
+    airport; a NULL airport on either side counts as a break."""
+    pairs = _consecutive_legs(flights, "origin", "destination", carry=("flight_id", "origin"))
     same = (
         F.col("destination").isNotNull()
         & F.col("next_origin").isNotNull()
         & (F.col("destination") == F.col("next_origin"))
     )
-    return pairs.where(~same)
+    return pairs.where(~same).select(
+        "tail_number", "flight_id", "destination", "next_flight_id", "next_origin"
+    )
+
+
+def tail_turnaround_by_airport(
+    flights: DataFrame, short_minutes: int = SHORT_TURNAROUND_MINUTES
+) -> DataFrame:
+    """Turnarounds per (carrier_code of the arriving leg, airport): consecutive
+    legs of one tail where the next leg departs from the airport the first
+    arrived at, with both times known.  Reports the number of turnarounds,
+    the mean minutes from arrival to the next departure, and the share
+    shorter than ``short_minutes``."""
+    pairs = _consecutive_legs(
+        flights,
+        "carrier_code",
+        "origin",
+        "destination",
+        "actual_arrival",
+        carry=("origin", "actual_departure"),
+    ).where(
+        (F.col("destination") == F.col("next_origin"))
+        & F.col("actual_arrival").isNotNull()
+        & F.col("carrier_code").isNotNull()
+    )
+    turn = minutes_between("actual_arrival", "next_actual_departure")
+    return pairs.groupBy("carrier_code", F.col("destination").alias("airport")).agg(
+        F.count(F.lit(1)).alias("n_turnarounds"),
+        F.avg(turn).alias("avg_turnaround_min"),
+        F.avg((turn < F.lit(short_minutes)).cast("double")).alias("short_share"),
+    )
 
 
 def country_flight_volume(airlines: DataFrame, flights: DataFrame) -> DataFrame:
@@ -594,6 +597,15 @@ def tail_rotation_breaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tail_turnaround_by_airport_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tail_turnaround_by_airport(
+        _flights(
+            spark, data_dir, *_LATEST_KEYS, "tail_number", "carrier_code", "actual_departure",
+            "actual_arrival", "origin", "destination",
+        )
+    )
+
+
 def country_flight_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     src = TableSource(spark, data_dir)
     return country_flight_volume(
@@ -858,3 +870,24 @@ SELECT t.manufacturer, t.model_family, count(*) AS n_arrived, avg(d.delay) AS av
 FROM d JOIN t ON t.tailnum = d.tail_number
 GROUP BY 1, 2
 """
+
+TAIL_TURNAROUND_BY_AIRPORT_SQL = f"""
+WITH {_LATEST},
+  legs AS (
+    SELECT carrier_code, destination, actual_arrival,
+           lead(origin) OVER w AS next_origin, lead(actual_departure) OVER w AS next_departure
+    FROM latest
+    WHERE tail_number IS NOT NULL AND actual_departure IS NOT NULL
+    WINDOW w AS (PARTITION BY tail_number ORDER BY actual_departure, flight_id)
+  ),
+  t AS (
+    SELECT carrier_code, destination AS airport,
+           (epoch_us(next_departure) - epoch_us(actual_arrival)) / {_MIN} AS turn
+    FROM legs
+    WHERE next_origin IS NOT NULL AND destination = next_origin
+      AND actual_arrival IS NOT NULL AND carrier_code IS NOT NULL
+  )
+SELECT carrier_code, airport, count(*) AS n_turnarounds, avg(turn) AS avg_turnaround_min,
+       avg(CASE WHEN turn < 30 THEN 1.0 ELSE 0.0 END) AS short_share
+FROM t GROUP BY 1, 2
+"""

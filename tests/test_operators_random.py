@@ -56,3 +56,25 @@ def test_latest_per_key(spark, rows):
         if k not in want or o > want[k][1]:
             want[k] = (k, o, v)
     assert got == sorted(want.values())
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.sampled_from(["t1", "t2", "t3"]), st.integers(0, 40), st.sampled_from(["A", "B", None])),
+             max_size=25, unique_by=lambda r: (r[0], r[1])),
+    st.sets(st.sampled_from(["t1", "t2", "t3"])),
+)
+def test_with_next_matches_brute_force(spark, rows, hot_keys):
+    from pyspark.sql import functions as F
+
+    from fleetscope.operators.sequence import with_next
+
+    df = spark.createDataFrame(rows, "g string, t long, v string")
+    hot = spark.createDataFrame([(k,) for k in sorted(hot_keys)], "g string")
+    got = with_next(df, "g", ["t"], ["t", "v"], hot=hot, bucket=F.floor(F.col("t") / 7))
+    got = sorted((r.g, r.t, r.v, r.next_t, r.next_v) for r in got.collect())
+    want = []
+    for g in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == g), key=lambda r: r[1])
+        want += [(a[0], a[1], a[2], b[1], b[2]) for a, b in zip(seq, seq[1:])]
+    assert got == sorted(want)

@@ -9,7 +9,7 @@ NAMES = [
     "fleet_age_by_carrier", "airline_on_time_summary", "monthly_flights_per_carrier",
     "airport_departures_daily", "tail_daily_utilization", "cancellation_rate_by_model_family",
     "tail_rotation_breaks", "country_flight_volume", "busiest_routes", "late_report_share",
-    "carrier_delay_ranking", "route_distance_conflicts", "model_family_delay",
+    "carrier_delay_ranking", "route_distance_conflicts", "model_family_delay", "tail_turnaround_by_airport",
 ]
 
 
@@ -29,6 +29,11 @@ def test_rotation_breaks_with_hot_tails_split(spark, medium_dir, limit):
     spark.conf.set(HOT_TAIL_CONF, limit)
     try:
         assert_matches_sql(traffic.tail_rotation_breaks_job(spark, medium_dir), traffic.TAIL_ROTATION_BREAKS_SQL, medium_dir)
+        assert_matches_sql(
+            traffic.tail_turnaround_by_airport_job(spark, medium_dir),
+            traffic.TAIL_TURNAROUND_BY_AIRPORT_SQL,
+            medium_dir,
+        )
     finally:
         spark.conf.unset(HOT_TAIL_CONF)
 
