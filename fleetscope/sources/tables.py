@@ -167,7 +167,8 @@ class TableSource:
 
     ``root`` is any Hadoop-compatible folder; table ``t`` lives at
     ``{root}/{t}.parquet`` (or ``.csv``), or at ``{root}/{t}_{tier}.parquet``
-    when ``tiers`` picks a size tier for it.  CSV is read with a header and,
+    when ``tiers`` picks a size tier for it.  ``options`` pass reader options,
+    for example a CSV ``nullValue`` that keeps empty strings apart from NULL.  CSV is read with a header and,
     unless ``infer_schema`` is set, as text so that no extra inference pass
     over the data runs.
     """
@@ -179,12 +180,14 @@ class TableSource:
         fmt: str = "parquet",
         infer_schema: bool = False,
         tiers: dict[str, str] | None = None,
+        options: dict[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.infer_schema = infer_schema
         self.tiers = tiers or {}
+        self.options = options or {}
 
     def path(self, table: str) -> str:
         """``{root}/{table}.{fmt}``, or ``{root}/{table}_{tier}.{fmt}`` for a
@@ -197,11 +200,11 @@ class TableSource:
     def read(self, table: str) -> DataFrame:
         """The whole table with cleaned column names."""
         if self.fmt == "csv":
-            df = self.spark.read.csv(
+            df = self.spark.read.options(**self.options).csv(
                 self.path(table), header=True, inferSchema=self.infer_schema
             )
         else:
-            df = self.spark.read.format(self.fmt).load(self.path(table))
+            df = self.spark.read.format(self.fmt).options(**self.options).load(self.path(table))
         return trim_column_names(df)
 
     def table(self, table: str, *columns: str) -> DataFrame:
