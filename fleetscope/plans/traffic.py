@@ -379,6 +379,37 @@ def tail_turnaround_by_airport(
     )
 
 
+def delay_propagation_by_airport(flights: DataFrame, late_minutes: int = ON_TIME_MINUTES) -> DataFrame:
+    """Per (airport, day of the outbound leg's flight_date): connections of
+    one tail (its next leg departs from the airport the last leg arrived
+    at, with the inbound arrival and outbound departure known), the mean
+    inbound arrival delay, the mean outbound departure delay, and the share
+    of connections where both are later than ``late_minutes``."""
+    pairs = _consecutive_legs(
+        flights,
+        "origin",
+        "destination",
+        "flight_date",
+        "scheduled_departure",
+        "scheduled_arrival",
+        "actual_arrival",
+        carry=("origin", "flight_date", "scheduled_departure", "actual_departure"),
+    ).where(
+        (F.col("destination") == F.col("next_origin")) & F.col("actual_arrival").isNotNull()
+    )
+    inbound = minutes_between("scheduled_arrival", "actual_arrival")
+    outbound = minutes_between("next_scheduled_departure", "next_actual_departure")
+    both_late = (inbound > F.lit(late_minutes)) & (outbound > F.lit(late_minutes))
+    return pairs.groupBy(
+        F.col("next_origin").alias("airport"), F.col("next_flight_date").alias("day")
+    ).agg(
+        F.count(F.lit(1)).alias("n_connections"),
+        F.avg(inbound).alias("avg_inbound_delay_min"),
+        F.avg(outbound).alias("avg_outbound_delay_min"),
+        F.avg(both_late.cast("double")).alias("propagated_share"),
+    )
+
+
 def country_flight_volume(airlines: DataFrame, flights: DataFrame) -> DataFrame:
     """Per airline country: its airline rows and the flight reports carrying
     any of its codes (each report once per country)."""
@@ -606,6 +637,16 @@ def tail_turnaround_by_airport_job(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def delay_propagation_by_airport_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay_propagation_by_airport(
+        _flights(
+            spark, data_dir, *_LATEST_KEYS, "tail_number", "actual_departure", "origin",
+            "destination", "flight_date", "scheduled_departure", "scheduled_arrival",
+            "actual_arrival",
+        )
+    )
+
+
 def country_flight_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     src = TableSource(spark, data_dir)
     return country_flight_volume(
@@ -891,3 +932,26 @@ SELECT carrier_code, airport, count(*) AS n_turnarounds, avg(turn) AS avg_turnar
        avg(CASE WHEN turn < 30 THEN 1.0 ELSE 0.0 END) AS short_share
 FROM t GROUP BY 1, 2
 """
+
+DELAY_PROPAGATION_BY_AIRPORT_SQL = f"""
+WITH {_LATEST},
+  legs AS (
+    SELECT destination, scheduled_arrival, actual_arrival,
+           lead(origin) OVER w AS next_origin, lead(flight_date) OVER w AS next_date,
+           lead(scheduled_departure) OVER w AS next_sched, lead(actual_departure) OVER w AS next_dep
+    FROM latest
+    WHERE tail_number IS NOT NULL AND actual_departure IS NOT NULL
+    WINDOW w AS (PARTITION BY tail_number ORDER BY actual_departure, flight_id)
+  ),
+  c AS (
+    SELECT next_origin AS airport, next_date AS day,
+           (epoch_us(actual_arrival) - epoch_us(scheduled_arrival)) / {_MIN} AS inbound,
+           (epoch_us(next_dep) - epoch_us(next_sched)) / {_MIN} AS outbound
+    FROM legs
+    WHERE next_origin IS NOT NULL AND destination = next_origin AND actual_arrival IS NOT NULL
+  )
+SELECT airport, day, count(*) AS n_connections, avg(inbound) AS avg_inbound_delay_min,
+       avg(outbound) AS avg_outbound_delay_min,
+       avg(CASE WHEN inbound > 15 AND outbound > 15 THEN 1.0 ELSE 0.0 END) AS propagated_share
+FROM c GROUP BY 1, 2
+"""
