@@ -36,18 +36,25 @@ DEFAULT_HOT_TAIL_REPORTS = 1_000_000
 SHORT_TURNAROUND_MINUTES = 30
 
 
-def _latest(flights: DataFrame, *cols: str) -> DataFrame:
-    return latest_per_key(flights.select("flight_id", "reported_at", *cols))
+def _latest(flights: DataFrame, deduplicated: bool, *cols: str) -> DataFrame:
+    """The current report per flight with ``cols``.  With ``deduplicated``,
+    ``flights`` already holds one current report per flight (such as the
+    flight-state table of ``fleetscope.plans.quality``) and is only projected,
+    which saves the shuffle on flight_id."""
+    projected = flights.select("flight_id", "reported_at", *cols)
+    return projected if deduplicated else latest_per_key(projected)
 
 
 def _count_if(cond) -> F.Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def route_delay_summary(flights: DataFrame) -> DataFrame:
+def route_delay_summary(flights: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per (origin, destination) over current reports: flights, arrivals and
     mean arrival delay in minutes."""
-    latest = _latest(flights, "origin", "destination", "scheduled_arrival", "actual_arrival")
+    latest = _latest(
+        flights, deduplicated, "origin", "destination", "scheduled_arrival", "actual_arrival"
+    )
     return latest.groupBy("origin", "destination").agg(
         F.count(F.lit(1)).alias("n_flights"),
         F.count("actual_arrival").alias("n_arrived"),
@@ -63,7 +70,7 @@ def daily_flight_volume(flights: DataFrame) -> DataFrame:
         F.countDistinct("flight_id").alias("n_flights"),
     )
     cancelled = (
-        _latest(flights, "flight_date", "status")
+        _latest(flights, False, "flight_date", "status")
         .where(is_status("status", "cancelled"))
         .groupBy("flight_date")
         .agg(F.count(F.lit(1)).alias("n_cancelled"))
@@ -104,7 +111,11 @@ def flights_per_tail(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
     return _known_flag(agg, "tail_number", aircrafts.select("tailnum"), "registered")
 
 
-def airline_fleet_profile(flights: DataFrame, airlines: DataFrame, aircrafts: DataFrame) -> DataFrame:
+def airline_fleet_profile(
+    flights: DataFrame,
+    airlines: DataFrame,
+    aircrafts: DataFrame,
+) -> DataFrame:
     """Per airline name: its reports, distinct tails, registered tails and
     distinct manufacturers of those tails; names without flights get zeros."""
     names = airlines.where(F.col("name").isNotNull()).select("name").distinct()
@@ -215,11 +226,13 @@ def fleet_age_by_carrier(
     )
 
 
-def airline_on_time_summary(flights: DataFrame) -> DataFrame:
+def airline_on_time_summary(flights: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per raw carrier_code over current reports: flights, cancellations,
     diversions, arrivals, mean arrival delay and share arriving within
     fifteen minutes of schedule."""
-    latest = _latest(flights, "carrier_code", "status", "scheduled_arrival", "actual_arrival")
+    latest = _latest(
+        flights, deduplicated, "carrier_code", "status", "scheduled_arrival", "actual_arrival"
+    )
     delay = minutes_between("scheduled_arrival", "actual_arrival")
     status = clean_status("status")
     return latest.groupBy("carrier_code").agg(
@@ -232,10 +245,10 @@ def airline_on_time_summary(flights: DataFrame) -> DataFrame:
     )
 
 
-def monthly_flights_per_carrier(flights: DataFrame) -> DataFrame:
+def monthly_flights_per_carrier(flights: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per (carrier_code, month of flight_date) over current reports: flights
     and cancellations.  Reports without a carrier are left out."""
-    latest = _latest(flights, "carrier_code", "flight_date", "status").where(
+    latest = _latest(flights, deduplicated, "carrier_code", "flight_date", "status").where(
         F.col("carrier_code").isNotNull()
     )
     return latest.groupBy("carrier_code", month_start("flight_date").alias("month")).agg(
@@ -244,11 +257,17 @@ def monthly_flights_per_carrier(flights: DataFrame) -> DataFrame:
     )
 
 
-def airport_departures_daily(flights: DataFrame) -> DataFrame:
+def airport_departures_daily(flights: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per (origin, flight_date) over current reports: scheduled, departed and
     cancelled flights and mean departure delay in minutes."""
     latest = _latest(
-        flights, "origin", "flight_date", "status", "scheduled_departure", "actual_departure"
+        flights,
+        deduplicated,
+        "origin",
+        "flight_date",
+        "status",
+        "scheduled_departure",
+        "actual_departure",
     )
     return latest.groupBy("origin", "flight_date").agg(
         F.count(F.lit(1)).alias("n_scheduled"),
@@ -260,10 +279,12 @@ def airport_departures_daily(flights: DataFrame) -> DataFrame:
     )
 
 
-def tail_daily_utilization(flights: DataFrame) -> DataFrame:
+def tail_daily_utilization(flights: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per (tail_number, UTC day of actual departure) over current reports
     that departed and arrived: legs and block minutes."""
-    latest = _latest(flights, "tail_number", "actual_departure", "actual_arrival").where(
+    latest = _latest(
+        flights, deduplicated, "tail_number", "actual_departure", "actual_arrival"
+    ).where(
         F.col("tail_number").isNotNull()
         & F.col("actual_departure").isNotNull()
         & F.col("actual_arrival").isNotNull()
@@ -274,10 +295,16 @@ def tail_daily_utilization(flights: DataFrame) -> DataFrame:
     )
 
 
-def cancellation_rate_by_model_family(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
+def cancellation_rate_by_model_family(
+    flights: DataFrame,
+    aircrafts: DataFrame,
+    deduplicated: bool = False,
+) -> DataFrame:
     """Per (manufacturer, model_family) over current reports on registered
     aircraft: flights, cancellations and their share."""
-    latest = _latest(flights, "tail_number", "status").where(F.col("tail_number").isNotNull())
+    latest = _latest(flights, deduplicated, "tail_number", "status").where(
+        F.col("tail_number").isNotNull()
+    )
     types = registry_types(aircrafts)
     small = fits_broadcast(aircrafts)
     fact = latest.select(
@@ -318,11 +345,13 @@ def _hot_tails(flights: DataFrame) -> DataFrame:
     )
 
 
-def _consecutive_legs(flights: DataFrame, *cols: str, carry: tuple[str, ...]) -> DataFrame:
+def _consecutive_legs(
+    flights: DataFrame, deduplicated: bool, *cols: str, carry: tuple[str, ...]
+) -> DataFrame:
     """Current legs of each tail with a known departure, each paired with the
     tail's next leg (by actual departure, then flight_id).  Hot tails are
     split into hourly buckets of departure so no task sorts one whole."""
-    legs = _latest(flights, "tail_number", "actual_departure", *cols).where(
+    legs = _latest(flights, deduplicated, "tail_number", "actual_departure", *cols).where(
         F.col("tail_number").isNotNull() & F.col("actual_departure").isNotNull()
     )
     bucket = F.floor(F.unix_micros("actual_departure") / F.lit(ROTATION_BUCKET_MICROS))
@@ -336,11 +365,13 @@ def _consecutive_legs(flights: DataFrame, *cols: str, carry: tuple[str, ...]) ->
     )
 
 
-def tail_rotation_breaks(flights: DataFrame) -> DataFrame:
+def tail_rotation_breaks(flights: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Consecutive legs of one tail (by actual departure, then flight_id)
     where the next leg leaves from somewhere other than the last arrival
     airport; a NULL airport on either side counts as a break."""
-    pairs = _consecutive_legs(flights, "origin", "destination", carry=("flight_id", "origin"))
+    pairs = _consecutive_legs(
+        flights, deduplicated, "origin", "destination", carry=("flight_id", "origin")
+    )
     same = (
         F.col("destination").isNotNull()
         & F.col("next_origin").isNotNull()
@@ -352,7 +383,7 @@ def tail_rotation_breaks(flights: DataFrame) -> DataFrame:
 
 
 def tail_turnaround_by_airport(
-    flights: DataFrame, short_minutes: int = SHORT_TURNAROUND_MINUTES
+    flights: DataFrame, short_minutes: int = SHORT_TURNAROUND_MINUTES, deduplicated: bool = False
 ) -> DataFrame:
     """Turnarounds per (carrier_code of the arriving leg, airport): consecutive
     legs of one tail where the next leg departs from the airport the first
@@ -361,6 +392,7 @@ def tail_turnaround_by_airport(
     shorter than ``short_minutes``."""
     pairs = _consecutive_legs(
         flights,
+        deduplicated,
         "carrier_code",
         "origin",
         "destination",
@@ -379,7 +411,11 @@ def tail_turnaround_by_airport(
     )
 
 
-def delay_propagation_by_airport(flights: DataFrame, late_minutes: int = ON_TIME_MINUTES) -> DataFrame:
+def delay_propagation_by_airport(
+    flights: DataFrame,
+    late_minutes: int = ON_TIME_MINUTES,
+    deduplicated: bool = False,
+) -> DataFrame:
     """Per (airport, day of the outbound leg's flight_date): connections of
     one tail (its next leg departs from the airport the last leg arrived
     at, with the inbound arrival and outbound departure known), the mean
@@ -387,6 +423,7 @@ def delay_propagation_by_airport(flights: DataFrame, late_minutes: int = ON_TIME
     of connections where both are later than ``late_minutes``."""
     pairs = _consecutive_legs(
         flights,
+        deduplicated,
         "origin",
         "destination",
         "flight_date",
@@ -435,10 +472,10 @@ def country_flight_volume(airlines: DataFrame, flights: DataFrame) -> DataFrame:
     )
 
 
-def busiest_routes(flights: DataFrame, k: int = 20) -> DataFrame:
+def busiest_routes(flights: DataFrame, k: int = 20, deduplicated: bool = False) -> DataFrame:
     """The ``k`` (origin, destination) pairs with the most current flights,
     ties broken by origin then destination, NULLs last."""
-    latest = _latest(flights, "origin", "destination")
+    latest = _latest(flights, deduplicated, "origin", "destination")
     return (
         latest.groupBy("origin", "destination")
         .agg(F.count(F.lit(1)).alias("n_flights"))
@@ -464,12 +501,12 @@ def late_report_share(flights: DataFrame) -> DataFrame:
     )
 
 
-def carrier_delay_ranking(flights: DataFrame) -> DataFrame:
+def carrier_delay_ranking(flights: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Carriers ranked by mean arrival delay over current reports that
     arrived, least delayed first; ties share a rank (1 + carriers with a
     smaller mean).  One row per non-NULL carrier code; the ranking window
     sees one row per carrier."""
-    latest = _latest(flights, "carrier_code", "scheduled_arrival", "actual_arrival").where(
+    latest = _latest(flights, deduplicated, "carrier_code", "scheduled_arrival", "actual_arrival").where(
         F.col("carrier_code").isNotNull() & F.col("actual_arrival").isNotNull()
     )
     per_carrier = latest.groupBy("carrier_code").agg(
@@ -497,11 +534,15 @@ def route_distance_conflicts(flights: DataFrame) -> DataFrame:
     )
 
 
-def model_family_delay(flights: DataFrame, aircrafts: DataFrame) -> DataFrame:
+def model_family_delay(
+    flights: DataFrame,
+    aircrafts: DataFrame,
+    deduplicated: bool = False,
+) -> DataFrame:
     """Per (manufacturer, model_family) over current reports that arrived on
     registered aircraft: arrivals, mean arrival delay and the share arriving
     more than fifteen minutes late.  Each matching registry row counts."""
-    latest = _latest(flights, "tail_number", "scheduled_arrival", "actual_arrival").where(
+    latest = _latest(flights, deduplicated, "tail_number", "scheduled_arrival", "actual_arrival").where(
         F.col("tail_number").isNotNull() & F.col("actual_arrival").isNotNull()
     )
     delayed = latest.select(

@@ -60,3 +60,20 @@ def test_rotation_breaks_within_one_hour(spark, scratch):
         finally:
             spark.conf.unset(HOT_TAIL_CONF)
         assert got == [(2, 3), (3, 4), (4, 5)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["route_delay_summary", "airline_on_time_summary", "busiest_routes", "tail_rotation_breaks",
+     "tail_turnaround_by_airport", "carrier_delay_ranking", "tail_daily_utilization"],
+)
+def test_current_state_table_gives_the_same_result(spark, small_dir, name):
+    from fleetscope.plans.quality import flight_reports_latest
+    from fleetscope.sources.tables import TableSource
+
+    flights = TableSource(spark, small_dir).full("flights")
+    current = flight_reports_latest(flights)
+    fn = getattr(traffic, name)
+    raw = sorted(map(tuple, fn(flights).collect()), key=repr)
+    deduplicated = sorted(map(tuple, fn(current, deduplicated=True).collect()), key=repr)
+    assert raw == deduplicated
