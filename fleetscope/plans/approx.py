@@ -45,14 +45,18 @@ def approx_distinct_routes_per_carrier(flights: DataFrame, rsd: float = DISTINCT
 
 
 def approx_arrival_delay_quantiles(
-    flights: DataFrame, accuracy: int = QUANTILE_ACCURACY
+    flights: DataFrame, accuracy: int = QUANTILE_ACCURACY, deduplicated: bool = False
 ) -> DataFrame:
     """Per carrier over current reports that arrived: exact arrival count and
     approximate 50th, 90th and 99th percentile arrival delay in minutes.
-    Each returned quantile is one of the group's delays."""
-    latest = latest_per_key(
-        flights.select("flight_id", "reported_at", "carrier_code", "scheduled_arrival", "actual_arrival")
-    ).where(F.col("carrier_code").isNotNull() & F.col("actual_arrival").isNotNull())
+    Each returned quantile is one of the group's delays.  With
+    ``deduplicated``, ``flights`` already holds one current report per flight."""
+    latest = flights.select(
+        "flight_id", "reported_at", "carrier_code", "scheduled_arrival", "actual_arrival"
+    )
+    if not deduplicated:
+        latest = latest_per_key(latest)
+    latest = latest.where(F.col("carrier_code").isNotNull() & F.col("actual_arrival").isNotNull())
     delay = minutes_between("scheduled_arrival", "actual_arrival")
     q = F.percentile_approx(delay, list(QUANTILES), accuracy)
     return (

@@ -160,12 +160,15 @@ def top_aircraft_types_overall(flights: DataFrame, aircrafts: DataFrame, k: int
     )
 
 
-def route_top_aircraft(flights: DataFrame, aircrafts: DataFrame, k: int = 3) -> DataFrame:
+def route_top_aircraft(
+    flights: DataFrame, aircrafts: DataFrame, k: int = 3, deduplicated: bool = False
+) -> DataFrame:
     """Per (origin, destination), the aircraft labels flown most often over
-    each flight's latest report, up to rank ``k`` with ties."""
-    latest = latest_per_key(
-        flights.select("flight_id", "reported_at", "origin", "destination", "tail_number")
-    )
+    each flight's latest report, up to rank ``k`` with ties.  With
+    ``deduplicated``, ``flights`` already holds one current report per flight."""
+    latest = flights.select("flight_id", "reported_at", "origin", "destination", "tail_number")
+    if not deduplicated:
+        latest = latest_per_key(latest)
     counts = type_counts_by(latest, aircrafts, ["origin", "destination"])
     labelled = counts.select(
         "origin",
