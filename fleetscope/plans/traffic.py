@@ -355,13 +355,21 @@ def _consecutive_legs(
         F.col("tail_number").isNotNull() & F.col("actual_departure").isNotNull()
     )
     bucket = F.floor(F.unix_micros("actual_departure") / F.lit(ROTATION_BUCKET_MICROS))
+    # The hot set is small (at most reports / limit tails); resolving it first
+    # keeps the plan to a single window when no tail is hot.
+    hot_keys = [r.tail_number for r in _hot_tails(flights).collect()]
+    hot = (
+        flights.sparkSession.createDataFrame([(k,) for k in hot_keys], "tail_number string")
+        if hot_keys
+        else None
+    )
     return with_next(
         legs,
         "tail_number",
         ["actual_departure", "flight_id"],
         carry,
-        hot=_hot_tails(flights),
-        bucket=bucket,
+        hot=hot,
+        bucket=bucket if hot_keys else None,
     )
 
 
