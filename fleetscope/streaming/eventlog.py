@@ -3,8 +3,9 @@ lines as they arrive.
 
 Task-end lines are de-duplicated by (app_id, line_no) across the whole
 stream, so a line delivered again in a later micro-batch counts once.  That
-state holds one key per task line; use the RocksDB state store provider for
-long-running streams.  Per-stage sums are the streaming aggregation state,
+state holds one key per task line (use the RocksDB state store provider for
+long-running streams), or, with a de-duplication horizon, only the lines
+within that span of finish time.  Per-stage sums are the streaming aggregation state,
 and every trigger publishes them with one total row per application.
 """
 
@@ -32,16 +33,32 @@ def stage_metrics_stream(
     begin_ms: int = DEFAULT_BEGIN_MS,
     end_ms: int = DEFAULT_END_MS,
     trigger: dict | None = None,
+    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
     """Publish per-(app_id, stage_id) task metrics, plus per-app totals with a
-    NULL stage_id, after every trigger."""
+    NULL stage_id, after every trigger.
+
+    By default a repeated line is recognised however late it arrives, which
+    keeps one state entry per task line.  With ``dedup_horizon`` (such as
+    ``"7 days"``) repeats are recognised only within that span of task
+    finish time and the state is bounded; lines finishing further behind the
+    newest finish time seen are then dropped as late.
+    """
     parsed = parse_events(lines)
     tasks = (
         parsed.where(F.col("valid") & (F.col("e.Event") == F.lit(TASK_END)))
         .select("app_id", "line_no", *task_fields())
         .where((F.col("finish_ms") >= F.lit(begin_ms)) & (F.col("finish_ms") < F.lit(end_ms)))
-        .dropDuplicates(["app_id", "line_no"])
     )
+    if dedup_horizon is None:
+        tasks = tasks.dropDuplicates(["app_id", "line_no"])
+    else:
+        tasks = (
+            tasks.withColumn("_finished", F.timestamp_millis("finish_ms"))
+            .withWatermark("_finished", dedup_horizon)
+            .dropDuplicatesWithinWatermark(["app_id", "line_no"])
+            .drop("_finished")
+        )
     aggs = [F.count(F.lit(1)).alias("n_tasks")]
     aggs += [F.sum(c).alias(c) for c in METRIC_SUMS]
     aggs.append(F.max("peak_memory_bytes").alias("peak_memory_bytes"))

@@ -121,3 +121,19 @@ def test_hourly_windows_drop_reports_after_close(spark, scratch):
     assert rows[(8, 1, "AA")] == 2
     assert rows[(9, 1, "BB")] == 1
     assert rows[(8, 2, "AA")] == 1
+
+
+def test_stage_metrics_stream_with_bounded_dedup(spark, medium_dir, scratch):
+    from fleetscope.sources.published import PublishedResult
+    from fleetscope.streaming.eventlog import listener_event_stream, stage_metrics_stream
+    from fleetscope.streaming.jobs import table_files
+
+    query = stage_metrics_stream(
+        listener_event_stream(spark, table_files(medium_dir, "listener_events")),
+        f"{scratch}/report",
+        f"{scratch}/ckpt",
+        dedup_horizon="3650 days",
+    )
+    query.awaitTermination()
+    report = PublishedResult(spark, f"{scratch}/report").latest()
+    assert_matches_sql(report, runmetrics.STAGE_METRICS_REPORT_SQL, medium_dir)
