@@ -29,6 +29,7 @@ reading it once.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -173,9 +174,23 @@ def merge_in_order(table: KeyedTable, batches: list[tuple[str, DataFrame]]) -> i
 
 def month_batches(df: DataFrame, ts_col: str) -> list[tuple[str, DataFrame]]:
     """Split ``df`` into batches by UTC calendar month of ``ts_col``, in month
-    order.  Only the distinct months reach the Spark driver."""
+    order.  Only the distinct months reach the Spark driver; each batch is a
+    range filter on ``ts_col`` that the Parquet scan can use to skip data."""
     from fleetscope.functions.flight import utc_month
 
-    month = utc_month(ts_col)
-    months = [r[0] for r in df.select(month.alias("m")).distinct().orderBy("m").collect()]
-    return [(m.isoformat(), df.where(month == F.lit(m))) for m in months]
+    months = [r[0] for r in df.select(utc_month(ts_col).alias("m")).distinct().orderBy("m").collect()]
+    batches = []
+    for m in months:
+        start = datetime.datetime(m.year, m.month, 1, tzinfo=datetime.timezone.utc)
+        end = datetime.datetime(
+            m.year + m.month // 12, m.month % 12 + 1, 1, tzinfo=datetime.timezone.utc
+        )
+        lower = F.timestamp_micros(F.lit(_epoch_micros(start)))
+        upper = F.timestamp_micros(F.lit(_epoch_micros(end)))
+        batches.append((m.isoformat(), df.where((F.col(ts_col) >= lower) & (F.col(ts_col) < upper))))
+    return batches
+
+
+def _epoch_micros(ts: datetime.datetime) -> int:
+    delta = ts - datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
