@@ -455,6 +455,38 @@ def delay_propagation_by_airport(
     )
 
 
+def schedule_padding_by_route(flights: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Per (carrier_code, origin, destination) over current reports that
+    departed and arrived: flights, mean scheduled and actual block minutes,
+    mean padding (scheduled minus actual block) and the share of flights
+    whose actual block was longer than scheduled.  Reports without a carrier
+    are left out."""
+    legs = _latest(
+        flights,
+        deduplicated,
+        "carrier_code",
+        "origin",
+        "destination",
+        "scheduled_departure",
+        "scheduled_arrival",
+        "actual_departure",
+        "actual_arrival",
+    ).where(
+        F.col("carrier_code").isNotNull()
+        & F.col("actual_departure").isNotNull()
+        & F.col("actual_arrival").isNotNull()
+    )
+    planned = minutes_between("scheduled_departure", "scheduled_arrival")
+    flown = minutes_between("actual_departure", "actual_arrival")
+    return legs.groupBy("carrier_code", "origin", "destination").agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.avg(planned).alias("avg_scheduled_block_min"),
+        F.avg(flown).alias("avg_actual_block_min"),
+        F.avg(planned - flown).alias("avg_padding_min"),
+        F.avg((flown > planned).cast("double")).alias("overrun_share"),
+    )
+
+
 def country_flight_volume(airlines: DataFrame, flights: DataFrame) -> DataFrame:
     """Per airline country: its airline rows and the flight reports carrying
     any of its codes (each report once per country)."""
@@ -696,6 +728,15 @@ def delay_propagation_by_airport_job(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+def schedule_padding_by_route_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedule_padding_by_route(
+        _flights(
+            spark, data_dir, *_LATEST_KEYS, "carrier_code", "origin", "destination",
+            "scheduled_departure", "scheduled_arrival", "actual_departure", "actual_arrival",
+        )
+    )
+
+
 def country_flight_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     src = TableSource(spark, data_dir)
     return country_flight_volume(
@@ -1004,3 +1045,19 @@ SELECT airport, day, count(*) AS n_connections, avg(inbound) AS avg_inbound_dela
        avg(CASE WHEN inbound > 15 AND outbound > 15 THEN 1.0 ELSE 0.0 END) AS propagated_share
 FROM c GROUP BY 1, 2
 """
+
+SCHEDULE_PADDING_BY_ROUTE_SQL = f"""
+WITH {_LATEST},
+  b AS (
+    SELECT carrier_code, origin, destination,
+           (epoch_us(scheduled_arrival) - epoch_us(scheduled_departure)) / {_MIN} AS planned,
+           (epoch_us(actual_arrival) - epoch_us(actual_departure)) / {_MIN} AS flown
+    FROM latest
+    WHERE carrier_code IS NOT NULL AND actual_departure IS NOT NULL AND actual_arrival IS NOT NULL
+  )
+SELECT carrier_code, origin, destination, count(*) AS n_flights,
+       avg(planned) AS avg_scheduled_block_min, avg(flown) AS avg_actual_block_min,
+       avg(planned - flown) AS avg_padding_min,
+       avg(CASE WHEN flown > planned THEN 1.0 ELSE 0.0 END) AS overrun_share
+FROM b GROUP BY 1, 2, 3
+"""

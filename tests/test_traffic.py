@@ -9,7 +9,7 @@ NAMES = [
     "fleet_age_by_carrier", "airline_on_time_summary", "monthly_flights_per_carrier",
     "airport_departures_daily", "tail_daily_utilization", "cancellation_rate_by_model_family",
     "tail_rotation_breaks", "country_flight_volume", "busiest_routes", "late_report_share",
-    "carrier_delay_ranking", "route_distance_conflicts", "model_family_delay", "tail_turnaround_by_airport", "delay_propagation_by_airport",
+    "carrier_delay_ranking", "route_distance_conflicts", "model_family_delay", "tail_turnaround_by_airport", "delay_propagation_by_airport", "schedule_padding_by_route",
 ]
 
 
