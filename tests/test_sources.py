@@ -46,3 +46,21 @@ def test_csv_values_keep_padding_and_types_cast(spark, scratch):
     assert rows[0].name == " Nordic Air"
     assert rows[0].country == "Sweden"
     assert rows[1].carrier_code is None
+
+
+def test_size_tiers_pick_the_tier_file(spark, scratch):
+    # made-up tables: two flight tiers next to an untiered airline list
+    spark.createDataFrame([(1, "A1")], "flight_id bigint, carrier_code string").write.parquet(
+        f"{scratch}/flights_small.parquet"
+    )
+    spark.createDataFrame([(2, "B1"), (3, "C1")], "flight_id bigint, carrier_code string").write.parquet(
+        f"{scratch}/flights_large.parquet"
+    )
+    spark.createDataFrame([("A1", "Aster Air", "United States")], "carrier_code string, name string, country string").write.parquet(
+        f"{scratch}/airlines.parquet"
+    )
+    small = TableSource(spark, scratch, tiers={"flights": "small"})
+    large = TableSource(spark, scratch, tiers={"flights": "large"})
+    assert small.table("flights", "flight_id").count() == 1
+    assert large.table("flights", "flight_id").count() == 2
+    assert large.table("airlines", "carrier_code", "name").count() == 1
