@@ -17,11 +17,10 @@ from fleetscope.functions.aircraft import aircraft_label, model_family, model_nu
 from fleetscope.functions.flight import strip_space
 from fleetscope.operators.joins import fits_broadcast, maybe_broadcast
 from fleetscope.plans.models import DEFAULT_MANUFACTURER, flights_per_registered_tail
-from fleetscope.sources.tables import AIRCRAFTS_SCHEMA, TableSource, clean_name
+from fleetscope.sources.tables import TableSource, clean_name
 
 # Registry columns listed for one manufacturer, in listing order.
 LISTING_COLUMNS = ("manufacturer", "model", "type", "engine_type", "tailnum", "aircraft_type")
-REGISTRY_COLUMNS = tuple(AIRCRAFTS_SCHEMA.names)
 
 
 def fleet_by_model(aircrafts: DataFrame, manufacturer: str = DEFAULT_MANUFACTURER) -> DataFrame:

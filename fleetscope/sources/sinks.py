@@ -1,4 +1,4 @@
-"""Writers: text reports and tables on shared storage.
+"""Writers: text reports on shared storage.
 
 Writers never delete what they did not create: each call writes into a
 folder that must not exist yet (``mode="errorifexists"``), normally a fresh
@@ -26,17 +26,3 @@ def write_lines(lines: DataFrame, folder: str, order_by: list[str] | None = None
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of a text folder as a single ``line`` column."""
     return spark.read.text(folder).withColumnRenamed("value", "line")
-
-
-def write_table(
-    df: DataFrame,
-    folder: str,
-    partition_by: list[str] | None = None,
-    fmt: str = "parquet",
-) -> str:
-    """Write ``df`` as a table folder that must not exist yet."""
-    writer = df.write.mode("errorifexists").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(folder)
-    return folder
