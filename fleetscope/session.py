@@ -61,9 +61,6 @@ def recommended_conf(shuffle_partitions: int) -> dict[str, str]:
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        # Coalesce small shuffle partitions up to the advisory size instead of
-        # keeping one per core: fewer, fuller tasks on a shared cluster.
-        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.session.timeZone": "UTC",
