@@ -1,0 +1,16 @@
+"""Intermediate tables of the text operators, kept on shared storage."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from fleetscope.session import run_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder below ``spark.checkpoint.dir``
+    and read back: later steps neither recompute it nor lose it with an
+    executor."""
+    path = f"{run_folder(df.sparkSession, name)}/table"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
