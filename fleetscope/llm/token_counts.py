@@ -60,7 +60,12 @@ def token_counts(docs: DataFrame, model: bytes, limit: int) -> DataFrame:
     """
     split = _splitter(model)
     blocks = word_blocks.pack(
-        docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.lit(False).alias("counted")),
+        docs.select(
+            "doc_id",
+            F.lit(False).alias("counted"),
+            F.lit(None).cast("double").alias("score"),
+            F.col("text").cast("binary").alias("text"),
+        ),
         split,
         "token_counts",
     )

@@ -26,8 +26,9 @@ from fleetscope.llm.storage import stored
 BLOCK_BYTES = 32 << 20
 
 _SCHEMA = (
-    "block long, words array<binary>, totals array<long>, doc_ids array<long>, "
-    "sizes array<long>, distinct binary, codes binary, counts binary"
+    "block long, words array<binary>, totals array<long>, "
+    "rows array<struct<doc_id: long, counted: boolean, score: double, n_bytes: long>>, "
+    "distinct binary, codes binary, counts binary"
 )
 
 
@@ -45,7 +46,7 @@ def _block(number: int, docs: list[tuple], split: Callable[[bytes], list[bytes]]
     index: defaultdict[bytes, int] = defaultdict()
     index.default_factory = index.__len__
     codes, counts, distinct, totals = [], [], [], np.zeros(0, np.int64)
-    for _, text, counted in docs:
+    for _, counted, _, text in docs:
         words = split(text)
         seen = np.fromiter(map(index.__getitem__, words), np.int64, len(words))
         own, times = np.unique(seen, return_counts=True)
@@ -61,8 +62,7 @@ def _block(number: int, docs: list[tuple], split: Callable[[bytes], list[bytes]]
         "block": number,
         "words": list(index),
         "totals": totals,
-        "doc_ids": [d[0] for d in docs],
-        "sizes": [len(d[1]) for d in docs],
+        "rows": [{"doc_id": d[0], "counted": d[1], "score": d[2], "n_bytes": len(d[3])} for d in docs],
         "distinct": _squeeze(np.array(distinct, np.int64)),
         "codes": _squeeze(np.concatenate(codes)),
         "counts": _squeeze(np.concatenate(counts)),
@@ -70,11 +70,13 @@ def _block(number: int, docs: list[tuple], split: Callable[[bytes], list[bytes]]
 
 
 def pack(docs: DataFrame, split: Callable[[bytes], list[bytes]], name: str) -> DataFrame:
-    """Blocks of ``docs`` (doc_id long, text binary, counted boolean), stored.
+    """Blocks of ``docs`` (doc_id long, counted boolean, score double, text
+    binary), stored.
 
     ``split`` gives a text's words.  ``totals`` has, for each word of the
-    block, its occurrences in documents with ``counted``.  Null texts have no
-    words; a text longer than a block is a block of its own.
+    block, its occurrences in documents with ``counted``.  ``score`` is any
+    number that goes with the document.  Null texts count as empty; a text
+    longer than a block is in a block of its own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,22 +86,22 @@ def pack(docs: DataFrame, split: Callable[[bytes], list[bytes]], name: str) -> D
             return pa.RecordBatch.from_pylist([_block(number, held, split)], schema=arrow)
 
         for batch in batches:
-            for doc in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                held.append((doc[0], doc[1] or b"", doc[2]))
-                size += len(held[-1][1])
+            for *row, text in zip(*(batch.column(i).to_pylist() for i in range(4))):
+                held.append((*row, text or b""))
+                size += len(held[-1][-1])
                 if size >= BLOCK_BYTES:
                     yield closed()
                     number, held, size = number + 1, [], 0
         if held:
             yield closed()
 
-    lists = {"words": pa.binary(), "totals": pa.int64(), "doc_ids": pa.int64(), "sizes": pa.int64()}
+    row = {"doc_id": pa.int64(), "counted": pa.bool_(), "score": pa.float64(), "n_bytes": pa.int64()}
     arrow = pa.schema(
-        [("block", pa.int64())]
-        + [(k, pa.list_(v)) for k, v in lists.items()]
-        + [(k, pa.binary()) for k in ("distinct", "codes", "counts")]
+        {"block": pa.int64(), "words": pa.list_(pa.binary()), "totals": pa.list_(pa.int64())}
+        | {"rows": pa.list_(pa.struct(list(row.items())))}
+        | dict.fromkeys(("distinct", "codes", "counts"), pa.binary())
     )
-    return stored(docs.select("doc_id", "text", "counted").mapInArrow(run, _SCHEMA), name)
+    return stored(docs.select("doc_id", "counted", "score", "text").mapInArrow(run, _SCHEMA), name)
 
 
 def words(blocks: DataFrame) -> DataFrame:
@@ -110,14 +112,15 @@ def words(blocks: DataFrame) -> DataFrame:
 
 
 def sum_by_document(blocks: DataFrame, values: DataFrame, columns: list[str]) -> DataFrame:
-    """(doc_id, n_bytes, n_words, *columns) for every packed document.
+    """(doc_id, counted, score, n_bytes, n_words, *columns) for every packed
+    document.
 
     Each column is the sum of the words' values times their frequency;
     ``values`` holds (block, pos, *columns) for all words of all blocks.
     """
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        block = left.to_pylist()[0]
+        block = {name: left[name][0].as_py() for name in ("distinct", "codes", "counts")}
         distinct = _unsqueeze(block["distinct"])
         counts = _unsqueeze(block["counts"])
         owner = np.repeat(np.arange(len(distinct)), distinct)
@@ -127,11 +130,9 @@ def sum_by_document(blocks: DataFrame, values: DataFrame, columns: list[str]) ->
         first = np.cumsum(distinct) - distinct
         before = np.concatenate([[0], ends])[first]
         codes = ends - before[owner]
-        out = {
-            "doc_id": pa.array(block["doc_ids"], pa.int64()),
-            "n_bytes": pa.array(block["sizes"], pa.int64()),
-            "n_words": np.bincount(owner, counts, len(distinct)).astype(np.int64),
-        }
+        rows = left["rows"][0].values
+        out = {name: rows.field(name) for name in ("doc_id", "counted", "score", "n_bytes")}
+        out["n_words"] = np.bincount(owner, counts, len(distinct)).astype(np.int64)
         pos = right["pos"].to_numpy()
         for name in columns:
             value = np.zeros(len(pos))
@@ -139,8 +140,9 @@ def sum_by_document(blocks: DataFrame, values: DataFrame, columns: list[str]) ->
             out[name] = np.bincount(owner, counts * value[codes], len(distinct)).astype(float)
         return pa.table(out)
 
-    schema = "doc_id long, n_bytes long, n_words long, " + ", ".join(f"{c} double" for c in columns)
-    packed = blocks.select("block", "doc_ids", "sizes", "distinct", "codes", "counts")
+    schema = "doc_id long, counted boolean, score double, n_bytes long, n_words long"
+    schema += "".join(f", {c} double" for c in columns)
+    packed = blocks.select("block", "rows", "distinct", "codes", "counts")
     return (
         packed.groupBy("block")
         .cogroup(values.select("block", "pos", *columns).groupBy("block"))
