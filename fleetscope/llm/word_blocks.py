@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fleetscope.llm.storage import stored
 
 #: Bytes of text after which a block is closed; bounds a task's memory.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 64 << 20
 
 _SCHEMA = (
     "block long, words array<binary>, totals array<long>, "
@@ -45,22 +45,25 @@ def _unsqueeze(data: bytes) -> np.ndarray:
 def _block(number: int, docs: list[tuple], split: Callable[[bytes], list[bytes]]) -> dict:
     index: defaultdict[bytes, int] = defaultdict()
     index.default_factory = index.__len__
-    codes, counts, distinct, totals = [], [], [], np.zeros(0, np.int64)
-    for _, counted, _, text in docs:
+    seen = []
+    for *_, text in docs:
         words = split(text)
-        seen = np.fromiter(map(index.__getitem__, words), np.int64, len(words))
-        own, times = np.unique(seen, return_counts=True)
+        seen.append(np.fromiter(map(index.__getitem__, words), np.int32, len(words)))
+    # In sorted order neighbours share their beginnings and compress well.
+    ordered = sorted(index)
+    rank = np.zeros(len(index), np.int64)
+    rank[np.fromiter(map(index.__getitem__, ordered), np.int64, len(index))] = np.arange(len(index))
+    codes, counts, distinct, totals = [], [], [], np.zeros(len(index), np.int64)
+    for (_, counted, *_), codes_in_text in zip(docs, seen):
+        own, times = np.unique(rank[codes_in_text], return_counts=True)
         codes.append(np.diff(own, prepend=0))
         counts.append(times)
         distinct.append(len(own))
-        if counted and len(own):
-            if len(index) > len(totals):
-                totals = np.concatenate([totals, np.zeros(len(index), np.int64)])
+        if counted:
             totals[own] += times
-    totals = np.concatenate([totals, np.zeros(len(index), np.int64)])[: len(index)]
     return {
         "block": number,
-        "words": list(index),
+        "words": ordered,
         "totals": totals,
         "rows": [{"doc_id": d[0], "counted": d[1], "score": d[2], "n_bytes": len(d[3])} for d in docs],
         "distinct": _squeeze(np.array(distinct, np.int64)),
