@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.storage import stored
+from fleetscope.llm.storage import packed, stored, unpacked
 
 #: Bytes of text after which a block is closed; bounds a task's memory.
 BLOCK_BYTES = 64 << 20
@@ -33,13 +33,11 @@ _SCHEMA = (
 
 
 def _squeeze(values: np.ndarray) -> bytes:
-    """Small non-negative integers, byte planes apart so that they compress."""
-    return zlib.compress(values.astype("<u4").view("u1").reshape(-1, 4).T.tobytes(), 1)
+    return zlib.compress(packed(values), 1)
 
 
 def _unsqueeze(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(data), "u1").reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+    return unpacked(zlib.decompress(data))
 
 
 def _block(number: int, docs: list[tuple], split: Callable[[bytes], list[bytes]]) -> dict:
@@ -145,9 +143,9 @@ def sum_by_document(blocks: DataFrame, values: DataFrame, columns: list[str]) ->
 
     schema = "doc_id long, counted boolean, score double, n_bytes long, n_words long"
     schema += "".join(f", {c} double" for c in columns)
-    packed = blocks.select("block", "rows", "distinct", "codes", "counts")
     return (
-        packed.groupBy("block")
+        blocks.select("block", "rows", "distinct", "codes", "counts")
+        .groupBy("block")
         .cogroup(values.select("block", "pos", *columns).groupBy("block"))
         .applyInArrow(run, schema)
     )
