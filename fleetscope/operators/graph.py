@@ -1,11 +1,11 @@
-"""Connected components of a node-key graph, as iterated DataFrame joins.
-
-Nodes are linked when they share a key.  Each round, every key takes the
-smallest label among its nodes and every node the smallest label among its
-keys; rounds repeat until no label changes.  Per-key minima are grouped
-aggregations with map-side combining, so a key shared by very many nodes
-does not gather them in one task.  Labels are checkpointed every round to
-keep the plan from growing with the number of rounds.
+"""Connected components, as repeated joins that halve the distance to the root.
+
+Each round links every node's larger neighbours to the smallest one (a large
+star), then its smaller neighbours (a small star).  Long chains shrink by half
+or more a round, so the rounds grow with the logarithm of the longest chain.
+Minima are aggregated before they are joined, and each round is written to
+shared storage: a node with very many links is split like any skewed join key,
+and lost executors cost no more than a round.
 """
 
 from __future__ import annotations
@@ -13,37 +13,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.session import ensure_checkpoint_dir
+from fleetscope.session import stored
 
-MAX_ROUNDS = 100
 
+def _star(pairs: DataFrame) -> DataFrame:
+    """``pairs`` (node, other) with ``root``, the smallest of a node and its
+    others."""
+    roots = pairs.groupBy("node").agg(F.least("node", F.min("other")).alias("root"))
+    return pairs.join(stored(roots, "component_roots"), "node")
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, component) for every node of ``nodes`` (column ``node``), given
-    ``edges`` (columns ``node``, ``key``).  ``component`` is the smallest
-    node value of its component; nodes without keys are alone."""
-    ensure_checkpoint_dir(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        key_min = (
-            edges.join(labels, "node")
-            .groupBy("key")
-            .agg(F.min("label").alias("key_label"))
-        )
-        node_min = (
-            edges.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("key_label"))
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (columns a, b) that isn't
+    the smallest of its component; ``component`` is that smallest node.
+
+    Links may repeat, point either way or join a node to itself; links with a
+    null are ignored.
+    """
+    a, b = F.col("a"), F.col("b")
+    tree = stored(
+        links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "components"
+    )
+    while True:
+        # Done when every node has one link, to a node without a smaller one.
+        parents = tree.groupBy("a").agg(F.count("b").alias("n"), F.min("b").alias("b"))
+        unfinished = parents.where("n > 1").select("a").unionAll(
+            tree.select("b").distinct().join(tree.select(a.alias("b")), "b", "left_semi")
         )
-        updated = (
-            labels.join(node_min, "node", "left")
-            .select(
-                "node",
-                F.least("label", F.coalesce("key_label", "label")).alias("label"),
-                (F.coalesce(F.col("key_label") < F.col("label"), F.lit(False))).alias("_changed"),
-            )
-            .checkpoint()
+        if unfinished.isEmpty():
+            return tree.select(a.alias("node"), b.alias("component"))
+        both = tree.select(a.alias("node"), b.alias("other")).unionAll(
+            tree.select(b.alias("node"), a.alias("other"))
         )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        large = _star(both).where("other > node").select(F.col("other").alias("node"), F.col("root").alias("other"))
+        small = _star(stored(large.distinct(), "components"))
+        links_to_root = small.select(F.explode(F.array("node", "other")).alias("a"), F.col("root").alias("b"))
+        tree = stored(links_to_root.where("a != b").distinct(), "components")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``nodes`` (column ``node``), given
+    ``edges`` (columns ``node``, ``key``): nodes are linked when they share a
+    key.  ``component`` is the smallest node of its component; nodes without
+    keys are alone."""
+    first = edges.groupBy("key").agg(F.min("node").alias("b"))
+    links = edges.join(stored(first, "component_keys"), "key").select(F.col("node").alias("a"), "b")
+    return (
+        nodes.select("node")
+        .distinct()
+        .join(linked_components(links), "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
 
@@ -55,6 +55,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/fleetscope/{job}/run-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder of the shared root and read
+    back: later steps neither recompute it nor lose it with an executor."""
+    path = f"{run_folder(df.sparkSession, name)}/table"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def recommended_conf(shuffle_partitions: int) -> dict[str, str]:
     """Settings the jobs are designed for: adaptive execution on, skew
     splitting on, and a shuffle width sized to the cluster."""
