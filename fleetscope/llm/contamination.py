@@ -22,7 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm.storage import packed, stored, unpacked
+from fleetscope.llm.packing import packed, unpacked
+from fleetscope.session import stored
 
 #: Bytes of text after which a block is closed; bounds a task's memory.
 BLOCK_BYTES = 32 << 20
