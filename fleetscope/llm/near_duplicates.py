@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators.graph import linked_components
@@ -32,6 +32,8 @@ DEPTH = 3
 #: Most documents that are compared at once.
 GROUP = 512
 
+#: Shingles whose owners are laid out at once while comparing.
+_COLUMNS = 8192
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.array([xxhash.xxh3_64_intdigest(bytes([tree])) for tree in range(TREES)], np.uint64)
 
@@ -127,29 +129,31 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first one that it is linked with, directly or not.
 
     Sets are linked if their intersection is at least ``percent`` of their
-    union.  Every pair is compared unless it is already linked by others.
+    union.  Every pair is compared.
     """
-    root = np.arange(len(sets))
+    n = len(sets)
     sizes = np.array([len(s) for s in sets])
-    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.cumsum(sizes) - sizes
-    marks = np.zeros(len(distinct), bool)
-    for i in range(len(sets) - 1):
-        others = np.flatnonzero(root != root[i])
-        others = others[others > i]
-        if not len(others):
-            continue
-        own = codes[starts[i] : starts[i] + sizes[i]]
-        marks[own] = True
-        if len(others) * 2 > len(sets):
-            common = np.add.reduceat(marks[codes], starts, dtype=np.int64)[others]
-        else:
-            common = np.array([marks[codes[starts[j] : starts[j] + sizes[j]]].sum() for j in others])
-        marks[own] = False
-        for j in others[100 * common >= percent * (sizes[others] + sizes[i] - common)]:
-            low, high = sorted((root[i], root[j]))
-            root[root == high] = low
-    return root
+    _, codes, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Shingles of one set alone are in no intersection.
+    shared = times[codes] > 1
+    row, column = np.repeat(np.arange(n), sizes)[shared], (np.cumsum(times > 1) - 1)[codes[shared]]
+    order = np.argsort(column)
+    row, column = row[order], column[order]
+    common = np.zeros((n, n))
+    for start in range(0, column[-1] + 1 if len(column) else 0, _COLUMNS):
+        mine = slice(*np.searchsorted(column, (start, start + _COLUMNS)))
+        holds = np.zeros((n, min(_COLUMNS, column[-1] + 1 - start)), np.float32)
+        holds[row[mine], column[mine] - start] = 1
+        common += holds @ holds.T
+    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(linked, True)
+    root = np.arange(n)
+    while True:
+        nearest = np.where(linked, root, n).min(axis=1)
+        nearest = nearest[nearest]
+        if (nearest == root).all():
+            return root
+        root = nearest
 
 
 def _compare(groups: DataFrame, keys: list[str], docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -177,6 +181,31 @@ def _compare(groups: DataFrame, keys: list[str], docs: DataFrame, size: int, per
     )
 
 
+def _across(groups: DataFrame, first: DataFrame) -> DataFrame:
+    """Groups that compare what is still apart in a dealt node with all of it.
+
+    Both are cut into blocks of half a group; each of the first meets each of
+    the second.
+    """
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        counts = rows.groupBy("node").agg(F.ceil(F.count("doc_id") / (GROUP // 2)).alias(f"{name}s"))
+        return rows.join(counts, "node").withColumn(name, F.pmod(F.xxhash64("doc_id", F.lit(name)), f"{name}s"))
+
+    def facing(name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(f"{name}s") - 1)).alias(name)
+
+    whole = blocks(groups.where("dealt").select("doc_id", "node", "set_key").distinct(), "block")
+    apart = first.where("apart").select("doc_id", "node").distinct()
+    apart = stored(blocks(apart.join(whole, ["doc_id", "node"]), "row"), "still_apart")
+    sides = apart.select("node", "rows").distinct()
+    return (
+        apart.select("doc_id", "node", "set_key", "row", facing("block"))
+        .unionAll(whole.join(sides, "node").select("doc_id", "node", "set_key", facing("row"), "block"))
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The group of near duplicates that each document belongs to.
 
@@ -201,15 +230,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     groups = stored(_groups(named).join(named.select("doc_id", "set_key"), "doc_id"), "compared_groups")
     first = stored(_compare(groups, ["node", "part"], docs, size, percent), "links")
 
-    dealt = groups.where("dealt").select("doc_id", "node", "set_key").distinct()
-    half = GROUP // 2
-    blocks = dealt.groupBy("node").agg(F.ceil(F.count("doc_id") / half).alias("blocks"))
-    dealt = dealt.join(blocks, "node").withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(2)), "blocks"))
-    apart = first.where("apart").select("doc_id", "node").distinct().join(dealt, ["doc_id", "node"])
-    left = apart.select("node", F.col("block").alias("row")).distinct()
-    whole = dealt.join(left, "node").select("doc_id", "node", "set_key", "row", "block")
-    across = apart.select("doc_id", "node", "set_key", F.col("block").alias("row"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    second = _compare(whole.unionAll(across).distinct(), ["node", "row", "block"], docs, size, percent)
+    second = _compare(_across(groups, first), ["node", "row", "block"], docs, size, percent)
 
     links = first.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
     components = linked_components(links.unionAll(second.select("doc_id", "root")))
