@@ -10,7 +10,7 @@ in a tree with a probability of about 0.07 at most, in all four with 2 in
 
 Documents with equal shingle sets take part as one.  Groups of near copies
 never part, however deep the tree: such a node is dealt into parts that share
-one document, and what a part can't link to that document is compared with the
+one document, and what remains unlinked to that document is compared with the
 whole node, block by block.
 """
 
@@ -84,9 +84,11 @@ def _sketch(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _groups(sets: DataFrame) -> DataFrame:
-    """(doc_id, node, part, dealt): who is to be compared with whom.
+    """(doc_id, node, n, shared, part): who is to be compared with whom.
 
-    ``sets`` has one document for each distinct shingle set.
+    ``sets`` has one document for each distinct shingle set.  ``n`` is the
+    size of the node and ``shared`` its smallest document, which is in every
+    part.
     """
     small, large = [], None
     for depth in range(1, DEPTH + 1):
@@ -120,7 +122,8 @@ def _groups(sets: DataFrame) -> DataFrame:
     return rows.select(
         "doc_id",
         "node",
-        (parts > 1).alias("dealt"),
+        "n",
+        "shared",
         F.explode(F.when(F.col("doc_id") == F.col("shared"), F.sequence(F.lit(0), parts - 1)).otherwise(own)).alias("part"),
     )
 
@@ -157,11 +160,8 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _compare(groups: DataFrame, keys: list[str], docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, node, root, apart) for the members of each group.
-
-    ``root`` is the smallest document of the group that doc_id is linked with;
-    ``apart`` tells that this isn't the group's smallest document.
-    """
+    """(a, b) for the members of each group: a document and the smallest one
+    of the group that it is linked with."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
@@ -169,39 +169,49 @@ def _compare(groups: DataFrame, keys: list[str], docs: DataFrame, size: int, per
         # Rows may repeat a doc_id with another text, which isn't meant here.
         meant = [i for i, s in enumerate(sets) if xxhash.xxh3_128_digest(s.tobytes()) == table["set_key"][i].as_py()]
         ids = table["doc_id"].to_numpy()[meant]
-        root = ids[link_sets([sets[i] for i in meant], percent)]
-        node = table["node"].to_numpy()[meant]
-        return pa.table({"doc_id": ids, "node": node, "root": root, "apart": root != ids[0]})
+        return pa.table({"a": ids, "b": ids[link_sets([sets[i] for i in meant], percent)]})
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     return (
         groups.join(texts, "doc_id")
         .groupBy(*keys)
-        .applyInArrow(run, "doc_id long, node long, root long, apart boolean")
+        .applyInArrow(run, "a long, b long")
     )
 
 
-def _across(groups: DataFrame, first: DataFrame) -> DataFrame:
+def _across(groups: DataFrame, components: DataFrame) -> DataFrame:
     """Groups that compare what is still apart in a dealt node with all of it.
 
-    Both are cut into blocks of half a group; each of the first meets each of
-    the second.
+    Apart is what ``components`` don't link with the node's shared document.
+    Both sides are cut into blocks of half a group; each of the first meets
+    each of the second.
     """
 
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        counts = rows.groupBy("node").agg(F.ceil(F.count("doc_id") / (GROUP // 2)).alias(f"{name}s"))
-        return rows.join(counts, "node").withColumn(name, F.pmod(F.xxhash64("doc_id", F.lit(name)), f"{name}s"))
-
-    def facing(name: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(f"{name}s") - 1)).alias(name)
-
-    whole = blocks(groups.where("dealt").select("doc_id", "node", "set_key").distinct(), "block")
-    apart = first.where("apart").select("doc_id", "node").distinct()
-    apart = stored(blocks(apart.join(whole, ["doc_id", "node"]), "row"), "still_apart")
-    sides = apart.select("node", "rows").distinct()
+    def block(n: str, salt: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.ceil(F.col(n) / (GROUP // 2)))
+
+    def facing(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(n) / (GROUP // 2)) - 1))
+
+    whole = groups.where(F.col("n") > GROUP).drop("part").distinct()
+    linked = components.select(F.col("node").alias("doc_id"), "component")
+    shared = linked.select(F.col("doc_id").alias("shared"), F.col("component").alias("shared_component"))
+    apart = stored(
+        whole.join(linked, "doc_id", "left")
+        .join(shared, "shared", "left")
+        .where(F.coalesce("component", "doc_id") != F.coalesce("shared_component", "shared"))
+        .select("doc_id", "node", "set_key", "n"),
+        "still_apart",
+    )
+    left = apart.groupBy("node").agg(F.count("doc_id").alias("n_apart"))
     return (
-        apart.select("doc_id", "node", "set_key", "row", facing("block"))
-        .unionAll(whole.join(sides, "node").select("doc_id", "node", "set_key", facing("row"), "block"))
+        apart.join(left, "node")
+        .select("doc_id", "node", "set_key", block("n_apart", "row").alias("row"), facing("n").alias("block"))
+        .unionAll(
+            whole.join(left, "node").select(
+                "doc_id", "node", "set_key", facing("n_apart").alias("row"), block("n", "block").alias("block")
+            )
+        )
         .distinct()
     )
 
@@ -228,12 +238,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
     named = sets.where("doc_id is not null")
     groups = stored(_groups(named).join(named.select("doc_id", "set_key"), "doc_id"), "compared_groups")
-    first = stored(_compare(groups, ["node", "part"], docs, size, percent), "links")
-
-    second = _compare(_across(groups, first), ["node", "row", "block"], docs, size, percent)
+    links = stored(_compare(groups, ["node", "part"], docs, size, percent), "links")
+    components = linked_components(links)
+    links = _compare(_across(groups, components), ["node", "row", "block"], docs, size, percent)
+    components = linked_components(links.unionAll(components.select("node", "component")))
 
-    links = first.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
-    components = linked_components(links.unionAll(second.select("doc_id", "root")))
     by_set = stored(
         sets.join(components, sets["doc_id"] == components["node"], "left").select(
             "set_key", F.coalesce("component", "doc_id").alias("component")
