@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm import word_blocks
+from fleetscope.llm.byte_bpe import vocabulary_file
 
 #: The mark that stands for a space inside the tokenizer.
 MARK = "▁"
@@ -111,13 +112,7 @@ def token_counts(docs: DataFrame, model: bytes, limit: int) -> DataFrame:
 def token_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document under the 32,000-piece model in the tokenizer
     folder, with those over 4,096 marked."""
-    model = tokenizer_file("piece_bpe_32k.model")
+    model = vocabulary_file("piece_bpe_32k.model")
     return token_counts(spark.read.parquet(f"{tables_dir}/documents.parquet"), model, limit=4096)
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> bytes:
-    """A vocabulary file's content; the folder defaults to ``TOKENIZER_DIR``."""
-    import os
-
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
-        return file.read()
