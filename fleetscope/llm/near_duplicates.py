@@ -28,7 +28,7 @@ from fleetscope.operators.graph import linked_components
 from fleetscope.session import stored
 
 TREES = 4
-DEPTH = 3
+DEPTH = 2
 #: Most documents that are compared at once.
 GROUP = 512
 
@@ -84,7 +84,7 @@ def _sketch(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _groups(sets: DataFrame) -> DataFrame:
-    """(doc_id, node, n, shared, part): who is to be compared with whom.
+    """(doc_id, set_key, node, n, shared, part): who is to be compared with whom.
 
     ``sets`` has one document for each distinct shingle set.  ``n`` is the
     size of the node and ``shared`` its smallest document, which is in every
@@ -92,12 +92,12 @@ def _groups(sets: DataFrame) -> DataFrame:
     """
     small, large = [], None
     for depth in range(1, DEPTH + 1):
-        rows = sets.select("doc_id", F.posexplode(f"nodes_{depth}").alias("pos", "node"))
+        rows = sets.select("doc_id", "set_key", F.posexplode(f"nodes_{depth}").alias("pos", "node"))
         if large is not None:
             parents = sets.select("doc_id", F.posexplode(f"nodes_{depth - 1}").alias("pos", "node"))
             above = parents.join(large, "node", "left_semi").select("doc_id", F.explode(F.array(2 * F.col("pos"), 2 * F.col("pos") + 1)).alias("pos"))
             rows = rows.join(above, ["doc_id", "pos"])
-        rows = stored(rows.select("doc_id", "node").distinct(), "tree_nodes")
+        rows = stored(rows.select("doc_id", "set_key", "node").distinct(), "tree_nodes")
         counts = stored(
             rows.groupBy("node")
             .agg(
@@ -121,6 +121,7 @@ def _groups(sets: DataFrame) -> DataFrame:
     own = F.array(F.pmod(F.xxhash64("doc_id"), parts))
     return rows.select(
         "doc_id",
+        "set_key",
         "node",
         "n",
         "shared",
@@ -236,8 +237,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .select("set_key", "first.*"),
         "shingle_sets",
     )
-    named = sets.where("doc_id is not null")
-    groups = stored(_groups(named).join(named.select("doc_id", "set_key"), "doc_id"), "compared_groups")
+    groups = stored(_groups(sets.where("doc_id is not null")), "compared_groups")
     links = stored(_compare(groups, ["node", "part"], docs, size, percent), "links")
     components = linked_components(links)
     links = _compare(_across(groups, components), ["node", "row", "block"], docs, size, percent)
