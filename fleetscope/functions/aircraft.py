@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shortest prefix made of at least one character followed by two digits.
-MODEL_FAMILY_PATTERN = ".+?[0-9]{2}"
+MODEL_FAMILY_PATTERN = "(?s)^.+?[0-9]{2}"
 # First run of three consecutive digits.
 MODEL_NUMBER_PATTERN = "[0-9]{3}"
 

@@ -1,6 +1,6 @@
 """Approximate per-carrier statistics with stated error bounds.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Greenwald-Khanna
+Distinct counts use HyperLogLog sketches, near exact for small sets, and quantiles use Greenwald-Khanna
 summaries; both are merged map-side, so a carrier holding a large share of
 all flights only ships a fixed-size sketch per partition through the
 shuffle.  Heavy hitters are counted exactly with map-side combining, which
@@ -9,38 +9,42 @@ meets any stated error bound at the cost of one row per distinct tail.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.flight import minutes_between
 from fleetscope.operators.dedup import latest_per_key
 from fleetscope.sources.tables import TableSource
 
-# Relative standard deviation of the distinct-count sketches (1%): a 5%
-# relative error is five standard deviations.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the sketches' size.  Their standard error is below 1%.
+DISTINCT_LG_SIZE = 14
 # Quantile sketch accuracy: rank error at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 HEAVY_SHARE = 0.01
 
 
-def approx_distinct_tails_per_carrier(flights: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct(text: Column, lg_size: int) -> Column:
+    # Sketches ignore empty strings, hence the letter in front.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("x"), text), lg_size)).cast("double")
+
+
+def approx_distinct_tails_per_carrier(flights: DataFrame, lg_size: int = DISTINCT_LG_SIZE) -> DataFrame:
     """Estimated distinct non-NULL tail numbers per non-NULL carrier code."""
     return (
         flights.where(F.col("carrier_code").isNotNull())
         .groupBy("carrier_code")
-        .agg(F.approx_count_distinct("tail_number", rsd).cast("double").alias("n_tails_est"))
+        .agg(_distinct(F.col("tail_number"), lg_size).alias("n_tails_est"))
     )
 
 
-def approx_distinct_routes_per_carrier(flights: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_routes_per_carrier(flights: DataFrame, lg_size: int = DISTINCT_LG_SIZE) -> DataFrame:
     """Estimated distinct (origin, destination) pairs per non-NULL carrier."""
-    route = F.struct("origin", "destination")
+    route = F.to_json(F.struct("origin", "destination"))
     return (
         flights.where(F.col("carrier_code").isNotNull())
         .groupBy("carrier_code")
-        .agg(F.approx_count_distinct(route, rsd).cast("double").alias("n_routes_est"))
+        .agg(_distinct(route, lg_size).alias("n_routes_est"))
     )
 
 

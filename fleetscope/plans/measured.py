@@ -28,7 +28,7 @@ MEASURE_COLUMNS = (
     + ", ".join(f"{c} bigint" for c in METRIC_SUMS)
     + ", peak_memory_bytes bigint, wall_ms bigint, source string"
 )
-_WAIT_SECONDS = 30
+_WAIT_SECONDS = 600
 
 
 def _event_log_glob(spark: SparkSession) -> str | None:
@@ -45,9 +45,9 @@ def _event_log_glob(spark: SparkSession) -> str | None:
     return f"{folder.rstrip('/')}/{{{app}*,eventlog_v2_{app}/events_*}}"
 
 
-def _run_stages_from_log(spark: SparkSession, log: str, group: str, jobs: list[int]) -> DataFrame | None:
+def _run_stages_from_log(spark: SparkSession, log: str, group: str, jobs: list[int]) -> DataFrame:
     """Stage ids of ``group``'s jobs from the event log, once every job's
-    start event has been written; None if they do not appear in time."""
+    start event has been written; an error if they do not appear in time."""
     deadline = time.time() + _WAIT_SECONDS
     while True:
         lines = read_event_log_files(spark, log)
@@ -62,14 +62,12 @@ def _run_stages_from_log(spark: SparkSession, log: str, group: str, jobs: list[i
         if set(jobs) <= seen:
             return starts.select(F.explode("stage_ids").alias("stage_id")).distinct()
         if time.time() > deadline:
-            return None
+            raise TimeoutError(f"the event log lacks jobs of the measured run after {_WAIT_SECONDS} s")
         time.sleep(0.5)
 
 
 def _from_event_log(spark: SparkSession, log: str, group: str, jobs: list[int], run_id: str) -> DataFrame | None:
     stages = _run_stages_from_log(spark, log, group, jobs)
-    if stages is None:
-        return None
     # Task-end events of the last stage are written before its job ends;
     # wait until the log holds as many task ends as the tracker counted.
     tracker = spark.sparkContext.statusTracker()
@@ -85,8 +83,10 @@ def _from_event_log(spark: SparkSession, log: str, group: str, jobs: list[int],
         tasks = task_table(read_event_log_files(spark, log)).join(
             F.broadcast(stages), "stage_id"
         ).withColumn("app_id", F.lit(run_id))
-        if tasks.count() >= expected or time.time() > deadline:
+        if tasks.count() >= expected:
             break
+        if time.time() > deadline:
+            raise TimeoutError(f"the event log lacks tasks of the measured run after {_WAIT_SECONDS} s")
         time.sleep(0.5)
     failed = {"n_failed_tasks": F.count(F.when(F.col("failed"), F.lit(1)))}
     return stage_metrics(tasks, failed).withColumn("source", F.lit("event_log"))

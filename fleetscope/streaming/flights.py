@@ -164,12 +164,12 @@ def hourly_departures_stream(
 
     A window is closed and appended to ``out_folder`` once the watermark
     (latest scheduled departure seen minus ``lateness``) passes its end;
-    reports for closed windows are dropped.  Exact repeats of a report are
-    counted once while their window is open.
+    reports for closed windows are dropped.  A flight that is reported again,
+    also with corrections, is counted once while its window is open.
     """
     counts = (
         reports.withWatermark("scheduled_departure", lateness)
-        .dropDuplicatesWithinWatermark(["flight_id", "reported_at"])
+        .dropDuplicatesWithinWatermark(["flight_id"])
         .groupBy(F.window("scheduled_departure", "1 hour"), "carrier_code")
         .agg(
             F.count(F.lit(1)).alias("n_reports"),
