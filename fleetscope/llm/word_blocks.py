@@ -4,8 +4,9 @@ A row per (document, word) would make the shuffle several times the corpus.
 Documents are therefore packed into blocks: a block lists each of its
 distinct words once, and holds the documents' word frequencies as compressed
 integers that refer to that list.  Only the word lists are shuffled to meet
-their values; the values then return to their block, where the sums per
-document are taken.  A word, however common, has one row per block.
+their values; the values then return to their block in packed lists, and the
+sums per document are taken there.  A word, however common, has one row per
+block.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from fleetscope.session import stored
 
 #: Bytes of text after which a block is closed; bounds a task's memory.
 BLOCK_BYTES = 64 << 20
+#: Values that a task packs at once on their way back to the blocks.
+RETURNED = 4 << 20
 
 _SCHEMA = (
     "block long, words array<binary>, totals array<long>, "
@@ -113,12 +116,43 @@ def words(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _returned(values: DataFrame, columns: list[str]) -> DataFrame:
+    """(block, places, *columns) with many of ``values`` in each row."""
+
+    def packs(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        block, pos = table["block"].to_numpy(), table["pos"].to_numpy()
+        order = np.lexsort((pos, block))
+        owners, starts = np.unique(block[order], return_index=True)
+        parts = np.split(order, starts[1:])
+        packed_up = {"places": [_squeeze(np.diff(pos[part], prepend=0)) for part in parts]}
+        for name in columns:
+            value = table[name].to_numpy()
+            packed_up[name] = [zlib.compress(value[part].tobytes(), 1) for part in parts]
+        return pa.record_batch({"block": owners} | {n: pa.array(v, pa.binary()) for n, v in packed_up.items()})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= RETURNED:
+                yield packs(held)
+                held, size = [], 0
+        if size:
+            yield packs(held)
+
+    schema = "block long, places binary" + "".join(f", {name} binary" for name in columns)
+    return values.select("block", "pos", *columns).mapInArrow(run, schema)
+
+
 def sum_by_document(blocks: DataFrame, values: DataFrame, columns: list[str]) -> DataFrame:
     """(doc_id, counted, score, n_bytes, n_words, *columns) for every packed
     document.
 
     Each column is the sum of the words' values times their frequency;
-    ``values`` holds (block, pos, *columns) for all words of all blocks.
+    ``values`` holds (block, pos, *columns), the latter double, for all words
+    of all blocks.
     """
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -135,10 +169,11 @@ def sum_by_document(blocks: DataFrame, values: DataFrame, columns: list[str]) ->
         rows = left["rows"][0].values
         out = {name: rows.field(name) for name in ("doc_id", "counted", "score", "n_bytes")}
         out["n_words"] = np.bincount(owner, counts, len(distinct)).astype(np.int64)
-        pos = right["pos"].to_numpy()
+        places = [np.cumsum(_unsqueeze(steps)) for steps in right["places"].to_pylist()]
         for name in columns:
-            value = np.zeros(len(pos))
-            value[pos] = right[name].to_numpy()
+            value = np.zeros(sum(map(len, places)))
+            for pos, data in zip(places, right[name].to_pylist()):
+                value[pos] = np.frombuffer(zlib.decompress(data))
             out[name] = np.bincount(owner, counts * value[codes], len(distinct)).astype(float)
         return pa.table(out)
 
@@ -147,6 +182,6 @@ def sum_by_document(blocks: DataFrame, values: DataFrame, columns: list[str]) ->
     return (
         blocks.select("block", "rows", "distinct", "codes", "counts")
         .groupBy("block")
-        .cogroup(values.select("block", "pos", *columns).groupBy("block"))
+        .cogroup(_returned(values, columns).groupBy("block"))
         .applyInArrow(run, schema)
     )
