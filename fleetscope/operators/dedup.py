@@ -2,10 +2,10 @@
 
 Reports of one flight arrive in different files, so finding the current
 report needs one shuffle on the flight id.  It is planned as a grouped
-``max`` of a struct led by the ordering column: partial aggregation keeps
-only the newest report per flight within each input partition before the
-shuffle, and the final aggregation picks the newest overall.  Callers
-project only the columns they need first, which keeps the shuffle narrow.
+``max`` of a struct led by the ordering column.  Few reports repeat a flight,
+so they are shuffled as they are: aggregating them before, too, would sort
+them twice to save little.  Callers project only the columns they need first,
+which keeps the shuffle narrow.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def latest_per_key(df: DataFrame, key: str = "flight_id", order: str = "reported
     others = [c for c in df.columns if c not in (key, order)]
     if all(_orderable(f.dataType) for f in df.schema.fields):
         newest = F.max(F.struct(order, *others)).alias("_latest")
-        picked = df.groupBy(key).agg(newest)
+        picked = df.repartition(key).groupBy(key).agg(newest)
         return picked.select(
             *[F.col(key) if c == key else F.col("_latest").getField(c).alias(c) for c in df.columns]
         )

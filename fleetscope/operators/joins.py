@@ -1,9 +1,9 @@
-"""Joins of the flight fact table to its small dimension tables.
+"""Joins of the flight fact table to its dimension tables.
 
-A dimension is broadcast only after a bounded check of its row count
-(at most ``max_rows + 1`` rows are read to decide).  Beyond the bound the
-caller takes another way: the fact is first aggregated to one weighted row
-per join key, which also collapses hot keys, and the join then shuffles.
+The fact is first counted per join key, which collapses hot keys and leaves
+one weighted row for each distinct key.  How the join then runs is left to
+Spark, which knows the real sizes: a side below
+``spark.sql.autoBroadcastJoinThreshold`` is broadcast, any other shuffled.
 """
 
 from __future__ import annotations
@@ -11,51 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS_CONF = "fleetscope.broadcast.maxRows"
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 WEIGHT = "_weight"
 
 
-def broadcast_limit(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, None)
-    return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
-
-
-# Outcomes of size checks, per application, plan and input files.  A check
-# only chooses the join strategy, never the result, so reusing it is safe.
-_CHECKED: dict[tuple, bool] = {}
-
-
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows, reading at most one more.
-
-    The outcome is remembered for the session, keyed by the plan's semantic
-    hash and the files it reads, so a dimension shared by many queries is
-    counted once.
-    """
-    limit = broadcast_limit(df) if max_rows is None else max_rows
-    key = (
-        df.sparkSession.sparkContext.applicationId,
-        df.semanticHash(),
-        tuple(sorted(df.inputFiles())),
-        limit,
-    )
-    if key not in _CHECKED:
-        _CHECKED[key] = df.limit(limit + 1).count() <= limit
-    return _CHECKED[key]
-
-
-def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
-
-
-def weighted(fact: DataFrame, keys: list[str], preaggregate: bool) -> DataFrame:
-    """``keys`` plus a ``_weight`` column counting the fact rows they stand for.
-
-    Without pre-aggregation every row weighs 1 (the partial aggregation after
-    a broadcast join does the combining); with it, rows are first summed per
-    key so a later shuffle join sees one row per distinct key.
-    """
-    if preaggregate:
-        return fact.groupBy(*keys).agg(F.count(F.lit(1)).alias(WEIGHT))
-    return fact.select(*keys, F.lit(1).cast("long").alias(WEIGHT))
+def weighted(fact: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` once each, with the number of fact rows as ``_weight``."""
+    return fact.groupBy(*keys).agg(F.count(F.lit(1)).alias(WEIGHT))

@@ -1,13 +1,11 @@
 """Pair every row with the next row of its group, in order, without sorting a
-hot group in one task.
+whole group in one task.
 
-Rows are paired with a window per group.  Groups named in ``hot`` (a small
-table of group keys, such as a placeholder tail standing for many aircraft)
-are first split into buckets (for example hourly buckets of a timestamp):
-rows are paired inside each bucket, and the last row of every bucket is
-paired with the first row of the group's next non-empty bucket, found from
-a table of one row per (group, bucket).  The result is the same as one
-window over the whole group.
+Groups are split into buckets, such as the days of a timestamp.  Rows are
+paired inside each bucket, and the last row of every bucket is paired with the
+first row of the group's next non-empty bucket, found from a table of one row
+per (group, bucket).  The result is the same as one window over the whole
+group.
 """
 
 from __future__ import annotations
@@ -18,54 +16,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_next(
-    rows: DataFrame,
-    group: str,
-    order: Sequence[str],
-    carry: Sequence[str],
-    hot: DataFrame | None = None,
-    bucket: Column | None = None,
-) -> DataFrame:
+def with_next(rows: DataFrame, group: str, order: Sequence[str], carry: Sequence[str], bucket: Column) -> DataFrame:
     """Rows that have a successor in their group, each with the successor's
     ``carry`` columns as ``next_<name>``.
 
-    ``order`` must be a total order within each group.  ``hot`` holds the
-    group keys (column ``group``) to split by ``bucket``; it must be small,
-    as it is broadcast.
+    ``order`` must be a total order within each group, and ``bucket`` must not
+    decrease along it.
     """
     cols = rows.columns
-    if hot is not None and bucket is not None:
-        flagged = rows.join(
-            F.broadcast(hot.select(group).distinct().withColumn("_hot", F.lit(True))), group, "left"
-        )
-        split = F.coalesce(F.col("_hot"), F.lit(False))
-        rows = flagged.withColumn("_bucket", F.when(split, bucket).otherwise(F.lit(0))).withColumn(
-            "_hot", split
-        )
-    else:
-        rows = rows.withColumn("_bucket", F.lit(0)).withColumn("_hot", F.lit(False))
-
     sort = [F.col(c) for c in order]
-    nxt = F.struct(*[F.col(c) for c in carry])
+    following = F.struct(*[F.col(c) for c in carry])
     in_bucket = Window.partitionBy(group, "_bucket").orderBy(*sort)
-    inner = rows.select(*cols, F.lead(nxt).over(in_bucket).alias("_next")).where(
-        F.col("_next").isNotNull()
+    paired = rows.withColumn("_bucket", bucket).select(
+        *cols,
+        "_bucket",
+        F.lead(following).over(in_bucket).alias("_next"),
+        F.when(F.row_number().over(in_bucket) == 1, following).alias("_first"),
     )
-
-    key = F.struct(*sort)
-    bounds = (
-        rows.where(F.col("_hot"))
+    # Each bucket's last row still lacks its successor: the next bucket's first.
+    ends = (
+        paired.where(F.col("_next").isNull() | F.col("_first").isNotNull())
         .groupBy(group, "_bucket")
         .agg(
-            F.min_by(nxt, key).alias("_first"),
-            F.max_by(F.struct(*[F.col(c) for c in cols]), key).alias("_last"),
+            F.first("_first", ignorenulls=True).alias("_first"),
+            F.first(F.when(F.col("_next").isNull(), F.struct(*[F.col(c) for c in cols])), ignorenulls=True).alias("_last"),
         )
+        .select("_last.*", F.lead("_first").over(Window.partitionBy(group).orderBy("_bucket")).alias("_next"))
     )
-    across = Window.partitionBy(group).orderBy("_bucket")
-    edges = bounds.select(
-        F.col("_last").alias("_row"), F.lead("_first").over(across).alias("_next")
-    ).where(F.col("_next").isNotNull())
-    edges = edges.select(*[F.col("_row").getField(c).alias(c) for c in cols], "_next")
-
-    pairs = inner.unionByName(edges)
+    pairs = paired.select(*cols, "_next").unionByName(ends).where(F.col("_next").isNotNull())
     return pairs.select(*cols, *[F.col("_next").getField(c).alias(f"next_{c}") for c in carry])

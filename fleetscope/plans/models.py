@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.aircraft import model_number
 from fleetscope.functions.reports import model_line
-from fleetscope.operators.joins import fits_broadcast, maybe_broadcast
 from fleetscope.operators.ranking import first_k_per_group
 from fleetscope.session import run_folder
 from fleetscope.sources.sinks import read_lines, write_lines
@@ -29,23 +28,12 @@ DEFAULT_MANUFACTURER = "CESSNA"
 def flights_per_registered_tail(flights: DataFrame, tails: DataFrame) -> DataFrame:
     """(tail_number, n_tail_flights) for the distinct ``tails.tailnum`` values
     that appear in flights; tails that never flew have no row."""
-    small = fits_broadcast(tails)
     tails = tails.select("tailnum").where(F.col("tailnum").isNotNull()).distinct()
-    fl = flights.select("tail_number")
-    match = F.col("tail_number") == F.col("tailnum")
-    if small:
-        per_tail = (
-            fl.join(F.broadcast(tails), match, "left_semi")
-            .groupBy("tail_number")
-            .agg(F.count(F.lit(1)).alias("n_tail_flights"))
-        )
-    else:
-        per_tail = (
-            fl.groupBy("tail_number")
-            .agg(F.count(F.lit(1)).alias("n_tail_flights"))
-            .join(tails, match, "left_semi")
-        )
-    return per_tail
+    return (
+        flights.groupBy("tail_number")
+        .agg(F.count(F.lit(1)).alias("n_tail_flights"))
+        .join(tails, F.col("tail_number") == F.col("tailnum"), "left_semi")
+    )
 
 
 def registry_weights(
@@ -60,9 +48,8 @@ def registry_weights(
         reg = aircrafts.where(F.col("manufacturer") == F.lit(manufacturer))
     reg = reg.select("tailnum", "manufacturer", model_number("model").alias("model"))
     per_tail = flights_per_registered_tail(flights, reg)
-    small = fits_broadcast(aircrafts)
     joined = reg.join(
-        maybe_broadcast(per_tail, small), F.col("tailnum") == F.col("tail_number"), "left"
+        per_tail, F.col("tailnum") == F.col("tail_number"), "left"
     )
     return joined.select(
         "manufacturer", "model", F.coalesce("n_tail_flights", F.lit(0)).alias("n_tail_flights")

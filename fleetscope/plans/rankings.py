@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetscope.functions.aircraft import aircraft_label, model_family
 from fleetscope.functions.reports import ranking_line
 from fleetscope.operators.dedup import latest_per_key
-from fleetscope.operators.joins import WEIGHT, fits_broadcast, maybe_broadcast, weighted
+from fleetscope.operators.joins import WEIGHT, weighted
 from fleetscope.operators.ranking import (
     global_rank_with_ties,
     ordered_labels,
@@ -72,17 +72,11 @@ def type_counts_by(
     types = registry_types(aircrafts)
     fact_keys = ["carrier_code", "tail_number"] if airlines is not None else [*keys, "tail_number"]
     fact = flights.select(*fact_keys).where(F.col("tail_number").isNotNull())
-    # Sizes are checked on the dimension inputs, an upper bound of the
-    # filtered sides that are broadcast.
+    fact = weighted(fact, fact_keys)
     if airlines is not None:
         dim = airline_rows(airlines, airline_cols or keys, country)
-        small = fits_broadcast(airlines) and fits_broadcast(aircrafts)
-        fact = weighted(fact, fact_keys, preaggregate=not small)
-        fact = fact.join(maybe_broadcast(dim, small), "carrier_code")
-    else:
-        small = fits_broadcast(aircrafts)
-        fact = weighted(fact, fact_keys, preaggregate=not small)
-    joined = fact.join(maybe_broadcast(types, small), F.col("tail_number") == F.col("tailnum"))
+        fact = fact.join(dim, "carrier_code")
+    joined = fact.join(types, F.col("tail_number") == F.col("tailnum"))
     return joined.groupBy(*keys, "manufacturer", "model_family").agg(
         F.sum(WEIGHT).alias("n_flights")
     )

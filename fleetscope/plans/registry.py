@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from fleetscope.functions.aircraft import aircraft_label, model_family, model_number
 from fleetscope.functions.flight import strip_space
-from fleetscope.operators.joins import fits_broadcast, maybe_broadcast
 from fleetscope.plans.models import DEFAULT_MANUFACTURER, flights_per_registered_tail
 from fleetscope.sources.tables import TableSource, clean_name
 
@@ -151,9 +150,8 @@ def unflown_aircraft(aircrafts: DataFrame, flights: DataFrame) -> DataFrame:
     """Registry rows, repeats kept, whose tailnum appears in no flight."""
     reg = aircrafts.select("tailnum", "manufacturer", "model", "status")
     flown = flights_per_registered_tail(flights, reg).select("tail_number")
-    small = fits_broadcast(aircrafts)
     return reg.join(
-        maybe_broadcast(flown, small), F.col("tailnum") == F.col("tail_number"), "left_anti"
+        flown, F.col("tailnum") == F.col("tail_number"), "left_anti"
     )
 
 
@@ -162,9 +160,8 @@ def manufacturer_fleet_summary(aircrafts: DataFrame, flights: DataFrame) -> Data
     tails, tails that flew, and flights of those tails (once per group)."""
     pairs = aircrafts.groupBy("manufacturer", "tailnum").agg(F.count(F.lit(1)).alias("_rows"))
     per_tail = flights_per_registered_tail(flights, aircrafts)
-    small = fits_broadcast(aircrafts)
     joined = pairs.join(
-        maybe_broadcast(per_tail, small), F.col("tailnum") == F.col("tail_number"), "left"
+        per_tail, F.col("tailnum") == F.col("tail_number"), "left"
     )
     return joined.groupBy("manufacturer").agg(
         F.sum("_rows").cast("long").alias("n_aircraft"),

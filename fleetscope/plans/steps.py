@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.aircraft import model_family
-from fleetscope.operators.joins import fits_broadcast, maybe_broadcast
 from fleetscope.operators.ranking import top_k_with_ties
 from fleetscope.plans.models import DEFAULT_MANUFACTURER, flights_per_registered_tail
 from fleetscope.plans.rankings import (
@@ -87,8 +86,7 @@ def join_left_using_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     airlines = drop_column_job(spark, data_dir)
     flights = select_columns_job(spark, data_dir)
-    small = fits_broadcast(airlines)
-    matched = flights.join(maybe_broadcast(airlines, small), "carrier_code").select(
+    matched = flights.join(airlines, "carrier_code").select(
         "carrier_code", "name", "tail_number"
     )
     flown = flights.select("carrier_code").where(F.col("carrier_code").isNotNull()).distinct()
@@ -110,7 +108,7 @@ def join_inner_on_job(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = src.table("flights", "carrier_code", "tail_number")
     reg = src.table("aircrafts", "tailnum", "manufacturer", "model")
     return flights.join(
-        maybe_broadcast(reg, fits_broadcast(reg)), F.col("tail_number") == F.col("tailnum")
+        reg, F.col("tail_number") == F.col("tailnum")
     )
 
 
@@ -121,7 +119,7 @@ def drop_null_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = src.table("aircrafts", "tailnum", "manufacturer", "model")
     types = registry_types(registry)
     rows = filter_not_null_job(spark, data_dir).join(
-        maybe_broadcast(types, fits_broadcast(registry)), F.col("tail_number") == F.col("tailnum")
+        types, F.col("tail_number") == F.col("tailnum")
     )
     return rows.select("name", "manufacturer", "model_family").dropna(how="any")
 
@@ -132,7 +130,7 @@ def join_left_broadcast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = filter_manufacturer_job(spark, data_dir)
     per_tail = flights_per_registered_tail(_src(spark, data_dir).table("flights", "tail_number"), reg)
     joined = reg.join(
-        maybe_broadcast(per_tail, fits_broadcast(reg)), F.col("tailnum") == F.col("tail_number"), "left"
+        per_tail, F.col("tailnum") == F.col("tail_number"), "left"
     )
     return joined.select(
         "tailnum", "manufacturer", "model", F.coalesce("n_tail_flights", F.lit(0)).alias("n_flights")

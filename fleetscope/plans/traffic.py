@@ -22,7 +22,7 @@ from fleetscope.functions.flight import (
     utc_date,
 )
 from fleetscope.operators.dedup import latest_per_key
-from fleetscope.operators.joins import WEIGHT, fits_broadcast, maybe_broadcast, weighted
+from fleetscope.operators.joins import WEIGHT, weighted
 from fleetscope.operators.sequence import with_next
 from fleetscope.plans.rankings import registry_types
 from fleetscope.sources.tables import TableSource
@@ -30,9 +30,7 @@ from fleetscope.sources.tables import TableSource
 AGE_YEAR = 2024
 ON_TIME_MINUTES = 15
 LATE_REPORT_MICROS = 24 * 3600 * 1_000_000
-ROTATION_BUCKET_MICROS = 3600 * 1_000_000
-HOT_TAIL_CONF = "fleetscope.rotation.hotTailReports"
-DEFAULT_HOT_TAIL_REPORTS = 1_000_000
+DAY_MICROS = 24 * 3600 * 1_000_000
 SHORT_TURNAROUND_MINUTES = 30
 
 
@@ -84,9 +82,8 @@ def _known_flag(agg: DataFrame, key: str, dim_values: DataFrame, name: str) -> D
     """Add boolean ``name``: ``agg[key]`` equals some value of the one-column
     ``dim_values``.  The dimension's distinct values are broadcast when they
     pass the size check."""
-    small = fits_broadcast(dim_values)
     values = dim_values.toDF("_value").where(F.col("_value").isNotNull()).distinct()
-    joined = agg.join(maybe_broadcast(values, small), F.col(key) == F.col("_value"), "left")
+    joined = agg.join(values, F.col(key) == F.col("_value"), "left")
     return joined.withColumn(name, F.col("_value").isNotNull()).drop("_value")
 
 
@@ -124,17 +121,15 @@ def airline_fleet_profile(
         .select("name", "carrier_code")
         .distinct()
     )
-    small = fits_broadcast(airlines)
-    fact = weighted(flights.select("carrier_code", "tail_number"), ["carrier_code", "tail_number"], not small)
+    fact = weighted(flights.select("carrier_code", "tail_number"), ["carrier_code", "tail_number"])
     per_tail = (
-        fact.join(maybe_broadcast(pairs, small), "carrier_code")
+        fact.join(pairs, "carrier_code")
         .groupBy("name", "tail_number")
         .agg(F.sum(WEIGHT).alias("_rows"))
     )
     registered = aircrafts.select(F.col("tailnum").alias("_reg")).where(F.col("_reg").isNotNull()).distinct()
-    reg_small = fits_broadcast(aircrafts)
     flagged = per_tail.join(
-        maybe_broadcast(registered, reg_small), F.col("tail_number") == F.col("_reg"), "left"
+        registered, F.col("tail_number") == F.col("_reg"), "left"
     )
     profile = flagged.groupBy("name").agg(
         F.sum("_rows").cast("long").alias("n_rows"),
@@ -142,17 +137,16 @@ def airline_fleet_profile(
         F.count("_reg").alias("n_registered_tails"),
     )
     makers = aircrafts.where(F.col("manufacturer").isNotNull()).select("tailnum", "manufacturer").distinct()
-    mk_small = reg_small
     per_maker = (
         per_tail.select("name", "tail_number")
-        .join(maybe_broadcast(makers, mk_small), F.col("tail_number") == F.col("tailnum"))
+        .join(makers, F.col("tail_number") == F.col("tailnum"))
         .groupBy("name")
         .agg(F.countDistinct("manufacturer").alias("n_manufacturers"))
     )
     # Both per-name results hold at most one row per airline name.
     return (
-        names.join(maybe_broadcast(profile, small), "name", "left")
-        .join(maybe_broadcast(per_maker, small), "name", "left")
+        names.join(profile, "name", "left")
+        .join(per_maker, "name", "left")
         .select(
             "name",
             F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
@@ -174,13 +168,10 @@ def manufacturer_share_by_country(
     dim_r = aircrafts.where(F.col("manufacturer").isNotNull() & F.col("tailnum").isNotNull()).select(
         "tailnum", "manufacturer"
     )
-    small = fits_broadcast(airlines) and fits_broadcast(aircrafts)
-    fact = weighted(
-        flights.select("carrier_code", "tail_number"), ["carrier_code", "tail_number"], not small
-    )
+    fact = weighted(flights.select("carrier_code", "tail_number"), ["carrier_code", "tail_number"])
     counts = (
-        fact.join(maybe_broadcast(dim_a, small), "carrier_code")
-        .join(maybe_broadcast(dim_r, small), F.col("tail_number") == F.col("tailnum"))
+        fact.join(dim_a, "carrier_code")
+        .join(dim_r, F.col("tail_number") == F.col("tailnum"))
         .groupBy("country", "manufacturer")
         .agg(F.sum(WEIGHT).cast("long").alias("n_flights"))
     )
@@ -192,10 +183,9 @@ def engine_type_flight_share(flights: DataFrame, aircrafts: DataFrame) -> DataFr
     """Per raw engine_type (NULL a group): flights on registered aircraft of
     that class and their share of all matched flights."""
     dim = aircrafts.where(F.col("tailnum").isNotNull()).select("tailnum", "engine_type")
-    small = fits_broadcast(aircrafts)
-    fact = weighted(flights.select("tail_number"), ["tail_number"], not small)
+    fact = weighted(flights.select("tail_number"), ["tail_number"])
     counts = (
-        fact.join(maybe_broadcast(dim, small), F.col("tail_number") == F.col("tailnum"))
+        fact.join(dim, F.col("tail_number") == F.col("tailnum"))
         .groupBy("engine_type")
         .agg(F.sum(WEIGHT).cast("long").alias("n_flights"))
     )
@@ -215,9 +205,8 @@ def fleet_age_by_carrier(
         .distinct()
     )
     aged = aircrafts.where(F.col("year").isNotNull() & (F.col("year") > 0)).select("tailnum", "year")
-    small = fits_broadcast(aircrafts)
     return (
-        flown.join(maybe_broadcast(aged, small), F.col("tail_number") == F.col("tailnum"))
+        flown.join(aged, F.col("tail_number") == F.col("tailnum"))
         .groupBy("carrier_code")
         .agg(
             F.count(F.lit(1)).alias("n_aged_aircraft"),
@@ -306,18 +295,14 @@ def cancellation_rate_by_model_family(
         F.col("tail_number").isNotNull()
     )
     types = registry_types(aircrafts)
-    small = fits_broadcast(aircrafts)
     fact = latest.select(
         "tail_number", is_status("status", "cancelled").cast("long").alias("_cancelled")
     )
-    if not small:
-        fact = fact.groupBy("tail_number").agg(
-            F.count(F.lit(1)).alias(WEIGHT), F.sum("_cancelled").alias("_cancelled")
-        )
-    else:
-        fact = fact.withColumn(WEIGHT, F.lit(1).cast("long"))
+    fact = fact.groupBy("tail_number").agg(
+        F.count(F.lit(1)).alias(WEIGHT), F.sum("_cancelled").alias("_cancelled")
+    )
     return (
-        fact.join(maybe_broadcast(types, small), F.col("tail_number") == F.col("tailnum"))
+        fact.join(types, F.col("tail_number") == F.col("tailnum"))
         .groupBy("manufacturer", "model_family")
         .agg(
             F.sum(WEIGHT).cast("long").alias("n_flights"),
@@ -327,50 +312,17 @@ def cancellation_rate_by_model_family(
     )
 
 
-def hot_tail_limit(spark: SparkSession) -> int:
-    value = spark.conf.get(HOT_TAIL_CONF, None)
-    return int(value) if value else DEFAULT_HOT_TAIL_REPORTS
-
-
-def _hot_tails(flights: DataFrame) -> DataFrame:
-    """Tails with more reports than ``fleetscope.rotation.hotTailReports``;
-    at most (reports / limit) of them, so the table is small."""
-    limit = hot_tail_limit(flights.sparkSession)
-    return (
-        flights.where(F.col("tail_number").isNotNull())
-        .groupBy("tail_number")
-        .agg(F.count(F.lit(1)).alias("_reports"))
-        .where(F.col("_reports") > F.lit(limit))
-        .select("tail_number")
-    )
-
-
 def _consecutive_legs(
     flights: DataFrame, deduplicated: bool, *cols: str, carry: tuple[str, ...]
 ) -> DataFrame:
     """Current legs of each tail with a known departure, each paired with the
-    tail's next leg (by actual departure, then flight_id).  Hot tails are
-    split into hourly buckets of departure so no task sorts one whole."""
+    tail's next leg (by actual departure, then flight_id).  Tails are split by
+    day of departure, so no task sorts one whole, such as a placeholder tail."""
     legs = _latest(flights, deduplicated, "tail_number", "actual_departure", *cols).where(
         F.col("tail_number").isNotNull() & F.col("actual_departure").isNotNull()
     )
-    bucket = F.floor(F.unix_micros("actual_departure") / F.lit(ROTATION_BUCKET_MICROS))
-    # The hot set is small (at most reports / limit tails); resolving it first
-    # keeps the plan to a single window when no tail is hot.
-    hot_keys = [r.tail_number for r in _hot_tails(flights).collect()]
-    hot = (
-        flights.sparkSession.createDataFrame([(k,) for k in hot_keys], "tail_number string")
-        if hot_keys
-        else None
-    )
-    return with_next(
-        legs,
-        "tail_number",
-        ["actual_departure", "flight_id"],
-        carry,
-        hot=hot,
-        bucket=bucket if hot_keys else None,
-    )
+    day = F.floor(F.unix_micros("actual_departure") / F.lit(DAY_MICROS))
+    return with_next(legs, "tail_number", ["actual_departure", "flight_id"], carry, day)
 
 
 def tail_rotation_breaks(flights: DataFrame, deduplicated: bool = False) -> DataFrame:
@@ -501,9 +453,8 @@ def country_flight_volume(airlines: DataFrame, flights: DataFrame) -> DataFrame:
     per_code = flights.where(F.col("carrier_code").isNotNull()).groupBy("carrier_code").agg(
         F.count(F.lit(1)).alias("_rows")
     )
-    small = fits_broadcast(airlines)
     per_country = (
-        per_code.join(maybe_broadcast(codes, small), "carrier_code")
+        per_code.join(codes, "carrier_code")
         .groupBy("country")
         .agg(F.sum("_rows").alias("_rows"))
     )
@@ -589,9 +540,8 @@ def model_family_delay(
         "tail_number", minutes_between("scheduled_arrival", "actual_arrival").alias("_delay")
     )
     types = registry_types(aircrafts)
-    small = fits_broadcast(aircrafts)
     return (
-        delayed.join(maybe_broadcast(types, small), F.col("tail_number") == F.col("tailnum"))
+        delayed.join(types, F.col("tail_number") == F.col("tailnum"))
         .groupBy("manufacturer", "model_family")
         .agg(
             F.count(F.lit(1)).alias("n_arrived"),

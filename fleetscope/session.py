@@ -65,11 +65,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def recommended_conf(shuffle_partitions: int) -> dict[str, str]:
     """Settings the jobs are designed for: adaptive execution on, skew
-    splitting on, and a shuffle width sized to the cluster."""
+    splitting on, a shuffle width sized to the cluster, dimensions of up to
+    64 MB broadcast, and streaming state kept on disk rather than in memory."""
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.sql.session.timeZone": "UTC",
     }

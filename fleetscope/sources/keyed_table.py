@@ -21,7 +21,7 @@ Layout under the table folder::
     deltas/<version>-<attempt>/      parquet, newest row per key of one batch
     snapshots/<version>-<attempt>/   parquet, the whole table, hash-partitioned
                                      and sorted by key
-    commits/v=<version>/             one JSON record: version, batch id, kind, path
+    commits/                         JSON records: version, batch id, kind, path
 
 One writer at a time is assumed; it keeps the commit log in memory after
 reading it once.
@@ -32,12 +32,12 @@ from __future__ import annotations
 import datetime
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetscope.operators.dedup import latest_per_key
+from fleetscope.sources.commits import CommitLog
 
 _COMMIT_SCHEMA = T.StructType(
     [
@@ -70,29 +70,19 @@ class KeyedTable:
         self.order = order
         self.schema = schema
         self.compact_every = compact_every
-        self._log: list[Row] | None = None
+        self._log = CommitLog(spark, self.folder, _COMMIT_SCHEMA)
 
     # commit log ---------------------------------------------------------------
 
     def commits(self) -> list[Row]:
         """Commit records in version order."""
-        if self._log is None:
-            try:
-                df = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.folder}/commits")
-                self._log = df.select(*_COMMIT_SCHEMA.names).orderBy("version").collect()
-            except AnalysisException as exc:
-                if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                    raise
-                self._log = []
-        return list(self._log)
+        return self._log.records()
 
     def committed_batches(self) -> set[str]:
         return {r.batch_id for r in self.commits() if r.batch_id is not None}
 
     def _commit(self, version: int, batch_id: str | None, kind: str, path: str) -> None:
-        record = self.spark.createDataFrame([(version, batch_id, kind, path)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.folder}/commits/v={version:09d}")
-        self._log = self.commits() + [Row(version=version, batch_id=batch_id, kind=kind, path=path)]
+        self._log.add(version=version, batch_id=batch_id, kind=kind, path=path)
 
     def _next_version(self) -> int:
         log = self.commits()

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
+from fleetscope.sources.commits import CommitLog
+
 _COMMIT_SCHEMA = T.StructType(
     [T.StructField("version", T.LongType()), T.StructField("path", T.StringType())]
 )
@@ -26,20 +27,12 @@ class PublishedResult:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._log: list[Row] | None = None
+        self._log = CommitLog(spark, self.folder, _COMMIT_SCHEMA)
 
     def commits(self) -> list[Row]:
         """Commit records in version order; a publisher reads them once and
         then keeps them in memory (one publisher per folder)."""
-        if self._log is None:
-            try:
-                df = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.folder}/commits")
-                self._log = df.select("version", "path").orderBy("version").collect()
-            except AnalysisException as exc:
-                if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                    raise
-                self._log = []
-        return list(self._log)
+        return self._log.records()
 
     def publish(self, df: DataFrame, version: int) -> bool:
         """Write ``df`` as ``version`` unless that version is committed."""
@@ -47,9 +40,7 @@ class PublishedResult:
             return False
         path = f"{self.folder}/data/{version:012d}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
-        record = self.spark.createDataFrame([(version, path)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.folder}/commits/v={version:012d}")
-        self._log = self.commits() + [Row(version=version, path=path)]
+        self._log.add(version=version, path=path)
         return True
 
     def latest(self) -> DataFrame | None:

@@ -134,11 +134,11 @@ def select_columns(
     return df.select(*columns)
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+def conform(df: DataFrame, table: str, from_text: bool = False) -> DataFrame:
     """All declared columns of ``table``, in declared order and type.
 
-    Columns read as text (CSV without inference) are cast to their declared
-    type by name; extra columns are dropped.  Other type mismatches fail.
+    With ``from_text`` (for CSV, which has no types) text columns are cast to
+    their declared type; any other mismatch fails.  Extra columns are dropped.
     """
     df = trim_column_names(df)
     schema = SCHEMAS[table]
@@ -150,7 +150,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
             problems.append(f"{table}.{field.name} is missing")
         elif have == field.dataType:
             cols.append(df[field.name])
-        elif isinstance(have, T.StringType):
+        elif from_text and isinstance(have, T.StringType):
             cols.append(df[field.name].cast(field.dataType).alias(field.name))
         else:
             problems.append(
@@ -226,4 +226,4 @@ class TableSource:
 
     def full(self, table: str) -> DataFrame:
         """Every declared column of ``table``, in declared order and type."""
-        return conform(self.read(table), table)
+        return conform(self.read(table), table, from_text=self.fmt == "csv")

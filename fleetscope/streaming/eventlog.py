@@ -33,16 +33,12 @@ def stage_metrics_stream(
     begin_ms: int = DEFAULT_BEGIN_MS,
     end_ms: int = DEFAULT_END_MS,
     trigger: dict | None = None,
-    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
     """Publish per-(app_id, stage_id) task metrics, plus per-app totals with a
     NULL stage_id, after every trigger.
 
-    By default a repeated line is recognised however late it arrives, which
-    keeps one state entry per task line.  With ``dedup_horizon`` (such as
-    ``"7 days"``) repeats are recognised only within that span of task
-    finish time and the state is bounded; lines finishing further behind the
-    newest finish time seen are then dropped as late.
+    A repeated line is recognised however late it arrives, which keeps one
+    state entry per task line; use the RocksDB state store for long streams.
     """
     parsed = parse_events(lines)
     tasks = (
@@ -50,15 +46,7 @@ def stage_metrics_stream(
         .select("app_id", "line_no", *task_fields())
         .where((F.col("finish_ms") >= F.lit(begin_ms)) & (F.col("finish_ms") < F.lit(end_ms)))
     )
-    if dedup_horizon is None:
-        tasks = tasks.dropDuplicates(["app_id", "line_no"])
-    else:
-        tasks = (
-            tasks.withColumn("_finished", F.timestamp_millis("finish_ms"))
-            .withWatermark("_finished", dedup_horizon)
-            .dropDuplicatesWithinWatermark(["app_id", "line_no"])
-            .drop("_finished")
-        )
+    tasks = tasks.dropDuplicates(["app_id", "line_no"])
     aggs = [F.count(F.lit(1)).alias("n_tasks")]
     aggs += [F.sum(c).alias(c) for c in METRIC_SUMS]
     aggs.append(F.max("peak_memory_bytes").alias("peak_memory_bytes"))

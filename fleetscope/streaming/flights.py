@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope.functions.aircraft import aircraft_label, model_number
-from fleetscope.operators.joins import fits_broadcast, maybe_broadcast
 from fleetscope.operators.ranking import ordered_labels, top_k_with_ties
 from fleetscope.plans.models import DEFAULT_MANUFACTURER
 from fleetscope.plans.quality import flag_flight_reports, flight_state_table
@@ -58,8 +57,8 @@ def airline_ranking_stream(
     types = registry_types(aircrafts)
     counts = (
         reports.select("carrier_code", "tail_number")
-        .join(maybe_broadcast(dim, fits_broadcast(airlines)), "carrier_code")
-        .join(maybe_broadcast(types, fits_broadcast(aircrafts)), F.col("tail_number") == F.col("tailnum"))
+        .join(dim, "carrier_code")
+        .join(types, F.col("tail_number") == F.col("tailnum"))
         .groupBy("name", "manufacturer", "model_family")
         .agg(F.count(F.lit(1)).alias("n_flights"))
     )
@@ -93,7 +92,7 @@ def top_models_stream(
     per_tail = (
         reports.select("tail_number")
         .join(
-            maybe_broadcast(tails, fits_broadcast(aircrafts)),
+            tails,
             F.col("tail_number") == F.col("tailnum"),
             "left_semi",
         )

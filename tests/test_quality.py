@@ -53,3 +53,13 @@ def test_checked_load_trims_header_and_types(spark, scratch):
     bad.write.parquet(f"{scratch}/flights.parquet")
     with pytest.raises(SchemaMismatchError, match="flights.flight_id is string, expected bigint"):
         TableSource(spark, scratch).table("flights", "flight_id")
+
+
+def test_checked_load_names_each_missing_and_mistyped_column(spark, scratch, small_dir):
+    flights = TableSource(spark, small_dir).read("flights").drop("remarks")
+    text = flights.withColumn("flight_id", flights["flight_id"].cast("string"))
+    text.limit(5).write.parquet(f"{scratch}/flights.parquet")
+    with pytest.raises(SchemaMismatchError) as error:
+        TableSource(spark, scratch).full("flights")
+    assert "flights.flight_id is string, expected bigint" in str(error.value)
+    assert "flights.remarks is missing" in str(error.value)

@@ -123,7 +123,7 @@ def test_hourly_windows_drop_reports_after_close(spark, scratch):
     assert rows[(8, 2, "AA")] == 1
 
 
-def test_stage_metrics_stream_with_bounded_dedup(spark, medium_dir, scratch):
+def test_stage_metrics_stream_into_own_folder(spark, medium_dir, scratch):
     from fleetscope.sources.published import PublishedResult
     from fleetscope.streaming.eventlog import listener_event_stream, stage_metrics_stream
     from fleetscope.streaming.jobs import table_files
@@ -132,7 +132,6 @@ def test_stage_metrics_stream_with_bounded_dedup(spark, medium_dir, scratch):
         listener_event_stream(spark, table_files(medium_dir, "listener_events")),
         f"{scratch}/report",
         f"{scratch}/ckpt",
-        dedup_horizon="3650 days",
     )
     query.awaitTermination()
     report = PublishedResult(spark, f"{scratch}/report").latest()

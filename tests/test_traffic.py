@@ -22,28 +22,12 @@ def test_matches_sql(spark, request, name, folder):
     assert_matches_sql(job(spark, d), sql, d)
 
 
-@pytest.mark.parametrize("limit", ["0", "50"])
-def test_rotation_breaks_with_hot_tails_split(spark, medium_dir, limit):
-    from fleetscope.plans.traffic import HOT_TAIL_CONF
-
-    spark.conf.set(HOT_TAIL_CONF, limit)
-    try:
-        assert_matches_sql(traffic.tail_rotation_breaks_job(spark, medium_dir), traffic.TAIL_ROTATION_BREAKS_SQL, medium_dir)
-        assert_matches_sql(
-            traffic.tail_turnaround_by_airport_job(spark, medium_dir),
-            traffic.TAIL_TURNAROUND_BY_AIRPORT_SQL,
-            medium_dir,
-        )
-    finally:
-        spark.conf.unset(HOT_TAIL_CONF)
-
-
-def test_rotation_breaks_within_one_hour(spark, scratch):
-    """Made-up legs of one tail, several inside the same hour, with a NULL
-    airport and a break that crosses an hour boundary."""
+def test_rotation_breaks_within_and_across_days(spark, scratch):
+    """Made-up legs of one tail, several on the same day, with a NULL
+    airport, and some after days without a leg."""
     import datetime as dt
 
-    from fleetscope.plans.traffic import HOT_TAIL_CONF, tail_rotation_breaks
+    from fleetscope.plans.traffic import tail_rotation_breaks
     from fleetscope.sources.tables import FLIGHTS_SCHEMA
 
     def leg(fid, minute, origin, dest):
@@ -51,15 +35,11 @@ def test_rotation_breaks_within_one_hour(spark, scratch):
         return (fid, "AA", 1, t.date(), origin, dest, "N1", t, t, t, t, "landed", 100, None, t)
 
     rows = [leg(1, 0, "AAA", "BBB"), leg(2, 10, "BBB", "CCC"), leg(3, 20, "XXX", None),
-            leg(4, 50, "CCC", "DDD"), leg(5, 70, "EEE", "FFF"), leg(6, 75, "FFF", "AAA")]
+            leg(4, 50, "CCC", "DDD"), leg(5, 70, "EEE", "FFF"), leg(6, 75, "FFF", "AAA"),
+            leg(7, 5000, "BBB", "CCC"), leg(8, 9000, "CCC", "DDD")]
     df = spark.createDataFrame(rows, FLIGHTS_SCHEMA)
-    for limit in ("0", "1000"):
-        spark.conf.set(HOT_TAIL_CONF, limit)
-        try:
-            got = sorted((r.flight_id, r.next_flight_id) for r in tail_rotation_breaks(df).collect())
-        finally:
-            spark.conf.unset(HOT_TAIL_CONF)
-        assert got == [(2, 3), (3, 4), (4, 5)]
+    got = sorted((r.flight_id, r.next_flight_id) for r in tail_rotation_breaks(df).collect())
+    assert got == [(2, 3), (3, 4), (4, 5), (6, 7)]
 
 
 @pytest.mark.parametrize(
