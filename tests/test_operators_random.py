@@ -62,16 +62,15 @@ def test_latest_per_key(spark, rows):
 @given(
     st.lists(st.tuples(st.sampled_from(["t1", "t2", "t3"]), st.integers(0, 40), st.sampled_from(["A", "B", None])),
              max_size=25, unique_by=lambda r: (r[0], r[1])),
-    st.sets(st.sampled_from(["t1", "t2", "t3"])),
+    st.sampled_from([1, 7, 100]),
 )
-def test_with_next_matches_brute_force(spark, rows, hot_keys):
+def test_with_next_matches_brute_force(spark, rows, width):
     from pyspark.sql import functions as F
 
     from fleetscope.operators.sequence import with_next
 
     df = spark.createDataFrame(rows, "g string, t long, v string")
-    hot = spark.createDataFrame([(k,) for k in sorted(hot_keys)], "g string")
-    got = with_next(df, "g", ["t"], ["t", "v"], hot=hot, bucket=F.floor(F.col("t") / 7))
+    got = with_next(df, "g", ["t"], ["t", "v"], F.floor(F.col("t") / width))
     got = sorted((r.g, r.t, r.v, r.next_t, r.next_v) for r in got.collect())
     want = []
     for g in {r[0] for r in rows}:
