@@ -10,12 +10,13 @@ in a tree with a probability of about 0.07 at most, in all four with 2 in
 
 Documents with equal shingle sets take part as one.  Groups of near copies
 never part, however deep the tree: such a node is dealt into parts that share
-one document, and what remains unlinked to that document is compared with the
-whole node, block by block.
+one document, and what then remains outside the node's largest component is
+compared with the whole node, block by block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +30,12 @@ from fleetscope.session import stored
 
 TREES = 4
 DEPTH = 2
-#: Most documents that are compared at once.
+#: Most documents of a node that are compared at once.
 GROUP = 512
+#: Most documents, and about as many shingles, on each side when what is left
+#: of a large node is compared.
+SIDE = 1024
+SIDE_SHINGLES = 1 << 22
 
 #: Shingles whose owners are laid out at once while comparing.
 _COLUMNS = 8192
@@ -84,7 +89,7 @@ def _sketch(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _groups(sets: DataFrame) -> DataFrame:
-    """(doc_id, set_key, node, n, shared, part): who is to be compared with whom.
+    """(doc_id, set_key, n_shingles, node, n, shared, part): who is to be compared with whom.
 
     ``sets`` has one document for each distinct shingle set.  ``n`` is the
     size of the node and ``shared`` its smallest document, which is in every
@@ -92,12 +97,12 @@ def _groups(sets: DataFrame) -> DataFrame:
     """
     small, large = [], None
     for depth in range(1, DEPTH + 1):
-        rows = sets.select("doc_id", "set_key", F.posexplode(f"nodes_{depth}").alias("pos", "node"))
+        rows = sets.select("doc_id", "set_key", "n_shingles", F.posexplode(f"nodes_{depth}").alias("pos", "node"))
         if large is not None:
             parents = sets.select("doc_id", F.posexplode(f"nodes_{depth - 1}").alias("pos", "node"))
             above = parents.join(large, "node", "left_semi").select("doc_id", F.explode(F.array(2 * F.col("pos"), 2 * F.col("pos") + 1)).alias("pos"))
             rows = rows.join(above, ["doc_id", "pos"])
-        rows = stored(rows.select("doc_id", "set_key", "node").distinct(), "tree_nodes")
+        rows = stored(rows.select("doc_id", "set_key", "n_shingles", "node").distinct(), "tree_nodes")
         counts = stored(
             rows.groupBy("node")
             .agg(
@@ -122,6 +127,7 @@ def _groups(sets: DataFrame) -> DataFrame:
     return rows.select(
         "doc_id",
         "set_key",
+        "n_shingles",
         "node",
         "n",
         "shared",
@@ -180,41 +186,56 @@ def _compare(groups: DataFrame, keys: list[str], docs: DataFrame, size: int, per
     )
 
 
-def _across(groups: DataFrame, components: DataFrame) -> DataFrame:
+def _across(groups: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Groups that compare what is still apart in a dealt node with all of it.
 
-    Apart is what ``components`` don't link with the node's shared document.
-    Both sides are cut into blocks of half a group; each of the first meets
-    each of the second.
+    Apart is what isn't in the component that most of the node's documents
+    belong to.  Only documents of similar size can be linked, so a node is cut
+    into cells by size, which overlap by the ratio that a link allows.  In
+    each cell what is apart is dealt into rows and the whole cell into blocks;
+    each row meets each block.
     """
+    ratio = (percent - 0.1) / 100
+    width = -3 * math.log(ratio)
+
+    def cell(size: Column) -> Column:
+        return F.floor(F.log(size) / width)
+
+    def sides(apart: Column) -> Column:
+        documents, hashes = F.count_if(apart), F.sum(F.when(apart, F.col("n_shingles")).otherwise(0))
+        return F.ceil(F.greatest(documents / SIDE, hashes / SIDE_SHINGLES))
 
-    def block(n: str, salt: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.ceil(F.col(n) / (GROUP // 2)))
-
-    def facing(n: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(n) / (GROUP // 2)) - 1))
-
-    whole = groups.where(F.col("n") > GROUP).drop("part").distinct()
-    linked = components.select(F.col("node").alias("doc_id"), "component")
-    shared = linked.select(F.col("doc_id").alias("shared"), F.col("component").alias("shared_component"))
-    apart = stored(
-        whole.join(linked, "doc_id", "left")
-        .join(shared, "shared", "left")
-        .where(F.coalesce("component", "doc_id") != F.coalesce("shared_component", "shared"))
-        .select("doc_id", "node", "set_key", "n"),
-        "still_apart",
+    whole = groups.where(F.col("n") > GROUP).select("doc_id", "set_key", "node", "n_shingles").distinct()
+    placed = whole.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")
     )
-    left = apart.groupBy("node").agg(F.count("doc_id").alias("n_apart"))
-    return (
-        apart.join(left, "node")
-        .select("doc_id", "node", "set_key", block("n_apart", "row").alias("row"), facing("n").alias("block"))
-        .unionAll(
-            whole.join(left, "node").select(
-                "doc_id", "node", "set_key", facing("n_apart").alias("row"), block("n", "block").alias("block")
-            )
-        )
-        .distinct()
+    largest = (
+        placed.groupBy("node", "component")
+        .agg(F.count("doc_id").alias("members"))
+        .groupBy("node")
+        .agg(F.max_by("component", F.struct("members", "component")).alias("largest"))
+    )
+    cells = stored(
+        placed.join(largest, "node").select(
+            "doc_id",
+            "set_key",
+            "node",
+            "n_shingles",
+            (F.col("component") != F.col("largest")).alias("apart"),
+            F.explode(F.array_distinct(F.array(cell(F.col("n_shingles")), cell(F.col("n_shingles") * ratio)))).alias("cell"),
+        ),
+        "size_cells",
+    )
+    dealt = (
+        cells.groupBy("node", "cell")
+        .agg(sides(F.col("apart")).alias("rows"), sides(F.lit(True)).alias("blocks"))
+        .where("rows > 0")
     )
+    row, block = F.pmod(F.xxhash64("doc_id", F.lit("row")), "rows"), F.pmod(F.xxhash64("doc_id"), "blocks")
+    as_row = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(row.alias("row"), b.alias("block")))
+    as_block = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda r: F.struct(r.alias("row"), block.alias("block")))
+    meets = F.when(F.col("apart"), F.array_union(as_row, as_block)).otherwise(as_block)
+    return cells.join(dealt, ["node", "cell"]).select("doc_id", "set_key", "node", "cell", F.inline(meets))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -233,14 +254,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sets = stored(
         sketches.where("set_key is not null")
         .groupBy("set_key")
-        .agg(F.min_by(F.struct("doc_id", *[f"nodes_{d}" for d in range(1, DEPTH + 1)]), "doc_id").alias("first"))
+        .agg(F.min_by(F.struct("doc_id", "n_shingles", *[f"nodes_{d}" for d in range(1, DEPTH + 1)]), "doc_id").alias("first"))
         .select("set_key", "first.*"),
         "shingle_sets",
     )
     groups = stored(_groups(sets.where("doc_id is not null")), "compared_groups")
     links = stored(_compare(groups, ["node", "part"], docs, size, percent), "links")
     components = linked_components(links)
-    links = _compare(_across(groups, components), ["node", "row", "block"], docs, size, percent)
+    links = _compare(_across(groups, components, percent), ["node", "cell", "row", "block"], docs, size, percent)
     components = linked_components(links.unionAll(components.select("node", "component")))
 
     by_set = stored(

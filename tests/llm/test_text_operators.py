@@ -87,6 +87,7 @@ def test_language_model_is_a_distribution_and_prefers_known_text(spark):
 @pytest.mark.parametrize("group", [4, 512])
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, group):
     monkeypatch.setattr(near_duplicates, "GROUP", group)
+    monkeypatch.setattr(near_duplicates, "SIDE", max(1, group // 2))
     base = [random_text(i, 80).split() for i in range(6)]
     texts = [None, "", "one two"]
     for i in range(48):
