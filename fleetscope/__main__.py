@@ -56,6 +56,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
+    parser.add_argument("--country", help="country whose airlines are ranked")
+    parser.add_argument("--manufacturer", help="manufacturer whose models are ranked")
+    parser.add_argument("-k", type=int, help="ranks to return")
+    parser.add_argument("--format", dest="fmt", help="csv or parquet (default)")
+    parser.add_argument("--prefix", help="read <prefix>_<table> files")
+    parser.add_argument("--size", help="read the flights from <table>_<size>")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -67,8 +73,17 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("a job and a tables folder are required")
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see --list")
+    options = {name: getattr(args, name) for name in ("country", "manufacturer", "k", "fmt", "prefix")}
+    options["tiers"] = {"flights": args.size} if args.size else None
+    options = {name: value for name, value in options.items() if value is not None}
+    if args.fmt == "csv":
+        options["options"] = {"multiLine": "true"}
+    accepted = inspect.signature(jobs[args.job]).parameters
+    layout = {"fmt", "prefix", "tiers", "options"} if "layout" in accepted else set()
+    if unknown := options.keys() - accepted.keys() - layout:
+        parser.error(f"{args.job} does not take: {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"fleetscope-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.tables_dir)
+    result = jobs[args.job](spark, args.tables_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

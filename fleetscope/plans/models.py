@@ -121,13 +121,17 @@ def top_models_lines(top: DataFrame, label: str = "Cessna") -> DataFrame:
 # Jobs over a folder of tables ------------------------------------------------
 
 
-def _inputs(spark: SparkSession, data_dir: str):
-    src = TableSource(spark, data_dir)
+def _inputs(spark: SparkSession, data_dir: str, **layout):
+    src = TableSource(spark, data_dir, **layout)
     return src.table("flights", "tail_number"), src.table("aircrafts", "tailnum", "manufacturer", "model")
 
 
-def top_models_by_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_models_by_flights(*_inputs(spark, data_dir))
+def top_models_by_flights_job(
+    spark: SparkSession, data_dir: str, manufacturer: str = DEFAULT_MANUFACTURER, k: int = 3, **layout
+) -> DataFrame:
+    """The ``k`` model numbers of ``manufacturer`` with the most flights.
+    ``layout`` says how the tables are stored, as ``TableSource`` takes it."""
+    return top_models_by_flights(*_inputs(spark, data_dir, **layout), manufacturer=manufacturer, k=k)
 
 
 def top_models_by_flights_flown_only_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -187,8 +187,8 @@ _REGISTRY_TYPE_COLS = ("tailnum", "manufacturer", "model")
 _AIRLINE_COLS = ("carrier_code", "name", "country")
 
 
-def _inputs(spark: SparkSession, data_dir: str, flight_cols=_FLIGHT_KEYS):
-    src = TableSource(spark, data_dir)
+def _inputs(spark: SparkSession, data_dir: str, flight_cols=_FLIGHT_KEYS, **layout):
+    src = TableSource(spark, data_dir, **layout)
     return (
         src.table("flights", *flight_cols),
         src.table("airlines", *_AIRLINE_COLS),
@@ -196,9 +196,12 @@ def _inputs(spark: SparkSession, data_dir: str, flight_cols=_FLIGHT_KEYS):
     )
 
 
-def airline_top_aircraft_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    flights, airlines, aircrafts = _inputs(spark, data_dir)
-    return airline_top_aircraft(flights, airlines, aircrafts)
+def airline_top_aircraft_job(
+    spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY, k: int = 5, **layout
+) -> DataFrame:
+    """Each airline's most-flown aircraft types up to rank ``k``, for the airlines
+    of ``country``.  ``layout`` says how the tables are stored, as ``TableSource`` takes it."""
+    return airline_top_aircraft(*_inputs(spark, data_dir, **layout), country=country, k=k)
 
 
 def airline_top_aircraft_all_countries_job(spark: SparkSession, data_dir: str) -> DataFrame:

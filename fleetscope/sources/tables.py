@@ -167,10 +167,13 @@ class TableSource:
 
     ``root`` is any Hadoop-compatible folder; table ``t`` lives at
     ``{root}/{t}.parquet`` (or ``.csv``), or at ``{root}/{t}_{tier}.parquet``
-    when ``tiers`` picks a size tier for it.  ``options`` pass reader options,
-    for example a CSV ``nullValue`` that keeps empty strings apart from NULL.  CSV is read with a header and,
-    unless ``infer_schema`` is set, as text so that no extra inference pass
-    over the data runs.
+    when ``tiers`` picks a size tier for it.  With a ``prefix`` every file name
+    starts with ``{prefix}_``.  ``options`` pass reader options, for example a
+    CSV ``nullValue`` that keeps empty strings apart from NULL, or ``multiLine``
+    for quoted values with line breaks (such files are not split, so store
+    large tables as many of them).  CSV is read with a header and, unless
+    ``infer_schema`` is set, as text so that no extra inference pass over the
+    data runs.
     """
 
     def __init__(
@@ -181,6 +184,7 @@ class TableSource:
         infer_schema: bool = False,
         tiers: dict[str, str] | None = None,
         options: dict[str, str] | None = None,
+        prefix: str | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
@@ -188,13 +192,13 @@ class TableSource:
         self.infer_schema = infer_schema
         self.tiers = tiers or {}
         self.options = options or {}
+        self.prefix = prefix
 
     def path(self, table: str) -> str:
         """``{root}/{table}.{fmt}``, or ``{root}/{table}_{tier}.{fmt}`` for a
         table that comes in size tiers (such as ``flights`` in small, medium
-        and large) when a tier is chosen for it."""
-        tier = self.tiers.get(table)
-        name = f"{table}_{tier}" if tier else table
+        and large) when a tier is chosen for it, led by the prefix if any."""
+        name = "_".join(part for part in (self.prefix, table, self.tiers.get(table)) if part)
         return f"{self.root}/{name}.{self.fmt}"
 
     def read(self, table: str) -> DataFrame:

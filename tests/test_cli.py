@@ -1,3 +1,5 @@
+import pytest
+
 from fleetscope.__main__ import available_jobs, main
 
 
@@ -11,3 +13,25 @@ def test_list_names_every_job(capsys):
 def test_run_job_to_a_new_folder(spark, small_dir, scratch):
     assert main(["busiest_routes", small_dir, "--out", f"{scratch}/routes"]) == 0
     assert spark.read.parquet(f"{scratch}/routes").count() > 0
+
+
+def test_rankings_of_prefixed_csv_files_with_parameters(spark, scratch):
+    # Made-up tables with padded headers, and remarks that hold a line break.
+    files = {
+        "ops_flights_small": 'carrier_code ,remarks\t, tail_number\nAA,"late\nagain",N1\nAA,,N1\nAA,"a\r\nb",N2\nBB,,N3\n',
+        "ops_airlines": "carrier_code, name,country \nAA,Aster Air,Norway\nBB,Birch Air,Sweden\n",
+        "ops_aircrafts": "tailnum , manufacturer, model\nN1,PIPER,PA-281\nN2,PIPER,PA-344\nN3,CESSNA,172N\n",
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    layout = [scratch, "--format", "csv", "--prefix", "ops", "--size", "small", "-k", "1", "--out"]
+    assert main(["airline_top_aircraft", *layout, f"{scratch}/types", "--country", "Norway"]) == 0
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/types").collect()] == [("Aster Air", ["PIPER PA28"])]
+    assert main(["top_models_by_flights", *layout, f"{scratch}/models", "--manufacturer", "PIPER"]) == 0
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/models").collect()] == [("281", 2)]
+
+
+def test_parameters_that_a_job_does_not_take_are_errors(small_dir):
+    with pytest.raises(SystemExit):
+        main(["busiest_routes", small_dir, "--country", "Norway"])
