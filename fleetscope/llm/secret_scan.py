@@ -32,8 +32,21 @@ class Rule:
     least: int = 1
 
 
+_BREAK = r"(?:[\r\n]|\\[rn])"
+#: A private key from its first line through its last.  One that breaks off
+#: ends with its last line, or long run, of key characters.  Line breaks may be
+#: written as \n.  What has been passed is never tried again (``++``), so the
+#: search stays linear.
+_PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+    rf"|(?:(?:\s|{_BREAK})*+(?:Proc-Type|DEK-Info):(?:(?!{_BREAK}).)*+)*+"
+    rf"(?:(?:{_BREAK}|[^A-Za-z0-9-])*+[A-Za-z0-9+/=]{{20,}}+"
+    rf"|(?:[\x20\t]*+{_BREAK})++[\x20\t]*+[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:{_BREAK}|\Z)))*+)"
+)
+
 #: Assigned passwords and tokens, cloud access keys, long hexadecimal strings
-#: and headers of private keys.
+#: and private keys.
 RULES = (
     Rule(
         "assign",
@@ -44,7 +57,7 @@ RULES = (
     Rule("access", "AKIA[A-Z0-9]+", least=20),
     # A run of these characters is one match, so short ones can be passed over.
     Rule("hex", "[0-9a-f]{24,}"),
-    Rule("private_key", "-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
 )
 BASE_KINDS = ("assign", "access", "hex")
 

@@ -130,6 +130,21 @@ def test_secrets_match_plain_search(spark):
     assert len(secret_scan.trigram_query("api_?key")) == 2
 
 
+def test_private_keys_are_removed_whole(spark):
+    # Made-up keys.
+    begin, end, line = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "Ab+/" * 16
+    texts = {
+        f"a\n{begin}\n{line}\n{line}\nab==\n{end}\nz": "a\n[private_key]\nz",
+        f"a {begin}\\n{line}\\nab==\\n{end}\\n z": "a [private_key]\\n z",
+        f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES,00\n\n{line}\n  ab==\nThat was it": "[private_key]\nThat was it",
+        f"> {begin}\n> {line}\n> {line}\n> so much": "> [private_key]\n> so much",
+        f"{begin}\n{line}\n\nin between -- text\n{begin}\n{line}\n{end}": "[private_key]\n\nin between -- text\n[private_key]",
+        f"The line {begin} comes first": "The line [private_key] comes first",
+    }
+    rows = {r.doc_id: r.text for r in secret_scan.redact(table(spark, list(texts))).collect()}
+    assert [rows[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_personal_data_by_form_and_disclosing_words(spark):
     # Made-up addresses and numbers.
     texts = [f"Zorblat{'' if i else ' '} a@b.example {i}" for i in range(4)]
