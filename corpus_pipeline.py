@@ -4,8 +4,11 @@ Each stage takes what the one before it kept, as (spark, docs, folder of
 tables), and decides for good: poor documents, further copies and documents
 with benchmark passages are dropped, secrets are blotted out, and the rest is
 encoded.  ``run`` stores the result of every stage before the next one reads
-it.  Documents without a doc_id can't be judged and are dropped by the first
-stage.
+it.
+
+The first stage gives every row a number of its own, by which it is judged from
+then on.  So rows without a doc_id, or with one that others have too, stay or go
+by their own texts.
 """
 
 from __future__ import annotations
@@ -17,32 +20,43 @@ from fleetscope.llm import byte_bpe, contamination, near_duplicates, secret_scan
 from fleetscope.session import stored
 
 
+#: Column with the number of a row.
+ROW = "row_number"
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the rows' numbers in place of their doc_id."""
+    return docs.withColumn("doc_id", F.col(ROW))
+
+
 def _only(docs: DataFrame, judged: DataFrame, keep: str) -> DataFrame:
-    """The rows of ``docs`` whose doc_id has ``keep`` in all rows of ``judged``."""
-    kept = judged.groupBy("doc_id").agg(F.every(keep).alias("_keep")).where("_keep").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs`` for whose number ``judged`` has ``keep``."""
+    kept = judged.where(keep).select(F.col("doc_id").alias(ROW))
+    return docs.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier doesn't reject."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return _only(docs, text_quality.quality_scores(docs, labels), "kept")
+    """Documents that the quality classifier doesn't reject, numbered."""
+    # Numbers depend on how the rows are read, so they are given out once.
+    docs = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    by_row = docs.select("doc_id", ROW).join(labels, "doc_id").select(F.col(ROW).alias("doc_id"), "quality")
+    return _only(docs, text_quality.quality_scores(_by_row(docs), by_row), "kept")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates.
-
-    Rows that repeat a doc_id stay only if none of them is another's copy; of
-    rows that are equal throughout, one is looked at.
-    """
-    docs = docs.distinct()
-    return _only(docs, near_duplicates.near_duplicates(docs), "kept")
+    """One document of each group of near duplicates: the smallest doc_id."""
+    groups = near_duplicates.near_duplicates(_by_row(docs)).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min_by(ROW, F.struct(F.col("doc_id").isNull(), "doc_id", ROW))
+    kept = docs.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(first.alias("doc_id"))
+    return _only(docs, kept.withColumn("kept", F.lit(True)), "kept")
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of which benchmark passages aren't a notable part."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return _only(docs, contamination.contamination(docs, benchmark).withColumn("clean", ~F.col("contaminated")), "clean")
+    judged = contamination.contamination(_by_row(docs), benchmark)
+    return _only(docs, judged.withColumn("clean", ~F.col("contaminated")), "clean")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetscope.llm import (
     byte_bpe,
     contamination,
@@ -189,3 +190,14 @@ def test_quality_on_held_out_documents(spark):
     rows = text_quality.quality_scores(docs, labels).where("doc_id >= 200").collect()
     assert all(r.kept == (r.doc_id % 3 > 0) for r in rows)
     assert text_quality.quality_scores(docs, labels.limit(0)).where("kept").count() == 301
+
+
+def test_pipeline_judges_rows_by_their_own_text(spark, scratch):
+    item, copied = random_text(0), random_text(1)
+    rows = [(None, copied), (None, random_text(2)), (1, item), (1, random_text(3)), (2, copied), (2, random_text(4)), (None, item)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    ids = [r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()]
+    assert sorted(ids, key=str) == [1, 2, 2, None]
