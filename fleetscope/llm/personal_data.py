@@ -113,7 +113,7 @@ def disclosing_words(found: DataFrame, texts: DataFrame) -> DataFrame:
     """text_key, start and end of the words that reveal what they stand by.
 
     ``found`` has text_key, text and found for texts with personal data,
-    ``texts`` column text for the whole corpus.
+    ``texts`` column text for the whole corpus, each different text once.
     """
     near = found.select("text_key", "text", F.explode("found").alias("of")).select(
         "text_key",
@@ -144,7 +144,7 @@ def disclosing_words(found: DataFrame, texts: DataFrame) -> DataFrame:
         .agg(F.count("text_key").alias("n_together"))
         .where(F.col("n_together") >= SUPPORT)
     )
-    # Every text of the corpus counts, whether it has personal data or not.
+    # Every different text counts, whether it has personal data or not.
     everywhere = (
         texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word"))
         .groupBy("word")
@@ -170,7 +170,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = stored(found.withColumn("text", F.when(F.size("found") > 0, F.col("text"))), "personal_data")
     some = found.where(F.col("text_key").isNotNull()).dropDuplicates(["text_key"])
     disclosing = (
-        disclosing_words(some, texts)
+        disclosing_words(some, texts.select("text").distinct())
         .groupBy("text_key")
         .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("disclosing"))
     )

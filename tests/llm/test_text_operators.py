@@ -158,6 +158,17 @@ def test_personal_data_by_form_and_disclosing_words(spark):
     assert [(s.start, s.end) for s in rows[1].disclosing] == [(0, 7)]
 
 
+def marked_words(docs):
+    found = personal_data.find_personal_data(docs).join(docs.distinct(), "doc_id").collect()
+    return {r.doc_id: [r.text[s.start : s.end] for s in r.disclosing if not r.text[s.start : s.end].isdigit()] for r in found}
+
+
+def test_copies_do_not_hide_disclosing_words(spark):
+    # Made-up names and addresses.
+    texts = [f"Zorblat a@b.example {i}" for i in range(3)] * 3 + [random_text(i) for i in range(30)]
+    assert [marked_words(table(spark, texts))[i] for i in range(9)] == [["Zorblat"]] * 9
+
+
 def test_url_rules(spark):
     urls = [None, "x", "HTTP://A.Example.COM/en/x?y", "http://www.example.com/en/", "http://com", "http://a.net/fr/#"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
