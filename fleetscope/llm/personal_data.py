@@ -3,7 +3,8 @@
 Addresses and numbers are found by their form.  Around them stand words that
 may reveal the same person elsewhere: the corpus tells how often a word comes
 with one particular value.  If that value can be told from the word, the word
-is disclosing and is marked too, so that both can be generalised or removed.
+is disclosing and is marked wherever it stands, so that both can be generalised
+or removed.
 
 Everything is built from Spark's own functions.  Patterns give back nothing
 they have taken (``++``), which keeps very long matches off the stack.
@@ -27,14 +28,16 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _IP = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
-_WORD = r"[\p{L}\p{N}]++"
+_LETTER = r"[\p{L}\p{N}]"
 
-#: Characters on either side of personal data in which words are considered.
+#: Characters on either side of personal data from whose words is learned.
 CONTEXT = 60
 #: Different texts in which a word must come with the same value.
 SUPPORT = 3
 #: Share of a word's texts that must hold the value.
 DISCLOSURE = 0.5
+#: Frequent words that are left out early when disclosing words are looked up.
+USUAL = 2000
 
 
 def _digits(text: Column) -> Column:
@@ -59,12 +62,12 @@ def _valid(kind: str, match: Column) -> Column:
     }[kind]
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: Column) -> Column:
     """All matches as structs of start, end (in characters) and value.
 
     The texts between matches tell where each of them stands.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     between = F.split(text, pattern, -1)
     none = F.array().cast("array<struct<start: long, end: long, value: string>>")
     spans = F.aggregate(
@@ -85,7 +88,7 @@ def _matches(text: Column, pattern: str) -> Column:
         ),
         lambda done: done["spans"],
     )
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    return F.when(F.regexp_like(text, pattern), spans).otherwise(none)
 
 
 def find_by_form(docs: DataFrame) -> DataFrame:
@@ -93,7 +96,7 @@ def find_by_form(docs: DataFrame) -> DataFrame:
     end, kind and value, sorted by start and then by kind."""
 
     def spans(order: int, kind: str) -> Column:
-        valid = F.filter(_matches(F.col("text"), PATTERNS[kind]), lambda m: _valid(kind, m["value"]))
+        valid = F.filter(_matches(F.col("text"), F.lit(PATTERNS[kind])), lambda m: _valid(kind, m["value"]))
         return F.transform(
             valid,
             lambda m: F.struct(
@@ -109,73 +112,119 @@ def find_by_form(docs: DataFrame) -> DataFrame:
     return docs.withColumn("found", F.array_sort(F.concat(*kinds)))
 
 
-def disclosing_words(found: DataFrame, texts: DataFrame) -> DataFrame:
-    """text_key, start and end of the words that reveal what they stand by.
+def _words(text: Column) -> Column:
+    """The different words of a text, as they are written."""
+    return F.array_remove(F.array_distinct(F.split(text, r"[^\p{L}\p{N}]+")), "")
 
-    ``found`` has text_key, text and found for texts with personal data,
-    ``texts`` column text for the whole corpus, each different text once.
+
+def _lower(words: Column) -> Column:
+    return F.array_distinct(F.transform(words, F.lower))
+
+
+def disclosing_words(texts: DataFrame) -> DataFrame:
+    """text_key and words: the disclosing words of each text that has any.
+
+    ``texts`` has text_key, text and found for every different text.  All
+    counts are of different texts.
     """
-    near = found.select("text_key", "text", F.explode("found").alias("of")).select(
-        "text_key",
-        F.concat_ws(":", "of.kind", "of.value").alias("entity"),
-        F.explode(
-            F.array(
-                F.struct(F.greatest(F.col("of.start") - CONTEXT, F.lit(0)).alias("at"), F.col("of.start").alias("to")),
-                F.struct(F.col("of.end").alias("at"), (F.col("of.end") + CONTEXT).alias("to")),
-            )
-        ).alias("part"),
-        "text",
+    start, end = F.col("of.start"), F.col("of.end")
+    size = F.lit(CONTEXT + 1)
+    # One character more tells whether the outermost word is whole.
+    before = F.substring("text", F.greatest(start - CONTEXT, F.lit(1)).cast("int"), F.least(start, size).cast("int"))
+    before = F.when(start > CONTEXT, F.regexp_replace(before, f"^{_LETTER}+", "")).otherwise(before)
+    after = F.substring("text", (end + 1).cast("int"), size)
+    after = F.when(F.length(after) > CONTEXT, F.regexp_replace(after, f"{_LETTER}+$", "")).otherwise(after)
+    near = (
+        texts.where(F.size("found") > 0)
+        .select("text_key", "text", F.explode("found").alias("of"))
+        .select("text_key", F.concat_ws(":", "of.kind", "of.value").alias("entity"), _words(F.concat_ws(" ", before, after)).alias("words"))
+        .groupBy("entity", "text_key")
+        .agg(_lower(F.flatten(F.collect_list("words"))).alias("words"))
     )
-    part = F.substring("text", (F.col("part.at") + 1).cast("int"), (F.col("part.to") - F.col("part.at")).cast("int"))
-    words = stored(
-        near.select("text_key", "entity", "part.at", F.explode(_matches(part, _WORD)).alias("word")).select(
-            "text_key",
-            "entity",
-            F.lower("word.value").alias("word"),
-            (F.col("at") + F.col("word.start")).alias("start"),
-            (F.col("at") + F.col("word.end")).alias("end"),
-        ),
-        "words_near_personal_data",
+    near = stored(near, "words_near_personal_data")
+    together = near.select("entity", F.explode("words").alias("word")).groupBy("entity", "word").agg(F.count("*").alias("n_together"))
+    everywhere = stored(
+        texts.select(F.explode(_lower(_words(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word")),
+        "word_counts",
     )
-    together = (
-        words.select("entity", "word", "text_key")
-        .distinct()
-        .groupBy("entity", "word")
-        .agg(F.count("text_key").alias("n_together"))
-        .where(F.col("n_together") >= SUPPORT)
+    revealing = stored(
+        together.where(F.col("n_together") >= SUPPORT)
+        .join(everywhere, "word")
+        .where(F.col("n_together") >= DISCLOSURE * F.col("n_word"))
+        .select("word")
+        .distinct(),
+        "disclosing_words",
     )
-    # Every different text counts, whether it has personal data or not.
-    everywhere = (
-        texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= SUPPORT)
+    # Most words of a text are among the usual ones and needn't be looked up.
+    usual = everywhere.join(revealing, "word", "left_anti").orderBy(F.desc("n_word"), "word").limit(USUAL).collect()
+    return (
+        texts.select("text_key", F.explode(_words(F.col("text"))).alias("written"))
+        .withColumn("word", F.lower("written"))
+        .where(~F.col("word").isin([row.word for row in usual]))
+        .join(revealing, "word")
+        .groupBy("text_key")
+        .agg(F.collect_list("written").alias("words"))
+    )
+
+
+def _text_key() -> Column:
+    text = F.coalesce("text", F.lit(""))
+    return F.struct(F.xxhash64(text), F.length(text), F.crc32(text.cast("binary"))).cast("string")
+
+
+def _marked(docs: DataFrame) -> DataFrame:
+    """text_key, text, found and disclosing of every different text."""
+    texts = docs.select(_text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = stored(find_by_form(texts.dropDuplicates(["text_key"])), "personal_data")
+    pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), F.array_join("words", "|"), F.lit(f")(?!{_LETTER})"))
+    spans = F.transform(_matches(F.col("text"), pattern), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")))
+    none = F.array().cast("array<struct<start: long, end: long>>")
+    return texts.join(disclosing_words(texts), "text_key", "left").select(
+        "text_key", "text", "found", F.when(F.col("words").isNotNull(), spans).otherwise(none).alias("disclosing")
     )
-    revealing = together.join(everywhere, "word").where(F.col("n_together") >= DISCLOSURE * F.col("n_texts"))
-    return words.join(revealing.select("entity", "word"), ["entity", "word"]).select("text_key", "start", "end").distinct()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """The personal data of every document: doc_id, found and disclosing.
 
     ``docs`` has doc_id and text; other columns are ignored.  ``found`` holds
-    e-mail addresses, IP addresses, card and phone numbers, ``disclosing`` the
-    words near them that reveal them, both as structs with start and end in
-    characters, the end exclusive.  There is a row for each row of ``docs``.
-    Null texts count as empty; equal texts have equal results.
+    e-mail addresses, IP addresses, card and phone numbers, ``disclosing`` all
+    words that reveal such a value of any document, both as structs with start
+    and end in characters, the end exclusive.  There is a row for each row of
+    ``docs``.  Null texts count as empty; equal texts have equal results.
     """
-    key = F.struct(F.xxhash64("text"), F.length("text"), F.crc32(F.col("text").cast("binary")))
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = find_by_form(texts).withColumn("text_key", F.when(F.size("found") > 0, key.cast("string")))
-    found = stored(found.withColumn("text", F.when(F.size("found") > 0, F.col("text"))), "personal_data")
-    some = found.where(F.col("text_key").isNotNull()).dropDuplicates(["text_key"])
-    disclosing = (
-        disclosing_words(some, texts.select("text").distinct())
-        .groupBy("text_key")
-        .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("disclosing"))
+    marked = _marked(docs).select("text_key", "found", "disclosing")
+    return docs.select("doc_id", _text_key().alias("text_key")).join(marked, "text_key", "left").drop("text_key")
+
+
+def generalise(docs: DataFrame, remove: bool = False) -> DataFrame:
+    """``docs`` with personal data and disclosing words in ``text`` replaced.
+
+    Each is replaced by its kind in brackets (``[email]``, ``[word]``), or by
+    nothing with ``remove``.  Where they overlap, one mark stands for what they
+    cover together.  Null texts stay null.
+    """
+    span = lambda s, kind: F.struct(s["start"].alias("start"), s["end"].alias("end"), kind.alias("kind"))
+    spans = F.array_sort(
+        F.concat(F.transform("found", lambda s: span(s, s["kind"])), F.transform("disclosing", lambda s: span(s, F.lit("word"))))
+    )
+    part = lambda start, end: F.substring("text", (start + 1).cast("int"), (end - start).cast("int"))
+    mark = lambda s: F.lit("") if remove else F.concat(F.lit("["), s["kind"], F.lit("]"))
+    clean = F.aggregate(
+        spans,
+        F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at")),
+        lambda a, s: F.struct(
+            F.when(s["start"] >= a["at"], F.concat(a["done"], part(a["at"], s["start"]), mark(s))).otherwise(a["done"]).alias("done"),
+            F.greatest(a["at"], s["end"]).alias("at"),
+        ),
+        lambda a: F.concat(a["done"], part(a["at"], F.length("text").cast("long"))),
     )
-    return found.join(disclosing, "text_key", "left").select(
-        "doc_id", "found", F.coalesce("disclosing", F.array().cast("array<struct<start: long, end: long>>")).alias("disclosing")
+    replaced = _marked(docs).where((F.size("found") > 0) | (F.size("disclosing") > 0)).select("text_key", clean.alias("_clean"))
+    return (
+        docs.withColumn("text_key", _text_key())
+        .join(replaced, "text_key", "left")
+        .withColumn("text", F.coalesce("_clean", "text"))
+        .select(docs.columns)
     )
 
 

@@ -169,6 +169,18 @@ def test_copies_do_not_hide_disclosing_words(spark):
     assert [marked_words(table(spark, texts))[i] for i in range(9)] == [["Zorblat"]] * 9
 
 
+def test_disclosing_words_are_marked_everywhere_and_replaced(spark):
+    # Made-up names and addresses.
+    texts = [f"Zorblat a@b.example {i} {'w1 ' * 50} zorblat" for i in range(3)]
+    texts += ["w3 ZORBLAT w5", "Zorblatter"] + [random_text(i) for i in range(100)]
+    docs = table(spark, texts)
+    marked = marked_words(docs)
+    assert [marked[i] for i in range(5)] == [["Zorblat", "zorblat"]] * 3 + [["ZORBLAT"], []]
+    assert not any(marked[i] for i in range(5, len(texts)))
+    assert {r.doc_id: r.text for r in personal_data.generalise(docs).collect()}[3] == "w3 [word] w5"
+    assert {r.doc_id: r.text for r in personal_data.generalise(docs, remove=True).collect()}[3] == "w3  w5"
+
+
 def test_url_rules(spark):
     urls = [None, "x", "HTTP://A.Example.COM/en/x?y", "http://www.example.com/en/", "http://com", "http://a.net/fr/#"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
