@@ -2,9 +2,9 @@
 
 Addresses and numbers are found by their form.  Around them stand words that
 may reveal the same person elsewhere: the corpus tells how often a word comes
-with one particular value.  If that value can be told from the word, the word
-is disclosing and is marked wherever it stands, so that both can be generalised
-or removed.
+with one particular value.  If most of what there is to know about that value
+can be told from the word, the word is disclosing.  It is marked wherever it
+stands, so that both can be generalised or removed.
 
 Everything is built from Spark's own functions.  Patterns give back nothing
 they have taken (``++``), which keeps very long matches off the stack.
@@ -32,10 +32,11 @@ _LETTER = r"[\p{L}\p{N}]"
 
 #: Characters on either side of personal data from whose words is learned.
 CONTEXT = 60
-#: Different texts in which a word must come with the same value.
-SUPPORT = 3
-#: Share of a word's texts that must hold the value.
-DISCLOSURE = 0.5
+#: Texts without the value that are added to those of every word, so that a
+#: word seen once tells less than one seen often.
+SMOOTHING = 1
+#: Share of a value's information that a disclosing word gives.
+DISCLOSURE = 0.7
 #: Frequent words that are left out early when disclosing words are looked up.
 USUAL = 2000
 
@@ -125,7 +126,10 @@ def disclosing_words(texts: DataFrame) -> DataFrame:
     """text_key and words: the disclosing words of each text that has any.
 
     ``texts`` has text_key, text and found for every different text.  All
-    counts are of different texts.
+    counts are of different texts.  A word discloses a value if their pointwise
+    mutual information is at least ``DISCLOSURE`` of the value's information.
+    Any word near a value comes with it once; a word that also stands elsewhere
+    must do so more often, by the square root of its texts.
     """
     start, end = F.col("of.start"), F.col("of.end")
     size = F.lit(CONTEXT + 1)
@@ -142,15 +146,19 @@ def disclosing_words(texts: DataFrame) -> DataFrame:
         .agg(_lower(F.flatten(F.collect_list("words"))).alias("words"))
     )
     near = stored(near, "words_near_personal_data")
+    values = near.groupBy("entity").agg(F.count("*").alias("n_value"))
     together = near.select("entity", F.explode("words").alias("word")).groupBy("entity", "word").agg(F.count("*").alias("n_together"))
     everywhere = stored(
         texts.select(F.explode(_lower(_words(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word")),
         "word_counts",
     )
+    chance = F.col("n_value") / texts.count()
+    share = (F.col("n_together") + SMOOTHING * chance) / (F.col("n_word") + SMOOTHING)
     revealing = stored(
-        together.where(F.col("n_together") >= SUPPORT)
+        together.join(values, "entity")
         .join(everywhere, "word")
-        .where(F.col("n_together") >= DISCLOSURE * F.col("n_word"))
+        .where((chance < 1) & (F.log(share / chance) >= -DISCLOSURE * F.log(chance)))
+        .where(F.col("n_together") * F.col("n_together") >= F.col("n_word"))
         .select("word")
         .distinct(),
         "disclosing_words",

@@ -181,6 +181,15 @@ def test_disclosing_words_are_marked_everywhere_and_replaced(spark):
     assert {r.doc_id: r.text for r in personal_data.generalise(docs, remove=True).collect()}[3] == "w3  w5"
 
 
+def test_words_with_a_value_in_one_or_two_texts_disclose_it(spark):
+    # Made-up names and addresses.
+    texts = ["Quuxly c@d.example w1 w2", "w2 Quuxly, w4", "w1 Quuxly c@d.example", "Solozip e@f.example", "Once g@h.example", "once"]
+    texts += [f"w1 w2 w4 {random_text(i)}" for i in range(100)]
+    marked = marked_words(table(spark, texts))
+    assert [marked[i] for i in range(6)] == [["Quuxly"]] * 3 + [["Solozip"], [], []]
+    assert not any(marked[i] for i in range(6, len(texts)))
+
+
 def test_url_rules(spark):
     urls = [None, "x", "HTTP://A.Example.COM/en/x?y", "http://www.example.com/en/", "http://com", "http://a.net/fr/#"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
