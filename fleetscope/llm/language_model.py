@@ -5,21 +5,22 @@ context takes its share of that context's count; otherwise the context's
 escape probability is paid and the next shorter context decides among the
 bytes that were not excluded, those the longer context had already offered.
 
-Every training text is counted.  A node of the trie is kept if it holds more
-than one ``max_nodes``-th of all counted bytes, so an order has at most
-``max_nodes`` nodes however large the corpus is, and the model may be sent to
-every executor.  What is cut goes to the escape probabilities, so the model
-stays a probability distribution over texts.
+Every context of the training texts is kept.  The model therefore grows with
+them and is never in one place: contexts that end alike are brought together
+with the distinct byte sequences that they score, and the scores return to the
+texts in blocks.  Only the shortest contexts are sent to every executor.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,13 @@ from fleetscope.session import stored
 
 #: Longest context in bytes.  A context and its next byte fit one long.
 ORDER = 5
-MAX_NODES = 1 << 20
+#: Contexts shorter than this are sent to every executor; longer ones are
+#: dealt out by their last ``SHARED`` bytes.
+SHARED = 3
+#: Bytes of text whose scores are looked up together.
+BLOCK_BYTES = 32 << 20
+#: Byte sequences that are scored at once, about.
+DEALT = 1 << 20
 #: Stands before and after a text; no UTF-8 text holds this byte.
 EDGE = b"\xff"
 #: Positions looked up at once; bounds a task's memory for texts of any length.
@@ -61,19 +68,6 @@ def _chunks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.concatenate(owners), np.concatenate(parts)
 
 
-def _batches(column: pa.Array) -> Iterator[list[bytes]]:
-    """The texts of an Arrow column in lists of about a chunk."""
-    held, size = [], 0
-    for value in column:
-        held.append(value.as_py() or b"")
-        size += len(held[-1])
-        if size >= CHUNK:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
-
-
 @dataclass
 class Level:
     """The trie's nodes of one order, by key, with log10 probabilities.
@@ -115,11 +109,13 @@ def log_probability(levels: list[Level], keys: np.ndarray) -> np.ndarray:
     return score
 
 
-def build_levels(order: np.ndarray, keys: np.ndarray, n: np.ndarray, total: np.ndarray) -> list[Level]:
+def build_levels(
+    order: np.ndarray, keys: np.ndarray, n: np.ndarray, total: np.ndarray, shorter: list[Level] | None = None
+) -> list[Level]:
     """The model from its nodes: each key's count ``n`` and the ``total``
-    count of its context."""
-    levels: list[Level] = []
-    for k in range(int(order.max(initial=-1)) + 1):
+    count of its context.  ``shorter`` has the levels that exist already."""
+    levels = list(shorter or [])
+    for k in range(len(levels), int(order.max(initial=-1)) + 1):
         mine = np.flatnonzero(order == k)
         mine = mine[np.argsort(keys[mine])]
         key = keys[mine]
@@ -138,55 +134,112 @@ def build_levels(order: np.ndarray, keys: np.ndarray, n: np.ndarray, total: np.n
     return levels
 
 
-def train(texts: DataFrame, max_nodes: int = MAX_NODES) -> list[Level]:
-    """The model learned from column ``text`` (binary) of all rows."""
+def _levels(keys: np.ndarray, n: np.ndarray, orders: range, shorter: list[Level] | None = None) -> list[Level]:
+    """``shorter`` and the levels of ``orders``, from counted byte sequences."""
+    nodes = []
+    for k in orders:
+        key, place = np.unique(keys[n > 0] & ((1 << 8 * (k + 1)) - 1), return_inverse=True)
+        times = np.bincount(place, n[n > 0], len(key))
+        _, context = np.unique(key >> 8, return_inverse=True)
+        nodes.append((np.full(len(key), k), key, times, np.bincount(context, times)[context]))
+    return build_levels(*map(np.concatenate, zip(*nodes)), shorter)
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = n = np.zeros(0, np.int64)
+def _in_blocks(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``block``, the number of a group of neighbours, stored."""
+    at = texts.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, size = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            for held in _batches(batch.column(0)):
-                for _, keys in _chunks(held):
-                    more, times = np.unique(keys, return_counts=True)
-                    key, place = np.unique(np.concatenate([key, more]), return_inverse=True)
-                    n = np.bincount(place, np.concatenate([n, times])).astype(np.int64)
-                    if len(key) > CHUNK:
-                        yield pa.record_batch({"key": key, "n": n})
-                        key = n = np.zeros(0, np.int64)
-        yield pa.record_batch({"key": key, "n": n})
-
-    longest = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    by_order = longest.select(
-        "n", F.posexplode(F.array(*[F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1) for k in range(ORDER + 1)]))
-    )
-    counts = by_order.groupBy(F.col("pos").alias("depth"), F.col("col").alias("key")).agg(F.sum("n").alias("n"))
-    # A context has at most 256 next bytes, so no window is large.
-    context = Window.partitionBy("depth", F.shiftright("key", 8))
-    nodes = stored(
-        counts.select("depth", "key", "n", F.sum("n").over(context).alias("total")), "byte_contexts"
-    )
-    seen = nodes.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    kept = nodes.where(F.col("n") > seen / max_nodes).toArrow()
-    return build_levels(*(kept[c].to_numpy() for c in ("depth", "key", "n", "total")))
+            blocks = []
+            for text in batch.column(at):
+                blocks.append(number)
+                size += len(text.as_py() or b"")
+                if size >= BLOCK_BYTES:
+                    number, size = number + 1, 0
+            yield batch.append_column("block", pa.array(blocks, pa.int64()))
+
+    return stored(texts.mapInArrow(run, texts.withColumn("block", F.lit(0).cast("long")).schema), "text_blocks")
 
 
-def score_texts(docs: DataFrame, levels: list[Level]) -> DataFrame:
-    """``docs`` with ``score``, the log10 probability of ``text`` (binary)."""
-    model = docs.sparkSession.sparkContext.broadcast(levels)
-    at = docs.columns.index("text")
+def _sequences(texts: DataFrame) -> DataFrame:
+    """(block, key, n): the byte sequences of each block, with the number of
+    times that counted texts have them.  A sequence may have several rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, key, n = None, np.zeros(0, np.int64), np.zeros(0, np.int64)
+        held = lambda: pa.record_batch({"block": np.full(len(key), block), "key": key, "n": n})
         for batch in batches:
-            scores = [np.zeros(0)]
-            for held in _batches(batch.column(at)):
-                total = np.zeros(len(held))
-                for owner, keys in _chunks(held):
-                    # Most byte sequences repeat, so each is looked up once.
-                    distinct, place = np.unique(keys, return_inverse=True)
-                    total += np.bincount(owner, log_probability(model.value, distinct)[place], len(held))
-                scores.append(total)
-            yield batch.append_column("score", pa.array(np.concatenate(scores)))
+            owners, counted = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+            for number in np.unique(owners):
+                if number != block:
+                    if len(key):
+                        yield held()
+                    block, key, n = number, np.zeros(0, np.int64), np.zeros(0, np.int64)
+                mine = np.flatnonzero(owners == number)
+                weight = counted[mine].astype(np.int64)
+                for owner, keys in _chunks([batch.column(2)[int(i)].as_py() or b"" for i in mine]):
+                    more, place = np.unique(keys, return_inverse=True)
+                    times = np.bincount(place, weight[owner], len(more))
+                    key, place = np.unique(np.concatenate([key, more]), return_inverse=True)
+                    n = np.bincount(place, np.concatenate([n, times]), len(key)).astype(np.int64)
+        if len(key):
+            yield held()
+
+    return stored(texts.select("block", "counted", "text").mapInArrow(run, "block long, key long, n long"), "byte_sequences")
+
+
+def score_texts(texts: DataFrame) -> DataFrame:
+    """doc_id, counted, score and text of every row of ``texts``.
 
-    return docs.mapInArrow(run, docs.withColumn("score", F.lit(0.0)).schema)
+    ``score`` is the log10 probability of ``text`` (binary) under the model
+    learned from all rows with ``counted``.
+    """
+    texts = _in_blocks(texts.select("doc_id", "counted", "text"))
+    sequences = _sequences(texts)
+    ends = F.col("key").bitwiseAND((1 << 8 * SHARED) - 1).alias("key")
+    short = sequences.where("n > 0").groupBy(ends).agg(F.sum("n").alias("n")).toArrow()
+    shared = texts.sparkSession.sparkContext.broadcast(
+        _levels(short["key"].to_numpy(), short["n"].to_numpy(), range(SHARED))
+    )
+
+    def score(table: pa.Table) -> pa.Table:
+        block = table["block"].to_numpy()
+        keys, place = np.unique(table["key"].to_numpy(), return_inverse=True)
+        n = np.bincount(place, table["n"].to_numpy(), len(keys))
+        scores = log_probability(_levels(keys, n, range(SHARED, ORDER + 1), shared.value), keys)
+        order = np.lexsort((place, block))
+        owners, starts = np.unique(block[order], return_index=True)
+        parts = [place[part] for part in np.split(order, starts[1:])]
+        return pa.table(
+            {
+                "block": owners,
+                "keys": pa.array([zlib.compress(np.diff(keys[p], prepend=0).tobytes(), 1) for p in parts], pa.binary()),
+                "scores": pa.array([zlib.compress(scores[p].tobytes(), 1) for p in parts], pa.binary()),
+            }
+        )
+
+    def add_up(left: pa.Table, right: pa.Table) -> pa.Table:
+        keys = [np.cumsum(np.frombuffer(zlib.decompress(k), np.int64)) for k in right["keys"].to_pylist()]
+        scores = [np.frombuffer(zlib.decompress(s)) for s in right["scores"].to_pylist()]
+        keys, first = np.unique(np.concatenate(keys), return_index=True)
+        scores = np.concatenate(scores)[first]
+        held = [text.as_py() or b"" for text in left["text"]]
+        total = np.zeros(len(held))
+        for owner, wanted in _chunks(held):
+            total += np.bincount(owner, scores[np.searchsorted(keys, wanted)], len(held))
+        return pa.table({"doc_id": left["doc_id"], "counted": left["counted"], "score": total, "text": left["text"]})
+
+    # Contexts with equal last bytes need each other and stay together.
+    context = F.shiftright("key", 8).bitwiseAND((1 << 8 * SHARED) - 1)
+    group = F.pmod(F.xxhash64(context), F.lit(sequences.count() // DEALT + 12))
+    scores = sequences.groupBy(group.alias("group")).applyInArrow(score, "block long, keys binary, scores binary")
+    return (
+        texts.groupBy("block")
+        .cogroup(scores.groupBy("block"))
+        .applyInArrow(add_up, "doc_id long, counted boolean, score double, text binary")
+    )
 
 
 def _tokens(text: bytes) -> list[bytes]:
@@ -194,7 +247,7 @@ def _tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), b""]
 
 
-def language_model_scores(docs: DataFrame, held_out: Column, max_nodes: int = MAX_NODES) -> DataFrame:
+def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     """Scores of every text under the byte-context model and a word baseline.
 
     ``docs`` has doc_id (long, unique or not) and text; other columns are
@@ -213,8 +266,7 @@ def language_model_scores(docs: DataFrame, held_out: Column, max_nodes: int = MA
         (~F.coalesce(held_out, F.lit(False))).alias("counted"),
         F.col("text").cast("binary").alias("text"),
     )
-    levels = train(texts.where("counted"), max_nodes)
-    blocks = word_blocks.pack(score_texts(texts, levels), _tokens, "word_frequencies")
+    blocks = word_blocks.pack(score_texts(texts), _tokens, "word_frequencies")
     word = Window.partitionBy("word")
     counts = stored(
         word_blocks.words(blocks).select(

@@ -85,6 +85,20 @@ def test_language_model_is_a_distribution_and_prefers_known_text(spark):
     assert (10 ** language_model.log_probability(levels[:4], every)).sum() == pytest.approx(1)
 
 
+def test_language_model_keeps_contexts_seen_once(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1 << 20)
+    filler = random_text(0, 1 << 18)
+    docs = table(spark, [filler] * 3 + ["zqxjkv", "zqxjkv", "vkjxqz"])
+    rows = {r.doc_id: r for r in language_model.language_model_scores(docs, F.col("doc_id") >= 4).collect()}
+    data = [t.encode() for t in [filler] * 3 + ["zqxjkv"]]
+    keys, n = np.unique(np.concatenate([k for _, k in language_model._chunks(data)]), return_counts=True)
+    levels = language_model._levels(keys, n, range(language_model.ORDER + 1))
+    for i, text in ((3, b"zqxjkv"), (4, b"zqxjkv"), (5, b"vkjxqz")):
+        (_, wanted), = language_model._chunks([text])
+        assert rows[i].score == pytest.approx(language_model.log_probability(levels, wanted).sum())
+    assert rows[4].score > rows[5].score + 5
+
+
 @pytest.mark.parametrize("group", [4, 512])
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, group):
     monkeypatch.setattr(near_duplicates, "GROUP", group)
