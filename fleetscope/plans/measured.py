@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from fleetscope.plans.rankings import airline_top_aircraft_job
 from fleetscope.plans.runmetrics import METRIC_SUMS, stage_metrics
 from fleetscope.session import run_folder
-from fleetscope.sources.eventlog import JOB_START, read_event_log_files, task_table, valid_events
+from fleetscope.sources.eventlog import JOB_START, event_table, read_event_log_files, task_table, with_fields
 
 MEASURE_COLUMNS = (
     "run_id string, stage_id bigint, n_tasks bigint, n_failed_tasks bigint, "
@@ -50,13 +50,11 @@ def _run_stages_from_log(spark: SparkSession, log: str, group: str, jobs: list[i
     start event has been written; an error if they do not appear in time."""
     deadline = time.time() + _WAIT_SECONDS
     while True:
-        lines = read_event_log_files(spark, log)
-        starts = valid_events(
-            lines,
-            F.col("e.`Job ID`").alias("job_id"),
+        events = event_table(read_event_log_files(spark, log)).where(F.col("event") == JOB_START)
+        starts = with_fields(events).select(
+            "job_id",
             F.col("e.`Stage IDs`").alias("stage_ids"),
             F.col("e.Properties").getItem("spark.jobGroup.id").alias("group"),
-            events=(JOB_START,),
         ).where(F.col("group") == F.lit(group))
         seen = {r.job_id for r in starts.select("job_id").collect()}
         if set(jobs) <= seen:
@@ -80,7 +78,7 @@ def _from_event_log(spark: SparkSession, log: str, group: str, jobs: list[int],
                 expected += s.numCompletedTasks + s.numFailedTasks
     deadline = time.time() + _WAIT_SECONDS
     while True:
-        tasks = task_table(read_event_log_files(spark, log)).join(
+        tasks = task_table(event_table(read_event_log_files(spark, log))).join(
             F.broadcast(stages), "stage_id"
         ).withColumn("app_id", F.lit(run_id))
         if tasks.count() >= expected:

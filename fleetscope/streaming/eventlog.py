@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope.plans.runmetrics import DEFAULT_BEGIN_MS, DEFAULT_END_MS, METRIC_SUMS, REPORT_COLUMNS
-from fleetscope.sources.eventlog import TASK_END, parse_events, task_fields
+from fleetscope.sources.eventlog import TASK_END, judge_lines, task_fields, with_fields
 from fleetscope.sources.published import PublishedResult
 from fleetscope.sources.tables import LISTENER_EVENTS_SCHEMA
 
@@ -40,9 +40,8 @@ def stage_metrics_stream(
     A repeated line is recognised however late it arrives, which keeps one
     state entry per task line; use the RocksDB state store for long streams.
     """
-    parsed = parse_events(lines)
     tasks = (
-        parsed.where(F.col("valid") & (F.col("e.Event") == F.lit(TASK_END)))
+        with_fields(judge_lines(lines).where(F.col("event") == TASK_END))
         .select("app_id", "line_no", *task_fields())
         .where((F.col("finish_ms") >= F.lit(begin_ms)) & (F.col("finish_ms") < F.lit(end_ms)))
     )
