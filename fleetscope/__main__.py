@@ -15,6 +15,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetscope.sources.tables import EXACT_CSV
+
 _MODULES = (
     "fleetscope.plans.rankings",
     "fleetscope.plans.models",
@@ -24,6 +26,11 @@ _MODULES = (
     "fleetscope.plans.runmetrics",
     "fleetscope.plans.measured",
     "fleetscope.plans.approx",
+    "fleetscope.plans.conformed",
+    "fleetscope.plans.aircraft_history",
+    "fleetscope.plans.airport_network",
+    "fleetscope.plans.forecast",
+    "fleetscope.plans.datasets",
     "fleetscope.plans.steps",
     "fleetscope.streaming.jobs",
 )
@@ -59,6 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--country", help="country whose airlines are ranked")
     parser.add_argument("--manufacturer", help="manufacturer whose models are ranked")
     parser.add_argument("-k", type=int, help="ranks to return")
+    parser.add_argument("--models-k", type=int, help="models to return, where a job also ranks airlines")
     parser.add_argument("--format", dest="fmt", help="csv or parquet (default)")
     parser.add_argument("--prefix", help="read <prefix>_<table> files")
     parser.add_argument("--size", help="read the flights from <table>_<size>")
@@ -73,11 +81,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("a job and a tables folder are required")
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see --list")
-    options = {name: getattr(args, name) for name in ("country", "manufacturer", "k", "fmt", "prefix")}
+    options = {name: getattr(args, name) for name in ("country", "manufacturer", "k", "models_k", "fmt", "prefix")}
     options["tiers"] = {"flights": args.size} if args.size else None
     options = {name: value for name, value in options.items() if value is not None}
     if args.fmt == "csv":
-        options["options"] = {"multiLine": "true"}
+        options["options"] = EXACT_CSV
     accepted = inspect.signature(jobs[args.job]).parameters
     layout = {"fmt", "prefix", "tiers", "options"} if "layout" in accepted else set()
     if unknown := options.keys() - accepted.keys() - layout:

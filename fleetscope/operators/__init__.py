@@ -1,2 +1,2 @@
-"""Reusable DataFrame operators: checked broadcast joins, rankings with
+"""Reusable DataFrame operators: weighted join keys, rankings with
 ties, latest row per key and connected components."""

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from fleetscope.functions.aircraft import model_number
 from fleetscope.functions.reports import model_line
 from fleetscope.operators.ranking import first_k_per_group
-from fleetscope.session import run_folder
-from fleetscope.sources.sinks import read_lines, write_lines
+from fleetscope.sources.sinks import write_lines
 from fleetscope.sources.tables import TableSource
 
 DEFAULT_MANUFACTURER = "CESSNA"
@@ -63,7 +62,8 @@ def _weight(count_unflown: bool) -> Column:
     return f
 
 
-def _model_order() -> list[Column]:
+def model_order() -> list[Column]:
+    """Most flights first, then by model with NULL last."""
     return [F.col("n_flights").desc(), F.col("model").asc_nulls_last()]
 
 
@@ -85,7 +85,7 @@ def top_models_by_flights(
     per_model = weights.groupBy("model").agg(
         F.sum(_weight(count_unflown)).cast("long").alias("n_flights")
     )
-    ordered = per_model.orderBy(*_model_order())
+    ordered = per_model.orderBy(*model_order())
     return ordered if k is None else ordered.limit(k)
 
 
@@ -109,7 +109,7 @@ def top_models_per_manufacturer(flights: DataFrame, aircrafts: DataFrame, k: int
     per_model = weights.groupBy("manufacturer", "model").agg(
         F.sum(_weight(True)).cast("long").alias("n_flights")
     )
-    top = first_k_per_group(per_model, ["manufacturer"], _model_order(), k)
+    top = first_k_per_group(per_model, ["manufacturer"], model_order(), k)
     return top.select("manufacturer", F.col("position").cast("int"), "model", "n_flights")
 
 
@@ -148,13 +148,10 @@ def top_models_per_manufacturer_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def top_models_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the top Cessna model lines as text to a new run folder and return
-    the written lines."""
+    """Write the top Cessna model lines as text, in place of those of the last
+    run; return the written lines."""
     lines = top_models_lines(top_models_by_flights(*_inputs(spark, data_dir)))
-    folder = write_lines(
-        lines, run_folder(spark, "top_models_report"), order_by=_model_order()
-    )
-    return read_lines(spark, folder)
+    return write_lines(lines, "top_models", order_by=model_order())
 
 
 # The same results stated in DuckDB SQL over the tables as views, for tests ----

@@ -4,10 +4,9 @@ The flight fact is joined to two small dimensions: the airline list (code to
 name and country) and the aircraft registry (tail to manufacturer and model
 family).  Both joins are exact and every matching combination counts, so a
 carrier code listed twice or a tail registered twice multiplies the flights
-it carries.  Dimensions are broadcast after a size check and the counts are
-combined map-side, so the only shuffle carries partial counts per type; if a
-dimension is too large to broadcast, flights are first reduced to one
-weighted row per (carrier, tail) before the shuffle joins.
+it carries.  Flights are first counted per (carrier, tail), so a hot carrier
+or placeholder tail is one row by the time it is joined, and Spark picks the
+joins from the real sizes.
 """
 
 from __future__ import annotations
@@ -25,8 +24,7 @@ from fleetscope.operators.ranking import (
     rank_by_count,
     top_k_with_ties,
 )
-from fleetscope.session import run_folder
-from fleetscope.sources.sinks import read_lines, write_lines
+from fleetscope.sources.sinks import write_lines
 from fleetscope.sources.tables import TableSource
 
 DEFAULT_COUNTRY = "United States"
@@ -226,10 +224,9 @@ def top_aircraft_types_overall_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def airline_top_aircraft_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the airline ranking as UTF-8 text lines, in ascending binary
-    order of name, to a new run folder; return the written lines."""
+    order of name, in place of those of the last run; return the written lines."""
     lines = airline_top_aircraft_lines(airline_top_aircraft_job(spark, data_dir))
-    folder = write_lines(lines, run_folder(spark, "airline_top_aircraft_report"), order_by=["name"])
-    return read_lines(spark, folder)
+    return write_lines(lines, "airline_top_aircraft", order_by=["name"])
 
 
 def route_top_aircraft_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ Most of these look at each flight's current state, the latest report per
 flight_id (one shuffle on flight_id, after projecting the few columns the
 query needs).  Everything downstream is a grouped aggregation with map-side
 combining, so a hot carrier, origin or tail only grows partial counts.
-Dimensions meet flights by broadcast after a size check; beyond the bound
-the flights are reduced to one weighted row per join key first.
+Flights are reduced to one weighted row per join key before they meet a
+dimension, and Spark picks the join from the real sizes.
 """
 
 from __future__ import annotations

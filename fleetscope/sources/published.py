@@ -22,10 +22,11 @@ _COMMIT_SCHEMA = T.StructType(
 
 
 class PublishedResult:
-    """A folder of committed result versions."""
+    """A folder of committed result versions, stored in ``fmt``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet") -> None:
         self.spark = spark
+        self.fmt = fmt
         self.folder = folder.rstrip("/")
         self._log = CommitLog(spark, self.folder, _COMMIT_SCHEMA)
 
@@ -34,12 +35,16 @@ class PublishedResult:
         then keeps them in memory (one publisher per folder)."""
         return self._log.records()
 
-    def publish(self, df: DataFrame, version: int) -> bool:
-        """Write ``df`` as ``version`` unless that version is committed."""
-        if any(r.version == version for r in self.commits()):
+    def publish(self, df: DataFrame, version: int | None = None) -> bool:
+        """Write ``df`` as ``version`` unless that version is committed;
+        without a version, as the one after the newest."""
+        commits = self.commits()
+        if version is None:
+            version = commits[-1].version + 1 if commits else 0
+        if any(r.version == version for r in commits):
             return False
         path = f"{self.folder}/data/{version:012d}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").format(self.fmt).save(path)
         self._log.add(version=version, path=path)
         return True
 
@@ -48,4 +53,4 @@ class PublishedResult:
         commits = self.commits()
         if not commits:
             return None
-        return self.spark.read.parquet(commits[-1].path)
+        return self.spark.read.format(self.fmt).load(commits[-1].path)

@@ -1,28 +1,26 @@
 """Writers: text reports on shared storage.
 
-Writers never delete what they did not create: each call writes into a
-folder that must not exist yet (``mode="errorifexists"``), normally a fresh
-run folder from :func:`fleetscope.session.run_folder`.
+A report has one folder.  Each run writes its lines as a new version there, and
+readers see the newest complete version alone, so a rerun replaces what they
+read without deleting any file of an earlier run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
+from fleetscope.session import shared_root
+from fleetscope.sources.published import PublishedResult
 
-def write_lines(lines: DataFrame, folder: str, order_by: list[str] | None = None) -> str:
-    """Write the single string column of ``lines`` as UTF-8 text files.
+
+def write_lines(lines: DataFrame, name: str, order_by: list[str] | list[Column] | None = None) -> DataFrame:
+    """Write the first column of ``lines`` as UTF-8 text files, as the newest
+    version of the report ``name``; return that version, column ``line``.
 
     With ``order_by``, rows are range-partitioned and sorted so that reading
     the part files in name order gives the lines in that order.
     """
-    out = lines
-    if order_by:
-        out = lines.orderBy(*order_by)
-    out.select(out.columns[0]).write.mode("errorifexists").text(folder)
-    return folder
-
-
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of a text folder as a single ``line`` column."""
-    return spark.read.text(folder).withColumnRenamed("value", "line")
+    out = lines.orderBy(*order_by) if order_by else lines
+    report = PublishedResult(lines.sparkSession, f"{shared_root(lines.sparkSession)}/fleetscope/reports/{name}", "text")
+    report.publish(out.select(out.columns[0]))
+    return report.latest().withColumnRenamed("value", "line")

@@ -65,6 +65,18 @@ AIRPORTS_SCHEMA = T.StructType(
     ]
 )
 
+AIRPORT_TIME_ZONES_SCHEMA = T.StructType(
+    [T.StructField("airport_code", T.StringType()), T.StructField("time_zone", T.StringType())]
+)
+
+REGISTRATION_PERIODS_SCHEMA = T.StructType(
+    [
+        T.StructField("tailnum", T.StringType()),
+        T.StructField("registered_on", T.DateType()),
+        T.StructField("deregistered_on", T.DateType()),
+    ]
+)
+
 LISTENER_EVENTS_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.LongType()),
@@ -79,10 +91,19 @@ SCHEMAS: dict[str, T.StructType] = {
     "airlines": AIRLINES_SCHEMA,
     "aircrafts": AIRCRAFTS_SCHEMA,
     "airports": AIRPORTS_SCHEMA,
+    "airport_time_zones": AIRPORT_TIME_ZONES_SCHEMA,
+    "registration_periods": REGISTRATION_PERIODS_SCHEMA,
     "listener_events": LISTENER_EVENTS_SCHEMA,
 }
 
 
+#: Reader options for CSV that keeps every value as it is: quotes are doubled
+#: inside quoted values, which may hold line breaks, and only an empty field
+#: without quotes is NULL (any other mark for NULL would also hit real values,
+#: so the one set here is a character that text doesn't contain).
+EXACT_CSV = {"multiLine": "true", "escape": '"', "nullValue": "\u0000"}
+
+
 class SchemaMismatchError(ValueError):
     """A table lacks a required column or holds it with another type."""
 
@@ -169,9 +190,9 @@ class TableSource:
     ``{root}/{t}.parquet`` (or ``.csv``), or at ``{root}/{t}_{tier}.parquet``
     when ``tiers`` picks a size tier for it.  With a ``prefix`` every file name
     starts with ``{prefix}_``.  ``options`` pass reader options, for example a
-    CSV ``nullValue`` that keeps empty strings apart from NULL, or ``multiLine``
-    for quoted values with line breaks (such files are not split, so store
-    large tables as many of them).  CSV is read with a header and, unless
+    CSV delimiter, or :data:`EXACT_CSV` to keep NULL apart from empty strings
+    and line breaks inside values (such files are not split, so store large
+    tables as many of them).  CSV is read with a header and, unless
     ``infer_schema`` is set, as text so that no extra inference pass over the
     data runs.
     """

@@ -6,7 +6,9 @@ import os
 
 import duckdb
 
-TABLES = ("flights", "airlines", "aircrafts", "airports", "listener_events")
+TABLES = (
+    "flights", "airlines", "aircrafts", "airports", "airport_time_zones", "registration_periods", "listener_events",
+)
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

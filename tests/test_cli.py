@@ -35,3 +35,34 @@ def test_rankings_of_prefixed_csv_files_with_parameters(spark, scratch):
 def test_parameters_that_a_job_does_not_take_are_errors(small_dir):
     with pytest.raises(SystemExit):
         main(["busiest_routes", small_dir, "--country", "Norway"])
+
+
+def test_both_rankings_of_a_csv_dataset_keep_odd_values(spark, scratch):
+    # Made-up tables: '' apart from NULL, outer spaces, quotes and line breaks.
+    files = {
+        "ops_flights_big": ' carrier_code\t,tail_number ,remarks\nAA,N1,"a ""b""\r\nc"\nAA,"",\nAA,N2,\n"",N2,\n',
+        "ops_airlines": 'carrier_code,name,country\nAA," Aster ""Air""",Norway\n"",Blank,Norway\n,None,Norway\n',
+        "ops_aircrafts": 'tailnum,manufacturer,model\nN1,PIPER,PA-281\nN2,PIPER,\nN3,PIPER,""\n"", ,999\n',
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    arguments = ["csv_dataset_reports", scratch, "--prefix", "ops", "--size", "big", "--country", "Norway", "-k", "1"]
+    assert main([*arguments, "--manufacturer", "PIPER", "--models-k", "2", "--out", f"{scratch}/out"]) == 0
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()) == [
+        ("airlines", 1, ' Aster "Air" \t[  999, PIPER PA28]'),
+        ("models", 1, "Piper None\t2"),
+        ("models", 2, "Piper \t1"),
+    ]
+
+
+def test_exact_csv_keeps_every_text(spark, scratch):
+    from fleetscope.sources.tables import EXACT_CSV
+
+    texts = [None, "", " a ", "x\r\ny", "\r", "a\\", '"', '\\"', "a,b", "\n\nq", "NULL", "\\N", '""', "'", "é "]
+    rows = [(a, b, i) for i, (a, b) in enumerate((a, b) for a in texts for b in texts)]
+    table = spark.createDataFrame(rows, "a string, b string, i int")
+    outer = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    table.write.options(header="true", escape='"', **outer).csv(f"{scratch}/t.csv")
+    read = spark.read.options(header="true", **EXACT_CSV).csv(f"{scratch}/t.csv")
+    assert sorted(((r.a, r.b, int(r.i)) for r in read.collect()), key=lambda r: r[2]) == rows

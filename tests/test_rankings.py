@@ -37,3 +37,15 @@ def test_report_lines_are_ordered_and_exact(spark, medium_dir):
     names = [line.split(" \t[")[0] for line in lines]
     assert names == sorted(names, key=lambda s: s.encode("utf-8"))
     assert all(" \t[" in line and line.endswith("]") for line in lines)
+
+
+def test_a_report_replaces_that_of_the_last_run(spark):
+    from fleetscope.sources.sinks import write_lines
+
+    lines = lambda *texts: spark.createDataFrame([(t,) for t in texts], "line string")
+    first = write_lines(lines("b", "a", "é"), "test_report", order_by=["line"])
+    assert [r.line for r in first.collect()] == ["a", "b", "é"]
+    second = write_lines(lines("c"), "test_report")
+    assert [r.line for r in second.collect()] == ["c"]
+    report = lambda df: df.inputFiles()[0].split("/data/")[0]
+    assert report(first) == report(second)
