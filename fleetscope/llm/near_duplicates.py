@@ -172,7 +172,7 @@ def _compare(groups: DataFrame, keys: list[str], docs: DataFrame, size: int, per
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
-        sets = [shingles(text.as_py(), size) for text in table["text"]]
+        sets = [shingles(text.as_py() or b"", size) for text in table["text"]]
         # Rows may repeat a doc_id with another text, which isn't meant here.
         meant = [i for i, s in enumerate(sets) if xxhash.xxh3_128_digest(s.tobytes()) == table["set_key"][i].as_py()]
         ids = table["doc_id"].to_numpy()[meant]
@@ -190,7 +190,8 @@ def _across(groups: DataFrame, components: DataFrame, percent: int) -> DataFrame
     """Groups that compare what is still apart in a dealt node with all of it.
 
     Apart is what isn't in the component that most of the node's documents
-    belong to.  Only documents of similar size can be linked, so a node is cut
+    belong to.  A large group of near copies fills many nodes of all trees, so
+    nodes with the same such component are taken as one and compared once.  Only documents of similar size can be linked, so a node is cut
     into cells by size, which overlap by the ratio that a link allows.  In
     each cell what is apart is dealt into rows and the whole cell into blocks;
     each row meets each block.
@@ -219,11 +220,11 @@ def _across(groups: DataFrame, components: DataFrame, percent: int) -> DataFrame
         placed.join(largest, "node").select(
             "doc_id",
             "set_key",
-            "node",
+            F.col("largest").alias("node"),
             "n_shingles",
             (F.col("component") != F.col("largest")).alias("apart"),
             F.explode(F.array_distinct(F.array(cell(F.col("n_shingles")), cell(F.col("n_shingles") * ratio)))).alias("cell"),
-        ),
+        ).distinct(),
         "size_cells",
     )
     dealt = (
