@@ -5,10 +5,18 @@ little is lost.  Codes are cut into short substrings, each with its own index.
 A code within Hamming distance r of a query's has a substring within r divided
 by their number, so probing every index that far finds all of them.  What is
 found is ranked by the original vectors.
+
+Vectors without clear clusters have their neighbours in a large part of all
+buckets, so queries go to the vectors in blocks, each with its own index.  They
+do so in rounds: the first one searches few vectors, each further one GROWTH
+times as many.  By then a query has a bound, the score of the last neighbour it
+would keep, and a block returns only what reaches it.  That is a fixed number
+per query and round, however many vectors there are.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetscope.session import stored
+
 #: Most vectors that the codes are learned from.
 SAMPLE = 10_000
 #: Rotations, each of which gives a bit per dimension.
@@ -25,6 +35,9 @@ REACH = 0.97
 #: Vectors and queries that meet in one task.
 BLOCK = 2048
 QUERY_BLOCK = 4096
+#: Vectors of the first round, about, and how much larger each further one is.
+FIRST = 8192
+GROWTH = 4
 
 _BITS = np.array([[(a ^ b).bit_count() for b in range(256)] for a in range(256)], np.uint8)
 
@@ -117,15 +130,18 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
             ids, base = left["vec_id"].to_numpy()[order], _matrix(left["embedding"])[order]
             queries = _matrix(right["embedding"])
             index = SubstringIndex(codes.of(base))
-            for query_id, query, code in zip(right["vec_id"].to_pylist(), queries, codes.of(queries)):
+            bounds = right["bound"].to_pylist()
+            for query_id, query, code, bound in zip(right["vec_id"].to_pylist(), queries, codes.of(queries), bounds):
                 radius = codes.radius
                 found = index.within(code, radius)
-                while len(found) <= min(k, len(ids) - 1):
+                while bound is None and len(found) <= min(k, len(ids) - 1):
                     radius += len(code)
                     found = index.within(code, radius)
                 found = found[ids[found] != query_id]
                 # Summed row by row, so that equal vectors score exactly alike.
                 scores = (base[found] * query).sum(axis=1)
+                if bound is not None:
+                    found, scores = found[scores >= bound], scores[scores >= bound]
                 best = np.argsort(-scores, kind="stable")[:k]
                 out["query_id"] += [query_id] * len(best)
                 out["vec_id"] += ids[found[best]].tolist()
@@ -133,21 +149,37 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         return pa.table({"query_id": pa.array(out["query_id"], pa.int64()), "vec_id": pa.array(out["vec_id"], pa.int64()), "score": pa.array(out["score"], pa.float64())})
 
     n, n_queries = rows.agg(F.count("vec_id"), F.count_if("is_query")).first()
-    blocks, query_blocks = -(-n // BLOCK) or 1, -(-n_queries // QUERY_BLOCK) or 1
+    query_blocks = -(-n_queries // QUERY_BLOCK) or 1
     # Both sides' block numbers have one type, or they would hash apart.
     dealt = lambda count: F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(count)).cast("long")
     facing = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)).cast("array<long>"))
-    base = rows.select("vec_id", "embedding", dealt(blocks).alias("block"), facing(query_blocks).alias("queries"))
-    asked = rows.where("is_query").select(
-        "vec_id", "embedding", facing(blocks).alias("block"), dealt(query_blocks).alias("queries")
-    )
-    found = (
-        base.groupBy("block", "queries")
-        .cogroup(asked.groupBy("block", "queries"))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    # A row's place among all, from 0 to 1, in an order of its own.
+    place = F.pmod(F.xxhash64("vec_id", F.lit(2)), F.lit(1 << 30)) / (1 << 30)
+    rows = stored(rows.withColumn("place", place), "searched_vectors")
+    queries = stored(rows.where("is_query").select("vec_id", "embedding"), "queries")
+    best = None
+    start, end = 0.0, min(1.0, FIRST / max(n, 1))
+    while start < 1:
+        blocks = math.ceil(n * (end - start) / BLOCK) or 1
+        if best is None:
+            asked = queries.withColumn("bound", F.lit(None).cast("double"))
+        else:
+            bound = F.when(F.count("score") == k, F.min("score")).alias("bound")
+            asked = queries.join(best.groupBy(F.col("query_id").alias("vec_id")).agg(bound), "vec_id", "left")
+        base = rows.where((F.col("place") >= start) & (F.col("place") < end))
+        base = base.select("vec_id", "embedding", dealt(blocks).alias("block"), facing(query_blocks).alias("queries"))
+        asked = asked.select("*", facing(blocks).alias("block"), dealt(query_blocks).alias("queries"))
+        found = (
+            base.groupBy("block", "queries")
+            .cogroup(asked.groupBy("block", "queries"))
+            .applyInArrow(search, "query_id long, vec_id long, score double")
+        )
+        if best is not None:
+            found = found.unionAll(best.select(found.columns))
+        best = stored(found.withColumn("rank", rank).where(F.col("rank") <= k), "nearest_so_far")
+        start, end = end, min(1.0, end * GROWTH)
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_neighbours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
