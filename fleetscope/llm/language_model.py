@@ -14,12 +14,13 @@ texts in blocks.  Only the shortest contexts are sent to every executor.
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -168,23 +169,28 @@ def _sequences(texts: DataFrame) -> DataFrame:
     times that counted texts have them.  A sequence may have several rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, key, n = None, np.zeros(0, np.int64), np.zeros(0, np.int64)
-        held = lambda: pa.record_batch({"block": np.full(len(key), block), "key": key, "n": n})
+        block, keys, counts = None, [], []
+
+        def held() -> pa.RecordBatch:
+            key, place = np.unique(np.concatenate(keys), return_inverse=True)
+            n = np.bincount(place, np.concatenate(counts), len(key)).astype(np.int64)
+            return pa.record_batch({"block": np.full(len(key), block), "key": key, "n": n})
+
         for batch in batches:
             owners, counted = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
             for number in np.unique(owners):
                 if number != block:
-                    if len(key):
+                    if keys:
                         yield held()
-                    block, key, n = number, np.zeros(0, np.int64), np.zeros(0, np.int64)
+                    block, keys, counts = number, [], []
                 mine = np.flatnonzero(owners == number)
-                weight = counted[mine].astype(np.int64)
-                for owner, keys in _chunks([batch.column(2)[int(i)].as_py() or b"" for i in mine]):
-                    more, place = np.unique(keys, return_inverse=True)
-                    times = np.bincount(place, weight[owner], len(more))
-                    key, place = np.unique(np.concatenate([key, more]), return_inverse=True)
-                    n = np.bincount(place, np.concatenate([n, times]), len(key)).astype(np.int64)
-        if len(key):
+                for owner, found in _chunks([batch.column(2)[int(i)].as_py() or b"" for i in mine]):
+                    learned = counted[mine][owner]
+                    for part, weight in ((found[learned], 1), (found[~learned], 0)):
+                        more, times = np.unique(part, return_counts=True)
+                        keys.append(more)
+                        counts.append(times * weight)
+        if keys:
             yield held()
 
     return stored(texts.select("block", "counted", "text").mapInArrow(run, "block long, key long, n long"), "byte_sequences")
@@ -212,23 +218,25 @@ def score_texts(texts: DataFrame) -> DataFrame:
         order = np.lexsort((place, block))
         owners, starts = np.unique(block[order], return_index=True)
         parts = [place[part] for part in np.split(order, starts[1:])]
+        pack = zstandard.ZstdCompressor(level=1).compress
         return pa.table(
             {
                 "block": owners,
-                "keys": pa.array([zlib.compress(np.diff(keys[p], prepend=0).tobytes(), 1) for p in parts], pa.binary()),
-                "scores": pa.array([zlib.compress(scores[p].tobytes(), 1) for p in parts], pa.binary()),
+                "keys": pa.array([pack(np.diff(keys[p], prepend=0).tobytes()) for p in parts], pa.binary()),
+                "scores": pa.array([pack(scores[p].tobytes()) for p in parts], pa.binary()),
             }
         )
 
     def add_up(left: pa.Table, right: pa.Table) -> pa.Table:
-        keys = [np.cumsum(np.frombuffer(zlib.decompress(k), np.int64)) for k in right["keys"].to_pylist()]
-        scores = [np.frombuffer(zlib.decompress(s)) for s in right["scores"].to_pylist()]
+        unpack = zstandard.ZstdDecompressor().decompress
+        keys = [np.cumsum(np.frombuffer(unpack(k), np.int64)) for k in right["keys"].to_pylist()]
+        scores = [np.frombuffer(unpack(s)) for s in right["scores"].to_pylist()]
         keys, first = np.unique(np.concatenate(keys), return_index=True)
-        scores = np.concatenate(scores)[first]
+        scores, place = np.concatenate(scores)[first], pd.Index(keys).get_indexer
         held = [text.as_py() or b"" for text in left["text"]]
         total = np.zeros(len(held))
         for owner, wanted in _chunks(held):
-            total += np.bincount(owner, scores[np.searchsorted(keys, wanted)], len(held))
+            total += np.bincount(owner, scores[place(wanted)], len(held))
         return pa.table({"doc_id": left["doc_id"], "counted": left["counted"], "score": total, "text": left["text"]})
 
     # Contexts with equal last bytes need each other and stay together.
