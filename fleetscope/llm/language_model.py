@@ -52,17 +52,17 @@ def _keys(data: bytes) -> np.ndarray:
     return keys
 
 
-def _chunks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(text numbers, keys) of all positions of ``texts``, in bounded chunks."""
+def _chunks(texts: list[bytes], most: int = CHUNK) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(text numbers, keys) of all positions of ``texts``, about ``most`` at once."""
     parts, owners, size = [], [], 0
     for number, text in enumerate(texts):
         text = EDGE * ORDER + text.lower() + EDGE
-        for start in range(ORDER, len(text), CHUNK):
-            keys = _keys(text[start - ORDER : start + CHUNK])
+        for start in range(ORDER, len(text), most):
+            keys = _keys(text[start - ORDER : start + most])
             parts.append(keys)
             owners.append(np.full(len(keys), number))
             size += len(keys)
-            if size >= CHUNK:
+            if size >= most:
                 yield np.concatenate(owners), np.concatenate(parts)
                 parts, owners, size = [], [], 0
     if parts:
@@ -218,6 +218,7 @@ def score_texts(texts: DataFrame) -> DataFrame:
         order = np.lexsort((place, block))
         owners, starts = np.unique(block[order], return_index=True)
         parts = [place[part] for part in np.split(order, starts[1:])]
+        parts = [part[np.diff(part, prepend=-1) > 0] for part in parts]
         pack = zstandard.ZstdCompressor(level=1).compress
         return pa.table(
             {
@@ -231,11 +232,12 @@ def score_texts(texts: DataFrame) -> DataFrame:
         unpack = zstandard.ZstdDecompressor().decompress
         keys = [np.cumsum(np.frombuffer(unpack(k), np.int64)) for k in right["keys"].to_pylist()]
         scores = [np.frombuffer(unpack(s)) for s in right["scores"].to_pylist()]
-        keys, first = np.unique(np.concatenate(keys), return_index=True)
-        scores, place = np.concatenate(scores)[first], pd.Index(keys).get_indexer
+        # No key is in two rows.
+        place, scores = pd.Index(np.concatenate(keys)).get_indexer, np.concatenate(scores)
+        del keys
         held = [text.as_py() or b"" for text in left["text"]]
         total = np.zeros(len(held))
-        for owner, wanted in _chunks(held):
+        for owner, wanted in _chunks(held, CHUNK // 8):
             total += np.bincount(owner, scores[place(wanted)], len(held))
         return pa.table({"doc_id": left["doc_id"], "counted": left["counted"], "score": total, "text": left["text"]})
 
