@@ -18,8 +18,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,7 +40,7 @@ DEALT = 1 << 20
 #: Stands before and after a text; no UTF-8 text holds this byte.
 EDGE = b"\xff"
 #: Positions looked up at once; bounds a task's memory for texts of any length.
-CHUNK = 4 << 20
+CHUNK = 2 << 20
 
 
 def _keys(data: bytes) -> np.ndarray:
@@ -52,17 +52,17 @@ def _keys(data: bytes) -> np.ndarray:
     return keys
 
 
-def _chunks(texts: list[bytes], most: int = CHUNK) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(text numbers, keys) of all positions of ``texts``, about ``most`` at once."""
+def _chunks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(text numbers, keys) of all positions of ``texts``, in bounded chunks."""
     parts, owners, size = [], [], 0
     for number, text in enumerate(texts):
         text = EDGE * ORDER + text.lower() + EDGE
-        for start in range(ORDER, len(text), most):
-            keys = _keys(text[start - ORDER : start + most])
+        for start in range(ORDER, len(text), CHUNK):
+            keys = _keys(text[start - ORDER : start + CHUNK])
             parts.append(keys)
             owners.append(np.full(len(keys), number))
             size += len(keys)
-            if size >= most:
+            if size >= CHUNK:
                 yield np.concatenate(owners), np.concatenate(parts)
                 parts, owners, size = [], [], 0
     if parts:
@@ -169,28 +169,23 @@ def _sequences(texts: DataFrame) -> DataFrame:
     times that counted texts have them.  A sequence may have several rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, keys, counts = None, [], []
-
-        def held() -> pa.RecordBatch:
-            key, place = np.unique(np.concatenate(keys), return_inverse=True)
-            n = np.bincount(place, np.concatenate(counts), len(key)).astype(np.int64)
-            return pa.record_batch({"block": np.full(len(key), block), "key": key, "n": n})
-
+        block, key, n = None, np.zeros(0, np.int64), np.zeros(0, np.int64)
+        held = lambda: pa.record_batch({"block": np.full(len(key), block), "key": key, "n": n})
         for batch in batches:
             owners, counted = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
             for number in np.unique(owners):
                 if number != block:
-                    if keys:
+                    if len(key):
                         yield held()
-                    block, keys, counts = number, [], []
+                    block, key, n = number, np.zeros(0, np.int64), np.zeros(0, np.int64)
                 mine = np.flatnonzero(owners == number)
                 for owner, found in _chunks([batch.column(2)[int(i)].as_py() or b"" for i in mine]):
                     learned = counted[mine][owner]
-                    for part, weight in ((found[learned], 1), (found[~learned], 0)):
-                        more, times = np.unique(part, return_counts=True)
-                        keys.append(more)
-                        counts.append(times * weight)
-        if keys:
+                    more, times = np.unique(found[learned], return_counts=True)
+                    others = np.unique(found[~learned])
+                    key, place = np.unique(np.concatenate([key, more, others]), return_inverse=True)
+                    n = np.bincount(place, np.concatenate([n, times, np.zeros(len(others))]), len(key)).astype(np.int64)
+        if len(key):
             yield held()
 
     return stored(texts.select("block", "counted", "text").mapInArrow(run, "block long, key long, n long"), "byte_sequences")
@@ -233,12 +228,12 @@ def score_texts(texts: DataFrame) -> DataFrame:
         keys = [np.cumsum(np.frombuffer(unpack(k), np.int64)) for k in right["keys"].to_pylist()]
         scores = [np.frombuffer(unpack(s)) for s in right["scores"].to_pylist()]
         # No key is in two rows.
-        place, scores = pd.Index(np.concatenate(keys)).get_indexer, np.concatenate(scores)
-        del keys
+        keys, scores = pa.array(np.concatenate(keys)), np.concatenate(scores)
         held = [text.as_py() or b"" for text in left["text"]]
         total = np.zeros(len(held))
-        for owner, wanted in _chunks(held, CHUNK // 8):
-            total += np.bincount(owner, scores[place(wanted)], len(held))
+        for owner, wanted in _chunks(held):
+            place = pc.index_in(pa.array(wanted), value_set=keys).to_numpy()
+            total += np.bincount(owner, scores[place], len(held))
         return pa.table({"doc_id": left["doc_id"], "counted": left["counted"], "score": total, "text": left["text"]})
 
     # Contexts with equal last bytes need each other and stay together.
