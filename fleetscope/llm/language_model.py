@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,7 +39,7 @@ DEALT = 1 << 20
 #: Stands before and after a text; no UTF-8 text holds this byte.
 EDGE = b"\xff"
 #: Positions looked up at once; bounds a task's memory for texts of any length.
-CHUNK = 2 << 20
+CHUNK = 1 << 20
 
 
 def _keys(data: bytes) -> np.ndarray:
@@ -227,13 +226,13 @@ def score_texts(texts: DataFrame) -> DataFrame:
         unpack = zstandard.ZstdDecompressor().decompress
         keys = [np.cumsum(np.frombuffer(unpack(k), np.int64)) for k in right["keys"].to_pylist()]
         scores = [np.frombuffer(unpack(s)) for s in right["scores"].to_pylist()]
-        # No key is in two rows.
-        keys, scores = pa.array(np.concatenate(keys)), np.concatenate(scores)
+        keys, scores = np.concatenate(keys), np.concatenate(scores)
+        order = np.argsort(keys)
+        keys, scores = keys[order], scores[order]
         held = [text.as_py() or b"" for text in left["text"]]
         total = np.zeros(len(held))
         for owner, wanted in _chunks(held):
-            place = pc.index_in(pa.array(wanted), value_set=keys).to_numpy()
-            total += np.bincount(owner, scores[place], len(held))
+            total += np.bincount(owner, scores[np.searchsorted(keys, wanted)], len(held))
         return pa.table({"doc_id": left["doc_id"], "counted": left["counted"], "score": total, "text": left["text"]})
 
     # Contexts with equal last bytes need each other and stay together.
