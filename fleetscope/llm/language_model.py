@@ -33,7 +33,7 @@ ORDER = 5
 #: dealt out by their last ``SHARED`` bytes.
 SHARED = 3
 #: Bytes of text whose scores are looked up together.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 24 << 20
 #: Byte sequences that are scored at once, about.
 DEALT = 1 << 20
 #: Stands before and after a text; no UTF-8 text holds this byte.
