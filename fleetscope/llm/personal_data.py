@@ -1,6 +1,6 @@
 """Personal data in document texts, and words that give it away.
 
-Addresses and numbers are found by their form.  Around them stand words that
+Addresses and numbers are found by their form.  In the same texts stand words that
 may reveal the same person elsewhere: the corpus tells how often a word comes
 with one particular value.  If most of what there is to know about that value
 can be told from the word, the word is disclosing.  It is marked wherever it
@@ -12,6 +12,9 @@ they have taken (``++``), which keeps very long matches off the stack.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +33,6 @@ PATTERNS = {
 _IP = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 _LETTER = r"[\p{L}\p{N}]"
 
-#: Characters on either side of personal data from whose words is learned.
-CONTEXT = 60
 #: Texts without the value that are added to those of every word, so that a
 #: word seen once tells less than one seen often.
 SMOOTHING = 1
@@ -39,6 +40,8 @@ SMOOTHING = 1
 DISCLOSURE = 0.7
 #: Frequent words that are left out early when disclosing words are looked up.
 USUAL = 2000
+#: Characters that are passed over at most to reach a part of a text.
+_BLOCK = 256
 
 
 def _digits(text: Column) -> Column:
@@ -63,33 +66,68 @@ def _valid(kind: str, match: Column) -> Column:
     }[kind]
 
 
-def _matches(text: Column, pattern: Column) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(numbers: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each number of an array joined with all before it, as by a running sum.
+
+    Every step doubles how far back a number has looked.
+    """
+    steps = F.transform(F.sequence(F.lit(0), F.length(F.bin(F.size(numbers))) - 1), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(
+        steps,
+        numbers,
+        lambda done, back: F.transform(done, lambda n, i: F.when(i >= back, join(n, F.get(done, i - back))).otherwise(n)),
+    )
+
+
+def _matches(text: Column, pattern: str) -> Column:
     """All matches as structs of start, end (in characters) and value.
 
     The texts between matches tell where each of them stands.
     """
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    between = F.split(text, pattern, -1)
+
+    def placed(parts: Column) -> Column:
+        lengths = F.zip_with(
+            F.slice(parts["between"], 1, F.size(parts["found"])), parts["found"], lambda gap, value: F.length(gap) + F.length(value)
+        )
+        return F.zip_with(
+            parts["found"],
+            _once(lengths, lambda n: _running(n, lambda a, b: a + b)),
+            lambda value, end: F.struct(
+                (end - F.length(value)).cast("long").alias("start"), end.cast("long").alias("end"), value.alias("value")
+            ),
+        )
+
+    found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     none = F.array().cast("array<struct<start: long, end: long, value: string>>")
-    spans = F.aggregate(
-        F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"))),
-        F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")),
-        lambda done, m: F.struct(
-            (done["at"] + m["gap"] + F.length(m["value"])).alias("at"),
-            F.concat(
-                done["spans"],
-                F.array(
-                    F.struct(
-                        (done["at"] + m["gap"]).alias("start"),
-                        (done["at"] + m["gap"] + F.length(m["value"])).alias("end"),
-                        m["value"].alias("value"),
-                    )
-                ),
-            ).alias("spans"),
-        ),
-        lambda done: done["spans"],
-    )
-    return F.when(F.regexp_like(text, pattern), spans).otherwise(none)
+    spans = _once(F.struct(found.alias("found"), between.alias("between")), placed)
+    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(none)
+
+
+def _part(blocks: Column, start: Column, end: Column) -> Column:
+    """Characters from ``start`` to ``end`` of a text cut into blocks."""
+    first = F.floor(start / _BLOCK).cast("int")
+    held = F.slice(blocks, first + 1, F.floor(end / _BLOCK).cast("int") - first + 1)
+    return F.substring(F.array_join(held, ""), (start % _BLOCK + 1).cast("int"), (end - start).cast("int"))
+
+
+def _replace(text: Column, spans: Column, mark: Callable[[Column], Column]) -> Column:
+    """``text`` with a mark in place of each span (sorted by start); one mark
+    stands for what overlapping spans cover together."""
+
+    def joined(t: Column) -> Column:
+        covered = lambda i: F.when(i > 0, F.get(t["covered"], i - 1)).otherwise(F.lit(0).cast("long"))
+        part = lambda s, i: F.when(s["start"] >= covered(i), F.concat(_part(t["blocks"], covered(i), s["start"]), mark(s))).otherwise("")
+        last = F.element_at(t["covered"], -1)
+        return F.concat(F.array_join(F.transform(t["spans"], part), ""), _part(t["blocks"], last, last + F.length(text)))
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0))
+    covered = lambda spans: _once(F.transform(spans, lambda s: s["end"]), lambda ends: _running(ends, F.greatest))
+    return _once(spans, lambda s: _once(F.struct(s.alias("spans"), covered(s).alias("covered"), blocks.alias("blocks")), joined))
 
 
 def find_by_form(docs: DataFrame) -> DataFrame:
@@ -97,7 +135,7 @@ def find_by_form(docs: DataFrame) -> DataFrame:
     end, kind and value, sorted by start and then by kind."""
 
     def spans(order: int, kind: str) -> Column:
-        valid = F.filter(_matches(F.col("text"), F.lit(PATTERNS[kind])), lambda m: _valid(kind, m["value"]))
+        valid = F.filter(_matches(F.col("text"), PATTERNS[kind]), lambda m: _valid(kind, m["value"]))
         return F.transform(
             valid,
             lambda m: F.struct(
@@ -114,51 +152,52 @@ def find_by_form(docs: DataFrame) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    """The different words of a text, as they are written."""
-    return F.array_remove(F.array_distinct(F.split(text, r"[^\p{L}\p{N}]+")), "")
+    """The different words of a text in lower case."""
+    words = F.array_distinct(F.split(text, r"[^\p{L}\p{N}]+"))
+    return F.array_remove(F.array_distinct(F.transform(words, F.lower)), "")
 
 
-def _lower(words: Column) -> Column:
-    return F.array_distinct(F.transform(words, F.lower))
+def _discloses(n_together: Column, n_value: Column, n_word: Column, n_texts: int) -> Column:
+    """Whether a word in ``n_word`` texts discloses a value in ``n_value``."""
+    chance = n_value / n_texts
+    share = (n_together + SMOOTHING * chance) / (n_word + SMOOTHING)
+    return (chance < 1) & (F.log(share / chance) >= -DISCLOSURE * F.log(chance)) & (n_together * n_together >= n_word)
 
 
 def disclosing_words(texts: DataFrame) -> DataFrame:
-    """text_key and words: the disclosing words of each text that has any.
+    """text_key and disclosing: where disclosing words stand in each text that
+    has any.
 
     ``texts`` has text_key, text and found for every different text.  All
-    counts are of different texts.  A word discloses a value if their pointwise
-    mutual information is at least ``DISCLOSURE`` of the value's information.
-    Any word near a value comes with it once; a word that also stands elsewhere
-    must do so more often, by the square root of its texts.
+    counts are of different texts; a word comes with a value wherever both
+    stand in one text, however far apart.  It discloses the value if their pointwise mutual
+    information is at least ``DISCLOSURE`` of the value's information.  A word
+    that also stands elsewhere must come with the value more than once, by the
+    square root of its texts.
     """
-    start, end = F.col("of.start"), F.col("of.end")
-    size = F.lit(CONTEXT + 1)
-    # One character more tells whether the outermost word is whole.
-    before = F.substring("text", F.greatest(start - CONTEXT, F.lit(1)).cast("int"), F.least(start, size).cast("int"))
-    before = F.when(start > CONTEXT, F.regexp_replace(before, f"^{_LETTER}+", "")).otherwise(before)
-    after = F.substring("text", (end + 1).cast("int"), size)
-    after = F.when(F.length(after) > CONTEXT, F.regexp_replace(after, f"{_LETTER}+$", "")).otherwise(after)
-    near = (
-        texts.where(F.size("found") > 0)
-        .select("text_key", "text", F.explode("found").alias("of"))
-        .select("text_key", F.concat_ws(":", "of.kind", "of.value").alias("entity"), _words(F.concat_ws(" ", before, after)).alias("words"))
-        .groupBy("entity", "text_key")
-        .agg(_lower(F.flatten(F.collect_list("words"))).alias("words"))
-    )
-    near = stored(near, "words_near_personal_data")
-    values = near.groupBy("entity").agg(F.count("*").alias("n_value"))
-    together = near.select("entity", F.explode("words").alias("word")).groupBy("entity", "word").agg(F.count("*").alias("n_together"))
+    n_texts = texts.count()
     everywhere = stored(
-        texts.select(F.explode(_lower(_words(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word")),
+        texts.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word")),
         "word_counts",
     )
-    chance = F.col("n_value") / texts.count()
-    share = (F.col("n_together") + SMOOTHING * chance) / (F.col("n_word") + SMOOTHING)
+    private = texts.where(F.size("found") > 0)
+    around = _replace(F.col("text"), F.col("found"), lambda s: F.lit(" "))
+    value = lambda s: F.concat_ws(":", s["kind"], s["value"])
+    values = private.select("text_key", F.explode(F.array_distinct(F.transform("found", value))).alias("value"))
+    # Values that stand in the same texts are disclosed by the same words, so
+    # they take part as one: a long list of addresses isn't paired with words.
+    mark = lambda seed: F.bit_xor(F.xxhash64("text_key", F.lit(seed)))
+    same = values.groupBy("value").agg(F.count("*").alias("n_value"), F.struct(mark(0).alias("a"), mark(1).alias("b")).alias("texts"))
+    values = values.join(same, "value").select("text_key", "texts", "n_value").distinct()
+    words = private.select("text_key", F.explode(_words(around)).alias("word")).join(everywhere, "word")
+    # Most words are too frequent to disclose a value even if always beside it.
+    possible = _discloses(F.least("n_value", "n_word"), F.col("n_value"), F.col("n_word"), n_texts)
     revealing = stored(
-        together.join(values, "entity")
-        .join(everywhere, "word")
-        .where((chance < 1) & (F.log(share / chance) >= -DISCLOSURE * F.log(chance)))
-        .where(F.col("n_together") * F.col("n_together") >= F.col("n_word"))
+        words.join(values, "text_key")
+        .where(possible)
+        .groupBy("texts", "n_value", "word", "n_word")
+        .agg(F.count("*").alias("n_together"))
+        .where(_discloses(F.col("n_together"), F.col("n_value"), F.col("n_word"), n_texts))
         .select("word")
         .distinct(),
         "disclosing_words",
@@ -166,12 +205,12 @@ def disclosing_words(texts: DataFrame) -> DataFrame:
     # Most words of a text are among the usual ones and needn't be looked up.
     usual = everywhere.join(revealing, "word", "left_anti").orderBy(F.desc("n_word"), "word").limit(USUAL).collect()
     return (
-        texts.select("text_key", F.explode(_words(F.col("text"))).alias("written"))
-        .withColumn("word", F.lower("written"))
+        texts.select("text_key", F.explode(_matches(F.col("text"), f"{_LETTER}+")).alias("at"))
+        .select("text_key", F.struct("at.start", "at.end").alias("span"), F.lower("at.value").alias("word"))
         .where(~F.col("word").isin([row.word for row in usual]))
         .join(revealing, "word")
         .groupBy("text_key")
-        .agg(F.collect_list("written").alias("words"))
+        .agg(F.array_sort(F.collect_list("span")).alias("disclosing"))
     )
 
 
@@ -184,11 +223,9 @@ def _marked(docs: DataFrame) -> DataFrame:
     """text_key, text, found and disclosing of every different text."""
     texts = docs.select(_text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     texts = stored(find_by_form(texts.dropDuplicates(["text_key"])), "personal_data")
-    pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), F.array_join("words", "|"), F.lit(f")(?!{_LETTER})"))
-    spans = F.transform(_matches(F.col("text"), pattern), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")))
     none = F.array().cast("array<struct<start: long, end: long>>")
     return texts.join(disclosing_words(texts), "text_key", "left").select(
-        "text_key", "text", "found", F.when(F.col("words").isNotNull(), spans).otherwise(none).alias("disclosing")
+        "text_key", "text", "found", F.coalesce("disclosing", none).alias("disclosing")
     )
 
 
@@ -216,22 +253,14 @@ def generalise(docs: DataFrame, remove: bool = False) -> DataFrame:
     spans = F.array_sort(
         F.concat(F.transform("found", lambda s: span(s, s["kind"])), F.transform("disclosing", lambda s: span(s, F.lit("word"))))
     )
-    part = lambda start, end: F.substring("text", (start + 1).cast("int"), (end - start).cast("int"))
     mark = lambda s: F.lit("") if remove else F.concat(F.lit("["), s["kind"], F.lit("]"))
-    clean = F.aggregate(
-        spans,
-        F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at")),
-        lambda a, s: F.struct(
-            F.when(s["start"] >= a["at"], F.concat(a["done"], part(a["at"], s["start"]), mark(s))).otherwise(a["done"]).alias("done"),
-            F.greatest(a["at"], s["end"]).alias("at"),
-        ),
-        lambda a: F.concat(a["done"], part(a["at"], F.length("text").cast("long"))),
-    )
-    replaced = _marked(docs).where((F.size("found") > 0) | (F.size("disclosing") > 0)).select("text_key", clean.alias("_clean"))
+    marked = _marked(docs).where((F.size("found") > 0) | (F.size("disclosing") > 0))
+    # Names of its own keep the two columns apart from any that ``docs`` has.
+    key, text = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "text"))
     return (
-        docs.withColumn("text_key", _text_key())
-        .join(replaced, "text_key", "left")
-        .withColumn("text", F.coalesce("_clean", "text"))
+        docs.withColumn(key, _text_key())
+        .join(marked.select(F.col("text_key").alias(key), _replace(F.col("text"), spans, mark).alias(text)), key, "left")
+        .withColumn("text", F.coalesce(text, "text"))
         .select(docs.columns)
     )
 

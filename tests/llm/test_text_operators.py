@@ -247,3 +247,53 @@ def test_pipeline_judges_rows_by_their_own_text(spark, scratch):
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     ids = [r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()]
     assert sorted(ids, key=str) == [1, 2, 2, None]
+
+
+def plain_personal_data(text):
+    """(kind, start, end) of personal data, one match after the other."""
+
+    def luhn(digits):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(n - 9 * (n > 9) for n in doubled) % 10 == 0
+
+    digits = lambda match: re.sub("[^0-9]", "", match)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(n) <= 255 for n in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    found = [
+        (m.start(), order, m.end(), kind)
+        for order, (kind, (pattern, valid)) in enumerate(kinds.items())
+        for m in re.finditer(pattern, text)
+        if valid(m[0])
+    ]
+    return [(kind, start, end) for start, _, end, kind in sorted(found)]
+
+
+def test_personal_data_matches_plain_search(spark):
+    # Made-up addresses and numbers, in random order and broken at random.
+    parts = ["a.b@c.example", "@", "x@y", "10.0.0.7", "1.2.3.4.5", "300.1.1.1", "4111 1111 1111 1111", "-4", "+49 30 1234567", "+", ".", " ", "é", "🎉", "\n", "w"]
+    texts = ["".join(np.random.default_rng(i).choice(parts, 12)) for i in range(300)]
+    for row in personal_data.find_personal_data(table(spark, texts)).collect():
+        assert [(s.kind, s.start, s.end) for s in row.found] == plain_personal_data(texts[row.doc_id])
+
+
+def test_words_far_from_a_value_disclose_it_too(spark):
+    # Made-up names and addresses.
+    texts = [f"Zorblat {'w1 w2 ' * 100} a@b.example" for _ in range(1)] + ["w1 Zorblat w2 w3 a@b.example"]
+    texts += [f"w1 w2 {random_text(i)}" for i in range(100)]
+    marked = marked_words(table(spark, texts))
+    assert [marked[i] for i in range(2)] == [["Zorblat"]] * 2
+    assert not any(marked[i] for i in range(2, len(texts)))
+
+
+def test_personal_data_in_a_very_long_text(spark):
+    # Made-up addresses.
+    text = " ".join(f"é 10.0.{i % 256}.{i // 256}" for i in range(30_000))
+    docs = spark.createDataFrame([(1, text, "x")], "doc_id long, text string, text_key string")
+    (row,) = personal_data.find_personal_data(docs).collect()
+    assert [(s.kind, s.start, s.end) for s in row.found] == plain_personal_data(text)
+    (row,) = personal_data.generalise(docs).collect()
+    assert (row.text, row.text_key) == (" ".join(["é [ip]"] * 30_000), "x")
