@@ -130,6 +130,32 @@ def _candidates(texts: list[bytes], queries: list[list[set[int]] | None]) -> lis
     return [every if query is None else set().union(*map(meet, query)) for query in queries]
 
 
+def _searched(texts: list[bytes], rules: tuple[Rule, ...], queries: list[list[set[int]] | None]) -> list[list[tuple]]:
+    """(start, number of the rule, end) of every secret in each text, sorted."""
+    found: list[list[tuple]] = [[] for _ in texts]
+    decoded: dict[int, str] = {}
+    for order, (rule, numbers) in enumerate(zip(rules, _candidates(texts, queries))):
+        search = re.compile(rule.pattern, re.ASCII).finditer
+        for i in numbers:
+            text = decoded.get(i) or decoded.setdefault(i, texts[i].decode("utf-8", "replace"))
+            for match in search(text):
+                if len(match[rule.group]) >= rule.least:
+                    found[i].append((match.start(), order, match.end()))
+    return [sorted(spans) for spans in found]
+
+
+def _blocks(column: pa.Array) -> Iterator[list[bytes | None]]:
+    """The texts of a column, as many at a time as are indexed together."""
+    held, size = [], 0
+    for text in column.cast(pa.binary()):
+        held.append(text.as_py())
+        size += len(held[-1] or b"")
+        if size >= INDEXED_BYTES:
+            yield held
+            held, size = [], 0
+    yield held
+
+
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with ``secrets``, the spans (kind, start, end) in column ``text``.
 
@@ -141,29 +167,14 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     at = docs.columns.index("text")
     queries = [trigram_query(rule.pattern) for rule in rules]
 
-    def spans(texts: list[bytes]) -> list[list[dict]]:
-        found: list[list[tuple]] = [[] for _ in texts]
-        decoded: dict[int, str] = {}
-        for order, (rule, numbers) in enumerate(zip(rules, _candidates(texts, queries))):
-            search = re.compile(rule.pattern, re.ASCII).finditer
-            for i in numbers:
-                text = decoded.get(i) or decoded.setdefault(i, texts[i].decode("utf-8", "replace"))
-                for match in search(text):
-                    if len(match[rule.group]) >= rule.least:
-                        found[i].append((match.start(), order, match.end()))
-        return [[{"kind": rules[k].kind, "start": s, "end": e} for s, k, e in sorted(f)] for f in found]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
         for batch in batches:
-            rows, held, size = [], [], 0
-            for text in batch.column(at).cast(pa.binary()):
-                held.append(text.as_py() or b"")
-                size += len(held[-1])
-                if size >= INDEXED_BYTES:
-                    rows += spans(held)
-                    held, size = [], 0
-            yield batch.append_column("secrets", pa.array(rows + spans(held), kind))
+            rows = []
+            for texts in _blocks(batch.column(at)):
+                for spans in _searched([text or b"" for text in texts], rules, queries):
+                    rows.append([{"kind": rules[k].kind, "start": start, "end": end} for start, k, end in spans])
+            yield batch.append_column("secrets", pa.array(rows, kind))
 
     none = F.lit(None).cast("array<struct<kind: string, start: long, end: long>>")
     return docs.mapInArrow(run, docs.withColumn("secrets", none).schema)
@@ -179,26 +190,30 @@ def listed(spans: Column) -> Column:
 def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by its kind in brackets.
 
-    Where secrets overlap, one mark stands for what they cover together.
+    Where secrets overlap, one mark stands for what they cover together.  Null
+    texts stay null; all other columns stay as they are.
     """
-    text = F.col("text")
-    part = lambda start, end: F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
-    zero = F.lit(0).cast("long")
-    clean = F.aggregate(
-        "secrets",
-        F.struct(F.lit("").alias("done"), zero.alias("at")),
-        lambda a, s: F.struct(
-            F.when(
-                s["start"] >= a["at"], F.concat(a["done"], part(a["at"], s["start"]), F.lit("["), s["kind"], F.lit("]"))
-            )
-            .otherwise(a["done"])
-            .alias("done"),
-            F.greatest(a["at"], s["end"]).alias("at"),
-        ),
-        lambda a: F.concat(a["done"], part(a["at"], F.length(text).cast("long"))),
-    )
-    found = find_secrets(docs, rules)
-    return found.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(text)).drop("secrets")
+    at = docs.columns.index("text")
+    queries = [trigram_query(rule.pattern) for rule in rules]
+
+    def clean(data: bytes, spans: list[tuple]) -> bytes:
+        text, parts, done = data.decode("utf-8", "replace"), [], 0
+        for start, order, end in spans:
+            if start >= done:
+                parts += [text[done:start], f"[{rules[order].kind}]"]
+            done = max(done, end)
+        return "".join([*parts, text[done:]]).encode()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for texts in _blocks(batch.column(at)):
+                found = _searched([text or b"" for text in texts], rules, queries)
+                rows += [clean(text, spans) if spans else text for text, spans in zip(texts, found)]
+            column = pa.array(rows, pa.binary()).cast(batch.schema.field(at).type)
+            yield batch.set_column(at, batch.schema.field(at), column)
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
