@@ -10,20 +10,20 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.session import stored
 
-#: Most labelled documents, and most unlabelled ones, that are learned from.
+#: Most labelled documents that are learned from.  Those that the views label
+#: for each other are chosen among all others.
 LABELLED = 20_000
-UNLABELLED = 20_000
 ROUNDS = 5
 #: Documents that each view labels for the other in a round, of either class.
 TAUGHT = 200
@@ -31,13 +31,20 @@ TAUGHT = 200
 THRESHOLD = 0.5
 
 _SYMBOLS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
+_VIEWS = ("content", "metadata")
 _UPPER = bytes(range(65, 91))
 _LOWER = bytes(range(97, 123))
 _SLOTS = 16
+#: Slots for the words of a text and its pairs of words, by hash.
+_WORD_SLOTS = 128
+#: How much more evidence a word slot needs than another feature does.
+_WORD_CAUTION = 300
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def content_features(text: bytes) -> list[float]:
-    """Shares of repeated words, symbols, capitals and the like."""
+    """Which words and pairs of words a text uses, and its shares of repeated
+    words, symbols, capitals and the like."""
     words = text.split()
     n, size = max(len(words), 1), max(len(text), 1)
     counts = Counter(words)
@@ -55,9 +62,19 @@ def content_features(text: bytes) -> list[float]:
         share(b"0123456789"),
         size / n,
         float(np.log1p(len(words))),
+        *_word_shares(text.lower().split()),
     ]
 
 
+def _word_shares(words: list[bytes]) -> list[float]:
+    """Signed sums of hashed words and pairs of words, for their number."""
+    single = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    hashes = np.concatenate([single, (single[:-1] * _MIX) ^ single[1:]]) * _MIX
+    slots = (hashes >> np.uint64(32)).astype(np.int64) % _WORD_SLOTS
+    signs = np.where(hashes >> np.uint64(63), 1.0, -1.0)
+    return (np.bincount(slots, signs, _WORD_SLOTS) / max(len(hashes), 1) ** 0.5).tolist()
+
+
 def metadata_features(source: str | None, lang: str | None, text: bytes) -> list[float]:
     """Source and language in hashed slots, length and line structure."""
     slots = [0.0] * (2 * _SLOTS)
@@ -81,9 +98,13 @@ class View:
         return np.clip(np.column_stack([x, x**2, np.ones(len(x))]), -10, 10) @ self.weights
 
 
-def fit(features: np.ndarray, good: np.ndarray) -> View:
-    """Logistic regression on the features and their squares, by Newton steps."""
+def fit(features: np.ndarray, good: np.ndarray, words: int = 0) -> View:
+    """Logistic regression on the features and their squares, by Newton steps.
+
+    The last ``words`` features are word slots, which are many and weak.
+    """
     view = View(features.mean(axis=0), features.std(axis=0) + 1e-9, np.zeros(2 * features.shape[1] + 1))
+    view.scale[features.shape[1] - words :] *= _WORD_CAUTION**0.5
     x = (features - view.mean) / view.scale
     x = np.clip(np.column_stack([x, x**2, np.ones(len(x))]), -10, 10)
     for _ in range(15):
@@ -94,34 +115,66 @@ def fit(features: np.ndarray, good: np.ndarray) -> View:
     return view
 
 
-def co_train(views: list[np.ndarray], good: np.ndarray, pools: list[np.ndarray]) -> tuple[list[View], View]:
+#: Documents of one class that a view is surest of: the view's number, the
+#: class, and both views' features.
+Taught = tuple[int, float, list[np.ndarray]]
+
+
+def co_train(
+    views: list[np.ndarray], good: np.ndarray, surest: Callable[[list[View]], list[Taught]]
+) -> tuple[list[View], View]:
     """The two views' classifiers, and one that combines their log-odds.
 
-    ``views`` has the features of labelled documents, ``pools`` those of
-    unlabelled ones.  A quarter of the labelled documents is kept from the
-    views, for calibration.
+    ``views`` has the features of labelled documents; ``surest`` chooses new
+    ones among the unlabelled in each round.  A quarter of the labelled
+    documents is kept from the views, for calibration.
     """
     test = np.arange(len(good)) % 4 == 0
     x, y = [v[~test] for v in views], [good[~test]] * 2
-    left = np.arange(len(pools[0]))
-    fitted = [fit(a, b) for a, b in zip(x, y)]
+    fitted = [fit(*each) for each in zip(x, y, (_WORD_SLOTS, 0))]
     for _ in range(ROUNDS):
-        taken = []
-        for teacher in (0, 1):
-            odds = fitted[teacher].score(pools[teacher][left])
-            order = np.argsort(odds)
-            for sure, label in ((order[:TAUGHT], 0.0), (order[::-1][:TAUGHT], 1.0)):
-                # Nothing is taught that the teacher itself is unsure of.
-                sure = left[sure[np.abs(odds[sure]) > 3]]
-                x[1 - teacher] = np.vstack([x[1 - teacher], pools[1 - teacher][sure]])
-                y[1 - teacher] = np.concatenate([y[1 - teacher], np.full(len(sure), label)])
-                taken.append(sure)
-        left = np.setdiff1d(left, np.concatenate(taken))
-        fitted = [fit(a, b) for a, b in zip(x, y)]
+        for teacher, label, features in surest(fitted):
+            x[1 - teacher] = np.vstack([x[1 - teacher], features[1 - teacher]])
+            y[1 - teacher] = np.concatenate([y[1 - teacher], np.full(len(features[0]), label)])
+        fitted = [fit(*each) for each in zip(x, y, (_WORD_SLOTS, 0))]
     odds = np.column_stack([view.score(v[test]) for view, v in zip(fitted, views)])
     return fitted, fit(odds, good[test])
 
 
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), -1)
+
+
+def surest_documents(features: DataFrame, fitted: list[View], taken: np.ndarray) -> DataFrame:
+    """The ``TAUGHT`` documents of either class that each view is surest of.
+
+    ``features`` has row, content and metadata; rows in ``taken`` (sorted) are
+    left out.  Each task passes on only its own surest documents.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[tuple[int, int], pa.Table] = {}
+        for batch in batches:
+            new = ~np.isin(batch.column("row").to_numpy(), taken)
+            for teacher, view in enumerate(fitted):
+                odds = view.score(_matrix(batch.column(_VIEWS[teacher])))
+                for label, sure in ((0, -odds), (1, odds)):
+                    # Nothing is taught that the teacher itself is unsure of.
+                    at = np.flatnonzero(new & (sure > 3))
+                    rows = pa.table(
+                        {"teacher": np.full(len(at), teacher, np.int32), "label": np.full(len(at), label, np.int32), "sure": sure[at]}
+                        | {name: batch.column(name).take(pa.array(at)) for name in ("row", *_VIEWS)}
+                    )
+                    rows = pa.concat_tables([*filter(None, [best.get((teacher, label))]), rows])
+                    best[teacher, label] = rows.sort_by([("sure", "descending"), ("row", "ascending")]).slice(0, TAUGHT).combine_chunks()
+        for rows in best.values():
+            yield from rows.to_batches()
+
+    schema = "teacher int, label int, sure double, row long, content array<float>, metadata array<float>"
+    place = F.row_number().over(Window.partitionBy("teacher", "label").orderBy(F.desc("sure"), "row"))
+    return features.select("row", *_VIEWS).mapInArrow(choose, schema).withColumn("place", place).where(F.col("place") <= TAUGHT)
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """How likely each document is to be good.
 
@@ -141,19 +194,20 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 text = text.as_py() or b""
                 content.append(content_features(text))
                 metadata.append(metadata_features(source.as_py(), lang.as_py(), text))
-            kind = pa.list_(pa.float64())
+            kind = pa.list_(pa.float32())
             yield pa.record_batch(
                 {"doc_id": batch.column(0), "content": pa.array(content, kind), "metadata": pa.array(metadata, kind)}
             )
 
     texts = docs.select("doc_id", F.col("source").cast("string"), F.col("lang").cast("string"), F.col("text").cast("binary"))
-    schema = texts.select("doc_id", *(F.lit(None).cast("array<double>").alias(c) for c in ("content", "metadata"))).schema
-    features = stored(texts.mapInArrow(describe, schema), "document_features")
+    schema = texts.select("doc_id", *(F.lit(None).cast("array<float>").alias(c) for c in _VIEWS)).schema
+    # Each row gets a number, since documents may lack a doc_id or share one.
+    features = texts.mapInArrow(describe, schema).withColumn("row", F.monotonically_increasing_id())
+    features = stored(features, "document_features")
 
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     joined = features.join(known, "doc_id", "left")
-    mixed = lambda rows, n: rows.orderBy(F.xxhash64("doc_id")).limit(n).toPandas()
-    learned = mixed(joined.where("quality is not null"), LABELLED)
+    learned = joined.where("quality is not null").orderBy(F.xxhash64("doc_id"), "row").limit(LABELLED).toPandas()
     good = (learned["quality"] > 0).to_numpy(float)
     held = good[::4]
     if len(good) < 40 or min(held.sum(), len(held) - held.sum()) == 0:
@@ -163,17 +217,23 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
             *(none.alias(c) for c in ("content_score", "metadata_score", "quality_score")),
             F.lit(True).alias("kept"),
         )
-    pool = mixed(joined.where("quality is null"), UNLABELLED)
-    names = ("content", "metadata")
-    views = [np.array(learned[name].tolist()) for name in names]
-    pools = [np.array(pool[name].tolist()).reshape(len(pool), v.shape[1]) for name, v in zip(names, views)]
-    fitted, combined = co_train(views, good, pools)
+    matrix = lambda column: np.array(column.tolist(), float)
+    unlabelled = joined.where("quality is null")
+    taken = np.zeros(0, np.int64)
+
+    def surest(fitted: list[View]) -> list[Taught]:
+        nonlocal taken
+        rows = surest_documents(unlabelled, fitted, taken).toPandas().sort_values(["teacher", "label", "place"])
+        taken = np.union1d(taken, rows["row"].to_numpy(np.int64))
+        return [(t, float(label), [matrix(of[name]) for name in _VIEWS]) for (t, label), of in rows.groupby(["teacher", "label"])]
+
+    fitted, combined = co_train([matrix(learned[name]) for name in _VIEWS], good, surest)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             odds = [
-                view.score(batch.column(name).flatten().to_numpy().reshape(len(batch), -1))
-                for view, name in zip(fitted, names)
+                view.score(_matrix(batch.column(name)))
+                for view, name in zip(fitted, _VIEWS)
             ]
             score = 1 / (1 + np.exp(-np.clip(combined.score(np.column_stack(odds)), -30, 30)))
             columns = {"doc_id": batch.column("doc_id"), "content_score": odds[0], "metadata_score": odds[1]}

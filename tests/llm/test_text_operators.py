@@ -297,3 +297,27 @@ def test_personal_data_in_a_very_long_text(spark):
     assert [(s.kind, s.start, s.end) for s in row.found] == plain_personal_data(text)
     (row,) = personal_data.generalise(docs).collect()
     assert (row.text, row.text_key) == (" ".join(["é [ip]"] * 30_000), "x")
+
+
+def test_surest_documents_are_chosen_among_all(spark, monkeypatch):
+    monkeypatch.setattr(text_quality, "TAUGHT", 7)
+    odds = np.random.default_rng(0).normal(0, 5, (500, 2)).round(1)
+    rows = [(i, [float(a)], [float(b)]) for i, (a, b) in enumerate(odds)]
+    features = spark.createDataFrame(rows, "row long, content array<float>, metadata array<float>").repartition(5)
+    view = text_quality.View(np.zeros(1), np.ones(1), np.array([1.0, 0, 0]))
+    taken = np.arange(0, 500, 3)
+    got = text_quality.surest_documents(features, [view, view], taken).collect()
+    for teacher in (0, 1):
+        for label, sign in ((0, -1), (1, 1)):
+            sure = np.clip(sign * odds[:, teacher], -10, 10)
+            best = sorted((-sure[i], i) for i in range(500) if i % 3 and sure[i] > 3)[:7]
+            mine = sorted((r.place, r.row) for r in got if (r.teacher, r.label) == (teacher, label))
+            assert [row for _, row in mine] == [i for _, i in best]
+
+
+def test_many_secrets_in_a_long_text_are_replaced(spark):
+    # Made-up credentials.
+    text = "é token=abcdef123 \n" * 30_000
+    docs = spark.createDataFrame([(1, text, "x"), (2, None, "x")], "doc_id long, text string, secrets string")
+    rows = secret_scan.redact(docs).orderBy("doc_id").collect()
+    assert [(r.text, r.secrets) for r in rows] == [("é [assign] \n" * 30_000, "x"), (None, "x")]
