@@ -198,20 +198,26 @@ def disclosing_words(texts: DataFrame) -> DataFrame:
         .groupBy("texts", "n_value", "word", "n_word")
         .agg(F.count("*").alias("n_together"))
         .where(_discloses(F.col("n_together"), F.col("n_value"), F.col("n_word"), n_texts))
-        .select("word")
-        .distinct(),
+        .groupBy("word")
+        .agg(F.bool_and(F.col("n_word") > F.col("n_together")).alias("elsewhere")),
         "disclosing_words",
     )
+    # Few of these words also stand in texts without any value.
+    elsewhere = stored(revealing.where("elsewhere").select("word"), "disclosing_words_elsewhere")
     # Most words of a text are among the usual ones and needn't be looked up.
     usual = everywhere.join(revealing, "word", "left_anti").orderBy(F.desc("n_word"), "word").limit(USUAL).collect()
-    return (
-        texts.select("text_key", F.explode(_matches(F.col("text"), f"{_LETTER}+")).alias("at"))
-        .select("text_key", F.struct("at.start", "at.end").alias("span"), F.lower("at.value").alias("word"))
-        .where(~F.col("word").isin([row.word for row in usual]))
-        .join(revealing, "word")
-        .groupBy("text_key")
-        .agg(F.array_sort(F.collect_list("span")).alias("disclosing"))
-    )
+
+    def marked(some: DataFrame, words: DataFrame) -> DataFrame:
+        return (
+            some.select("text_key", F.explode(_matches(F.col("text"), f"{_LETTER}+")).alias("at"))
+            .select("text_key", F.struct("at.start", "at.end").alias("span"), F.lower("at.value").alias("word"))
+            .where(~F.col("word").isin([row.word for row in usual]))
+            .join(words, "word")
+            .groupBy("text_key")
+            .agg(F.array_sort(F.collect_list("span")).alias("disclosing"))
+        )
+
+    return marked(private, revealing.select("word")).union(marked(texts.where(F.size("found") == 0), elsewhere))
 
 
 def _text_key() -> Column:
