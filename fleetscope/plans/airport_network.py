@@ -31,10 +31,14 @@ def airport_network_importance(flights: DataFrame, damping: float = 0.85, tolera
     What airports without departures hold is shared equally, as is the rest, so
     both only scale the result: solving x = 1 + damping * (x passed on) and
     dividing by the total gives it.  Flights are counted per route first; a
-    round works on one row per airport and route.  Rounds end when no
-    importance can be off by more than ``tolerance`` of itself: every x is at
-    least 1, and all that is still to come is at most damping / (1 - damping)
-    times the last change.
+    round works on one row per airport and route.
+
+    All x start at their mean in a network where every airport has departures,
+    and are scaled after each round so that their total fits the equation.
+    What is left to settle is how they differ, which takes a few steps where
+    airports are well connected.  Rounds end when the last change is at most
+    ``tolerance`` everywhere.  No x is then off by more than that part of
+    itself: a change of 1 everywhere, passed on for ever, adds up to x.
     """
     routes = stored(
         _flown(flights, "origin", "destination").groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("n")),
@@ -54,7 +58,7 @@ def airport_network_importance(flights: DataFrame, damping: float = 0.85, tolera
         ),
         "route_shares",
     )
-    weights = airports.select("airport_code", F.lit(1.0).alias("x"), F.lit(0.0).alias("change"))
+    weights = airports.select("airport_code", F.lit(1 / (1 - damping)).alias("x"))
     while True:
         for _ in range(STEPS):
             passed = (
@@ -64,12 +68,13 @@ def airport_network_importance(flights: DataFrame, damping: float = 0.85, tolera
             )
             x = 1 + F.coalesce("passed", F.lit(0.0))
             weights = weights.join(passed, "airport_code", "left").select(
-                "airport_code", x.alias("x"), F.abs(x - F.col("x")).alias("change")
+                "airport_code", x.alias("x"), (x - F.col("x")).alias("change")
             )
         weights = stored(weights, "airport_weights")
-        total, change = weights.agg(F.sum("x"), F.sum("change")).first()
-        if total is None or change * damping / (1 - damping) <= tolerance:
+        total, drift, change = weights.agg(F.sum("x"), F.avg("change"), F.max(F.abs("change"))).first()
+        if total is None or change <= tolerance:
             break
+        weights = weights.select("airport_code", (1 + (F.col("x") - 1) / (1 - drift)).alias("x"))
     return weights.join(airports, "airport_code").select(
         "airport_code", (F.col("x") / F.lit(total)).alias("importance"), "n_outbound", "n_inbound"
     )

@@ -40,18 +40,34 @@ def test_importance_is_the_exact_solution(spark, medium_dir):
     check(rows, duckdb_rows(_ROUTES, medium_dir)[1])
 
 
-def test_importance_of_an_odd_network(spark):
-    # Two airports that only serve each other, a loop, and an end without departures.
-    routes = [("A", "B", 3), ("B", "A", 1), ("C", "C", 2), ("C", "D", 1), ("A", "D", 1)]
+def flown(spark, routes):
     table = spark.createDataFrame(routes, "origin string, destination string, n int")
-    flights = table.select("*", F.explode(F.sequence(F.lit(1), "n"))).select(
+    return table.select("*", F.explode(F.sequence(F.lit(1), "n"))).select(
         F.monotonically_increasing_id().alias("flight_id"), "origin", "destination",
         *[F.lit("2024-01-01").cast("timestamp").alias(c) for c in ("reported_at", "actual_departure")],
     )
+
+
+def test_importance_of_an_odd_network(spark):
+    # Two airports that only serve each other, a loop, and an end without departures.
+    routes = [("A", "B", 3), ("B", "A", 1), ("C", "C", 2), ("C", "D", 1), ("A", "D", 1)]
+    flights = flown(spark, routes)
     check(airport_network.airport_network_importance(flights).collect(), routes)
     assert airport_network.airport_network_importance(flights.where("false")).collect() == []
 
 
+def test_a_well_connected_network_settles_in_few_rounds(spark, monkeypatch):
+    # Hubs and spokes, and an airport without departures.
+    size = range(12)
+    routes = [(f"A{a}", f"A{b}", 1 + 24 // (1 + a + b)) for a in size for b in size if a != b]
+    routes.append(("A0", "END", 2))
+    rounds = []
+    store = airport_network.stored
+    monkeypatch.setattr(airport_network, "stored", lambda df, name: rounds.append(name) or store(df, name))
+    check(airport_network.airport_network_importance(flown(spark, routes)).collect(), routes)
+    assert rounds.count("airport_weights") <= 6
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
 def test_local_hours_match_sql_in_any_session_zone(spark, request, folder, zone):
