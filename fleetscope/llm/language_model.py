@@ -14,7 +14,7 @@ texts in blocks.  Only the shortest contexts are sent to every executor.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,6 +40,7 @@ DEALT = 1 << 20
 EDGE = b"\xff"
 #: Positions looked up at once; bounds a task's memory for texts of any length.
 CHUNK = 1 << 20
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _keys(data: bytes) -> np.ndarray:
@@ -82,6 +83,39 @@ class Level:
     escapes: np.ndarray
 
 
+def _scores_by_key(keys: np.ndarray, scores: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Looks up the scores of any of ``keys`` (sorted, distinct).
+
+    Most are read from a table by hash; keys whose slot has several scores are
+    searched for.
+    """
+    bits = max((4 * len(keys)).bit_length(), 1)
+    slots = lambda some: ((some.view(np.uint64) * _MIX) >> np.uint64(64 - bits)).view(np.int64)
+    own = slots(keys)
+    table = np.zeros(1 << bits)
+    table[own] = scores
+    table[own[table[own] != scores]] = np.nan
+    rest = np.isnan(table[own])
+    rest_keys, rest_scores = keys[rest], scores[rest]
+
+    def find(wanted: np.ndarray) -> np.ndarray:
+        found = table[slots(wanted)]
+        open_ = np.flatnonzero(np.isnan(found))
+        found[open_] = rest_scores[np.searchsorted(rest_keys, wanted[open_])]
+        return found
+
+    return find
+
+
+def _add_counts(keys: np.ndarray, n: np.ndarray, more: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``keys`` and their counts with those of ``more`` added; all are sorted
+    and distinct."""
+    at, known = _find(keys, more)
+    n[at[known]] += times[known]
+    new = np.searchsorted(keys, more[~known])
+    return np.insert(keys, new, more[~known]), np.insert(n, new, times[~known])
+
+
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(keys):
         return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
@@ -181,9 +215,9 @@ def _sequences(texts: DataFrame) -> DataFrame:
                 for owner, found in _chunks([batch.column(2)[int(i)].as_py() or b"" for i in mine]):
                     learned = counted[mine][owner]
                     more, times = np.unique(found[learned], return_counts=True)
+                    key, n = _add_counts(key, n, more, times)
                     others = np.unique(found[~learned])
-                    key, place = np.unique(np.concatenate([key, more, others]), return_inverse=True)
-                    n = np.bincount(place, np.concatenate([n, times, np.zeros(len(others))]), len(key)).astype(np.int64)
+                    key, n = _add_counts(key, n, others, np.zeros(len(others), np.int64))
         if len(key):
             yield held()
 
@@ -228,11 +262,11 @@ def score_texts(texts: DataFrame) -> DataFrame:
         scores = [np.frombuffer(unpack(s)) for s in right["scores"].to_pylist()]
         keys, scores = np.concatenate(keys), np.concatenate(scores)
         order = np.argsort(keys)
-        keys, scores = keys[order], scores[order]
+        find = _scores_by_key(keys[order], scores[order])
         held = [text.as_py() or b"" for text in left["text"]]
         total = np.zeros(len(held))
         for owner, wanted in _chunks(held):
-            total += np.bincount(owner, scores[np.searchsorted(keys, wanted)], len(held))
+            total += np.bincount(owner, find(wanted), len(held))
         return pa.table({"doc_id": left["doc_id"], "counted": left["counted"], "score": total, "text": left["text"]})
 
     # Contexts with equal last bytes need each other and stay together.

@@ -315,6 +315,20 @@ def test_surest_documents_are_chosen_among_all(spark, monkeypatch):
             assert [row for _, row in mine] == [i for _, i in best]
 
 
+def test_language_model_finds_every_score_and_count():
+    rng = np.random.default_rng(0)
+    keys = np.unique(rng.integers(0, 1 << 48, 5000))
+    scores = rng.normal(size=len(keys)).round(1)
+    wanted = rng.integers(0, len(keys), 20_000)
+    assert (language_model._scores_by_key(keys, scores)(keys[wanted]) == scores[wanted]).all()
+    key, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    parts = [rng.integers(0, 500, 300) for _ in range(5)]
+    for part in parts:
+        key, n = language_model._add_counts(key, n, *np.unique(part, return_counts=True))
+    expected = np.unique(np.concatenate(parts), return_counts=True)
+    assert (key == expected[0]).all() and (n == expected[1]).all()
+
+
 def test_many_secrets_in_a_long_text_are_replaced(spark):
     # Made-up credentials.
     text = "é token=abcdef123 \n" * 30_000
