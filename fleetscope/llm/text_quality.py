@@ -106,7 +106,8 @@ def fit(features: np.ndarray, good: np.ndarray, words: int = 0) -> View:
     view = View(features.mean(axis=0), features.std(axis=0) + 1e-9, np.zeros(2 * features.shape[1] + 1))
     view.scale[features.shape[1] - words :] *= _WORD_CAUTION**0.5
     x = (features - view.mean) / view.scale
-    x = np.clip(np.column_stack([x, x**2, np.ones(len(x))]), -10, 10)
+    x = np.column_stack([x, x**2, np.ones(len(x))])
+    np.clip(x, -10, 10, out=x)
     for _ in range(15):
         p = 1 / (1 + np.exp(-np.clip(x @ view.weights, -30, 30)))
         slope = x.T @ (good - p) - view.weights
@@ -175,6 +176,21 @@ def surest_documents(features: DataFrame, fitted: list[View], taken: np.ndarray)
     return features.select("row", *_VIEWS).mapInArrow(choose, schema).withColumn("place", place).where(F.col("place") <= TAUGHT)
 
 
+def labelled_documents(features: DataFrame) -> pa.Table:
+    """The documents to learn from: ``LABELLED`` of those with a quality, in an
+    order by hash.
+
+    The last of them is found first, by its place alone: no features but
+    theirs leave the executors.
+    """
+    labelled = features.where("quality is not null").withColumn("hash", F.xxhash64("doc_id"))
+    places = labelled.select("hash", "row").orderBy("hash", "row").limit(LABELLED)
+    last = places.agg(F.max(F.struct("hash", "row")).alias("last")).select("last.*").first()
+    first = (F.col("hash") < last["hash"]) | ((F.col("hash") == last["hash"]) & (F.col("row") <= last["row"]))
+    chosen = labelled.where(first).select("hash", "row", "quality", *_VIEWS).toArrow()
+    return chosen.sort_by([("hash", "ascending"), ("row", "ascending")])
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """How likely each document is to be good.
 
@@ -203,12 +219,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     schema = texts.select("doc_id", *(F.lit(None).cast("array<float>").alias(c) for c in _VIEWS)).schema
     # Each row gets a number, since documents may lack a doc_id or share one.
     features = texts.mapInArrow(describe, schema).withColumn("row", F.monotonically_increasing_id())
-    features = stored(features, "document_features")
-
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    joined = features.join(known, "doc_id", "left")
-    learned = joined.where("quality is not null").orderBy(F.xxhash64("doc_id"), "row").limit(LABELLED).toPandas()
-    good = (learned["quality"] > 0).to_numpy(float)
+    # Stored with the labels, which every round needs.
+    features = stored(features.join(known, "doc_id", "left"), "document_features")
+    learned = labelled_documents(features)
+    good = (learned["quality"].to_numpy() > 0).astype(float)
     held = good[::4]
     if len(good) < 40 or min(held.sum(), len(held) - held.sum()) == 0:
         none = F.lit(None).cast("double")
@@ -218,7 +233,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
             F.lit(True).alias("kept"),
         )
     matrix = lambda column: np.array(column.tolist(), float)
-    unlabelled = joined.where("quality is null")
+    unlabelled = features.where("quality is null")
     taken = np.zeros(0, np.int64)
 
     def surest(fitted: list[View]) -> list[Taught]:
@@ -227,7 +242,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         taken = np.union1d(taken, rows["row"].to_numpy(np.int64))
         return [(t, float(label), [matrix(of[name]) for name in _VIEWS]) for (t, label), of in rows.groupby(["teacher", "label"])]
 
-    fitted, combined = co_train([matrix(learned[name]) for name in _VIEWS], good, surest)
+    views = [_matrix(learned[name].combine_chunks()).astype(float) for name in _VIEWS]
+    fitted, combined = co_train(views, good, surest)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

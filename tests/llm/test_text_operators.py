@@ -315,6 +315,34 @@ def test_surest_documents_are_chosen_among_all(spark, monkeypatch):
             assert [row for _, row in mine] == [i for _, i in best]
 
 
+def test_only_features_learned_from_are_collected(spark, monkeypatch):
+    monkeypatch.setattr(text_quality, "LABELLED", 7)
+    rows = [(i // 2, i, i % 3 or None, [float(i)], [0.0]) for i in range(300)]
+    schema = "doc_id long, row long, quality int, content array<float>, metadata array<float>"
+    features = spark.createDataFrame(rows, schema).repartition(5)
+    got = text_quality.labelled_documents(features)
+    by_hash = features.where("quality is not null").orderBy(F.xxhash64("doc_id"), "row").collect()
+    assert got["row"].to_pylist() == [r.row for r in by_hash[:7]]
+    assert got["content"].to_pylist() == [r.content for r in by_hash[:7]]
+    assert len(text_quality.labelled_documents(features.where("false"))) == 0
+
+
+def test_labels_are_joined_to_documents_once(spark, monkeypatch):
+    docs = table(spark, [random_text(i) if i % 3 else "spam " * (20 + i) for i in range(200)])
+    docs = docs.withColumns({"source": F.lit("s"), "lang": F.lit("en")})
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(100)], "doc_id long, quality int")
+    plans = []
+    choose = text_quality.surest_documents
+
+    def surest(features, *others):
+        plans.append(features._jdf.queryExecution().optimizedPlan().toString())
+        return choose(features, *others)
+
+    monkeypatch.setattr(text_quality, "surest_documents", surest)
+    text_quality.quality_scores(docs, labels)
+    assert len(plans) == text_quality.ROUNDS and not any("Join" in plan for plan in plans)
+
+
 def test_language_model_finds_every_score_and_count():
     rng = np.random.default_rng(0)
     keys = np.unique(rng.integers(0, 1 << 48, 5000))
