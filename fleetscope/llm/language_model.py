@@ -224,11 +224,25 @@ def _sequences(texts: DataFrame) -> DataFrame:
     return stored(texts.select("block", "counted", "text").mapInArrow(run, "block long, key long, n long"), "byte_sequences")
 
 
+def _sums(texts: list[bytes], scores: pa.Table) -> list[float]:
+    """Each text's summed ``scores``, which have all of the texts' sequences."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    keys = np.concatenate([np.cumsum(np.frombuffer(unpack(k.as_py()), np.int64)) for k in scores["keys"]])
+    values = np.concatenate([np.frombuffer(unpack(s.as_py())) for s in scores["scores"]])
+    order = np.argsort(keys)
+    find = _scores_by_key(keys[order], values[order])
+    total = np.zeros(len(texts))
+    for owner, wanted in _chunks(texts):
+        total += np.bincount(owner, find(wanted), len(texts))
+    return total.tolist()
+
+
 def score_texts(texts: DataFrame) -> DataFrame:
-    """doc_id, counted, score and text of every row of ``texts``.
+    """Word blocks of ``texts`` (doc_id, counted, text), stored.
 
-    ``score`` is the log10 probability of ``text`` (binary) under the model
-    learned from all rows with ``counted``.
+    A row's ``score`` is the log10 probability of ``text`` (binary) under the
+    model learned from all rows with ``counted``.  Words are packed where the
+    text is scored, so that texts don't pass through a second Python process.
     """
     texts = _in_blocks(texts.select("doc_id", "counted", "text"))
     sequences = _sequences(texts)
@@ -257,27 +271,16 @@ def score_texts(texts: DataFrame) -> DataFrame:
         )
 
     def add_up(left: pa.Table, right: pa.Table) -> pa.Table:
-        unpack = zstandard.ZstdDecompressor().decompress
-        keys = [np.cumsum(np.frombuffer(unpack(k), np.int64)) for k in right["keys"].to_pylist()]
-        scores = [np.frombuffer(unpack(s)) for s in right["scores"].to_pylist()]
-        keys, scores = np.concatenate(keys), np.concatenate(scores)
-        order = np.argsort(keys)
-        find = _scores_by_key(keys[order], scores[order])
-        held = [text.as_py() or b"" for text in left["text"]]
-        total = np.zeros(len(held))
-        for owner, wanted in _chunks(held):
-            total += np.bincount(owner, find(wanted), len(held))
-        return pa.table({"doc_id": left["doc_id"], "counted": left["counted"], "score": total, "text": left["text"]})
+        held = [text or b"" for text in left["text"].to_pylist()]
+        rows = zip(left["doc_id"].to_pylist(), left["counted"].to_pylist(), _sums(held, right), held)
+        return pa.Table.from_batches([word_blocks.block_of(left["block"][0].as_py(), list(rows), _tokens)])
 
     # Contexts with equal last bytes need each other and stay together.
     context = F.shiftright("key", 8).bitwiseAND((1 << 8 * SHARED) - 1)
     group = F.pmod(F.xxhash64(context), F.lit(sequences.count() // DEALT + 12))
     scores = sequences.groupBy(group.alias("group")).applyInArrow(score, "block long, keys binary, scores binary")
-    return (
-        texts.groupBy("block")
-        .cogroup(scores.groupBy("block"))
-        .applyInArrow(add_up, "doc_id long, counted boolean, score double, text binary")
-    )
+    blocks = texts.groupBy("block").cogroup(scores.groupBy("block")).applyInArrow(add_up, word_blocks.SCHEMA)
+    return stored(blocks, "word_frequencies")
 
 
 def _tokens(text: bytes) -> list[bytes]:
@@ -304,7 +307,7 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
         (~F.coalesce(held_out, F.lit(False))).alias("counted"),
         F.col("text").cast("binary").alias("text"),
     )
-    blocks = word_blocks.pack(score_texts(texts), _tokens, "word_frequencies")
+    blocks = score_texts(texts)
     word = Window.partitionBy("word")
     counts = stored(
         word_blocks.words(blocks).select(

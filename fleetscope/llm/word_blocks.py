@@ -12,11 +12,11 @@ block.
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +28,16 @@ from fleetscope.session import stored
 BLOCK_BYTES = 64 << 20
 #: Values that a task packs at once on their way back to the blocks.
 RETURNED = 4 << 20
+#: Words held as Python objects at once, about.
+CONVERTED = 1 << 18
 
-_SCHEMA = (
+#: Columns of a block.
+SCHEMA = (
     "block long, words array<binary>, totals array<long>, "
     "rows array<struct<doc_id: long, counted: boolean, score: double, n_bytes: long>>, "
     "distinct binary, codes binary, counts binary"
 )
+_ROW = pa.struct({"doc_id": pa.int64(), "counted": pa.bool_(), "score": pa.float64(), "n_bytes": pa.int64()}.items())
 
 
 def _squeeze(values: np.ndarray) -> bytes:
@@ -44,34 +48,54 @@ def _unsqueeze(data: bytes) -> np.ndarray:
     return unpacked(zlib.decompress(data))
 
 
-def _block(number: int, docs: list[tuple], split: Callable[[bytes], list[bytes]]) -> dict:
-    index: defaultdict[bytes, int] = defaultdict()
-    index.default_factory = index.__len__
-    seen = []
-    for *_, text in docs:
+def _words(texts: Iterator[bytes], split: Callable[[bytes], list[bytes]]) -> tuple[pa.Array, np.ndarray, list[int]]:
+    """The distinct words in order, the place there of every word of ``texts``,
+    and the texts' numbers of words."""
+    parts, held, lengths = [], [], []
+    for text in texts:
         words = split(text)
-        seen.append(np.fromiter(map(index.__getitem__, words), np.int32, len(words)))
+        held += words
+        lengths.append(len(words))
+        # Words take ten times less room in Arrow than as Python objects.
+        if len(held) >= CONVERTED:
+            parts.append(pa.array(held, pa.binary()).dictionary_encode())
+            held = []
+    parts.append(pa.array(held, pa.binary()).dictionary_encode())
+    parts = pa.chunked_array(parts).unify_dictionaries().chunks
+    distinct = parts[0].dictionary
     # In sorted order neighbours share their beginnings and compress well.
-    ordered = sorted(index)
-    rank = np.zeros(len(index), np.int64)
-    rank[np.fromiter(map(index.__getitem__, ordered), np.int64, len(index))] = np.arange(len(index))
-    codes, counts, distinct, totals = [], [], [], np.zeros(len(index), np.int64)
-    for (_, counted, *_), codes_in_text in zip(docs, seen):
-        own, times = np.unique(rank[codes_in_text], return_counts=True)
-        codes.append(np.diff(own, prepend=0))
-        counts.append(times)
+    order = pc.array_sort_indices(distinct)
+    rank = np.empty(len(order), np.int32)
+    rank[order.to_numpy()] = np.arange(len(order), dtype=np.int32)
+    return distinct.take(order), np.concatenate([rank[part.indices.to_numpy()] for part in parts]), lengths
+
+
+def block_of(number: int, docs: list[tuple], split: Callable[[bytes], list[bytes]]) -> pa.RecordBatch:
+    """Block ``number`` as one row: ``docs`` are (doc_id, counted, score, text),
+    ``split`` gives a text's words."""
+    words, places, lengths = _words((text for *_, text in docs), split)
+    codes, counts, distinct, totals = [], [], [], np.zeros(len(words), np.int64)
+    end = 0
+    for (_, counted, *_), length in zip(docs, lengths):
+        own, times = np.unique(places[end : end + length], return_counts=True)
+        end += length
+        codes.append(np.diff(own, prepend=np.int32(0)))
+        counts.append(times.astype(np.int32))
         distinct.append(len(own))
         if counted:
             totals[own] += times
-    return {
-        "block": number,
-        "words": ordered,
-        "totals": totals,
-        "rows": [{"doc_id": d[0], "counted": d[1], "score": d[2], "n_bytes": len(d[3])} for d in docs],
-        "distinct": _squeeze(np.array(distinct, np.int64)),
-        "codes": _squeeze(np.concatenate(codes)),
-        "counts": _squeeze(np.concatenate(counts)),
-    }
+    one_list = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+    rows = [{"doc_id": d[0], "counted": d[1], "score": d[2], "n_bytes": len(d[3])} for d in docs]
+    columns = [
+        pa.array([number], pa.int64()),
+        one_list(words),
+        one_list(pa.array(totals)),
+        one_list(pa.array(rows, _ROW)),
+        *(pa.array([_squeeze(values)], pa.binary()) for values in (np.array(distinct), *map(np.concatenate, (codes, counts)))),
+    ]
+    # Python processes outlive their task; what they keep is missing elsewhere.
+    pa.default_memory_pool().release_unused()
+    return pa.RecordBatch.from_arrays(columns, ["block", "words", "totals", "rows", "distinct", "codes", "counts"])
 
 
 def pack(docs: DataFrame, split: Callable[[bytes], list[bytes]], name: str) -> DataFrame:
@@ -86,27 +110,17 @@ def pack(docs: DataFrame, split: Callable[[bytes], list[bytes]], name: str) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, held, size = TaskContext.get().partitionId() << 32, [], 0
-
-        def closed() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist([_block(number, held, split)], schema=arrow)
-
         for batch in batches:
             for *row, text in zip(*(batch.column(i).to_pylist() for i in range(4))):
                 held.append((*row, text or b""))
                 size += len(held[-1][-1])
                 if size >= BLOCK_BYTES:
-                    yield closed()
+                    yield block_of(number, held, split)
                     number, held, size = number + 1, [], 0
         if held:
-            yield closed()
+            yield block_of(number, held, split)
 
-    row = {"doc_id": pa.int64(), "counted": pa.bool_(), "score": pa.float64(), "n_bytes": pa.int64()}
-    arrow = pa.schema(
-        {"block": pa.int64(), "words": pa.list_(pa.binary()), "totals": pa.list_(pa.int64())}
-        | {"rows": pa.list_(pa.struct(list(row.items())))}
-        | dict.fromkeys(("distinct", "codes", "counts"), pa.binary())
-    )
-    return stored(docs.select("doc_id", "counted", "score", "text").mapInArrow(run, _SCHEMA), name)
+    return stored(docs.select("doc_id", "counted", "score", "text").mapInArrow(run, SCHEMA), name)
 
 
 def words(blocks: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ tokenizers, on small rows with nulls, empty texts, ties and repeats."""
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -21,6 +22,7 @@ from fleetscope.llm import (
     text_quality,
     token_counts,
     url_filter,
+    word_blocks,
 )
 
 WORDS = [f"w{i}" for i in range(40)]
@@ -357,6 +359,23 @@ def test_language_model_finds_every_score_and_count():
     assert (key == expected[0]).all() and (n == expected[1]).all()
 
 
+def test_packing_many_words_takes_little_memory(monkeypatch):
+    monkeypatch.setattr(word_blocks, "CONVERTED", 1 << 12)
+    docs = [(i, True, 0.0, b" ".join(b"%07d" % w for w in range(i * 5000, (i + 2) * 5000))) for i in range(40)]
+    word_blocks.block_of(0, docs[:1], bytes.split)  # loads what is imported on first use
+    tracemalloc.start()
+    try:
+        block = word_blocks.block_of(0, docs, bytes.split)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    (row,) = block.to_pylist()
+    assert row["words"] == [b"%07d" % w for w in range(205_000)]
+    assert row["totals"] == [1] * 5000 + [2] * 195_000 + [1] * 5000
+    # Python objects in a dictionary would take about 200 bytes a word.
+    assert peak < 100 * 205_000
+
+
 def test_many_secrets_in_a_long_text_are_replaced(spark):
     # Made-up credentials.
     text = "é token=abcdef123 \n" * 30_000
